@@ -60,3 +60,9 @@ def parse_day_param(value, name: str = "date", required: bool = True) -> dt.date
         return dt.date(year, month, day)
     except ValueError as exc:
         raise ValueError(f"{name} {value!r} is not a real date") from exc
+
+
+def day_sql(column: str) -> str:
+    """The same rule as :func:`parse_day` in DuckDB SQL, for reference queries."""
+    return (f"CASE WHEN regexp_full_match(trim({column}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime(trim({column}), '%Y-%m-%d') AS DATE) END")

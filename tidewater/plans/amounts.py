@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.dates import iso_day, parse_day
+from tidewater.functions.dates import day_sql, iso_day, parse_day
 from tidewater.functions.text import fold_key
 from tidewater.operators.ingest import split_by
 from tidewater.operators.spine import date_list
@@ -48,12 +48,11 @@ def monthly_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("amount").cast("decimal(18,2)")).alias("total"),
         F.count(F.lit(1)).alias("n_entries"),
     )
-    month_sum = F.sum("total").over(Window.partitionBy("month"))
+    month_sum = F.sum("total").over(Window.partitionBy("month")).cast("double")
+    total = F.col("total").cast("double")
     return monthly.select(
-        "month", "category",
-        F.col("total").cast("double").alias("total_amount"),
-        "n_entries",
-        F.when((month_sum != 0), F.col("total") / month_sum).cast("double").alias("share"),
+        "month", "category", total.alias("total_amount"), "n_entries",
+        F.when(month_sum != 0, total / month_sum).alias("share"),
     )
 
 
@@ -197,3 +196,95 @@ def backfill_missing_days(spark: SparkSession, data_dir: str, max_rounds: int =
     else:
         raise RuntimeError("days still missing after the maximum number of rounds")
     return spark.table(table).select(*TOTALS_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the source tables as views) for the exact reports.
+_ENTRY_DAY = day_sql("event_date")
+_MONEY = "CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE)"
+
+CATEGORY_TOTALS_SQL = f"""
+SELECT category, {_MONEY} AS total_amount, COUNT(*) AS record_count
+FROM amount_entries GROUP BY category
+"""
+
+NORMALISED_CATEGORY_TOTALS_SQL = f"""
+SELECT lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS category,
+       {_MONEY} AS total_amount, COUNT(*) AS record_count, COUNT(DISTINCT category) AS n_spellings
+FROM amount_entries GROUP BY 1
+"""
+
+MONTHLY_CATEGORY_ROLLUP_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM amount_entries),
+d AS (SELECT *, {_ENTRY_DAY} AS day FROM e),
+m AS (SELECT strftime(day, '%Y-%m') AS month, category, SUM(CAST(amount AS DECIMAL(18,2))) AS total,
+             COUNT(*) AS n_entries
+      FROM d WHERE day IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, CAST(SUM(total) OVER (PARTITION BY month) AS DOUBLE) AS month_sum FROM m)
+SELECT month, category, CAST(total AS DOUBLE) AS total_amount, n_entries,
+       CASE WHEN month_sum <> 0 THEN CAST(total AS DOUBLE) / month_sum END AS share
+FROM s
+"""
+
+_FRESH_TOTALS = f"""
+SELECT strftime(d, '%Y-%m-%d') AS run_date, category, {_MONEY} AS fresh_total, COUNT(*) AS fresh_count
+FROM (SELECT *, {_ENTRY_DAY} AS d FROM amount_entries) WHERE d IS NOT NULL GROUP BY d, category
+"""
+
+BACKFILL_RECONCILIATION_SQL = f"""
+WITH fresh AS ({_FRESH_TOTALS})
+SELECT COALESCE(s.run_date, f.run_date) AS run_date,
+       CASE WHEN s.run_date IS NOT NULL THEN s.category ELSE f.category END AS category,
+       s.total_amount AS stored_total, s.record_count AS stored_count, f.fresh_total, f.fresh_count,
+       CASE WHEN s.run_date IS NOT NULL AND f.run_date IS NOT NULL
+                 AND s.record_count IS NOT DISTINCT FROM f.fresh_count
+                 AND s.total_amount IS NOT DISTINCT FROM f.fresh_total THEN 'same'
+            WHEN s.run_date IS NOT NULL AND f.run_date IS NOT NULL THEN 'changed'
+            WHEN f.run_date IS NOT NULL THEN 'missing' ELSE 'orphan' END AS status
+FROM category_daily s FULL JOIN fresh f
+  ON s.run_date = f.run_date AND s.category IS NOT DISTINCT FROM f.category
+"""
+
+TYPED_ENTRY_INGEST_SQL = f"""
+SELECT entry_id, {_ENTRY_DAY} AS event_day, category, amount, loaded_at
+FROM amount_entries WHERE {_ENTRY_DAY} IS NOT NULL
+"""
+
+FUEL_DOUBLED_SQL = """
+SELECT entry_id, event_date, category, amount, loaded_at FROM amount_entries
+WHERE category IS DISTINCT FROM 'fuel'
+UNION ALL
+SELECT entry_id, event_date, category, amount * 2, loaded_at FROM amount_entries WHERE category = 'fuel'
+"""
+
+_DAY_TOTALS = f"""
+SELECT category, {_MONEY} AS total_amount, COUNT(*) AS record_count, strftime(d, '%Y-%m-%d') AS run_date
+FROM (SELECT *, {_ENTRY_DAY} AS d FROM amount_entries) e
+"""
+
+BACKFILL_JAN04_MAR31_STEP3_SQL = f"""
+WITH sel AS (SELECT strftime(CAST(x AS DATE), '%Y-%m-%d') AS run_date
+             FROM (SELECT unnest(generate_series(DATE '2024-01-04', DATE '2024-03-31', INTERVAL 3 DAY)) AS x))
+SELECT category, total_amount, record_count, run_date FROM category_daily
+WHERE run_date NOT IN (SELECT run_date FROM sel)
+UNION ALL
+{_DAY_TOTALS} WHERE strftime(d, '%Y-%m-%d') IN (SELECT run_date FROM sel) GROUP BY d, category
+"""
+
+BACKFILL_ALL_REQUESTS_SQL = f"""
+WITH r AS (SELECT {day_sql("start_date")} AS s, {day_sql("end_date")} AS e, COALESCE(step_days, 1) AS step
+           FROM run_requests WHERE job_name = 'backfill'),
+v AS (SELECT * FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e AND step >= 1),
+sel AS (SELECT DISTINCT strftime(CAST(x AS DATE), '%Y-%m-%d') AS run_date
+        FROM (SELECT unnest(generate_series(s, e, to_days(step))) AS x FROM v))
+SELECT category, total_amount, record_count, run_date FROM category_daily
+WHERE run_date NOT IN (SELECT run_date FROM sel)
+UNION ALL
+{_DAY_TOTALS} WHERE strftime(d, '%Y-%m-%d') IN (SELECT run_date FROM sel) GROUP BY d, category
+"""
+
+BACKFILL_MISSING_DAYS_SQL = f"""
+SELECT category, total_amount, record_count, run_date FROM category_daily
+UNION ALL
+{_DAY_TOTALS} WHERE d IS NOT NULL AND strftime(d, '%Y-%m-%d') NOT IN (SELECT run_date FROM category_daily)
+GROUP BY d, category
+"""

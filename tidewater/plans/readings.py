@@ -15,7 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.dates import day_start, iso_day, parse_day, parse_day_param
+from tidewater.functions.dates import day_sql, day_start, iso_day, parse_day, parse_day_param
 from tidewater.functions.json import json_is_object, json_lookup
 from tidewater.operators.dedup import deduplicate_by_key
 from tidewater.operators.filters import lookback_filter, run_date_filter, run_window
@@ -362,3 +362,225 @@ def late_day_reprocess(spark: SparkSession, data_dir: str, last_run_at: str = "2
     totals = device_totals_for(readings, day_frame)
     overwrite_partitions(totals, table, expected=[d.isoformat() for d in days])
     return spark.table(table).select("device_id", "run_date", "n_readings", "metric_sum")
+
+
+def scan_readings_partitions(spark: SparkSession, path: str, table: str, first: str, last: str) -> DataFrame:
+    """Register the run_date folders from ``first`` to ``last`` under ``path`` and read them.
+
+    Folders outside the range stay on storage but are not part of the table.
+    """
+    from tidewater.sources.tables import partitioned_table_scan
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    start, end = parse_day_param(first, "first"), parse_day_param(last, "last")
+    days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    schema = StructType([StructField("reading_id", LongType()), StructField("device_id", StringType()),
+                         StructField("metric", LongType()), StructField("run_date", StringType())])
+    scanned = partitioned_table_scan(spark, table, path, schema, "run_date",
+                                     partitions=[{"run_date": d.isoformat()} for d in days])
+    return scanned.select("reading_id", "device_id", "metric", "run_date")
+
+
+def write_readings_by_day(readings: DataFrame, path: str) -> None:
+    """Store readings in ``run_date=yyyy-MM-dd`` folders; rows without a readable day are left out."""
+    rows = _dated(readings.select("reading_id", "device_id", "event_date", "metric"))
+    (rows.select("reading_id", "device_id", "metric", iso_day("event_day").alias("run_date"))
+     .repartition("run_date").write.mode("overwrite").partitionBy("run_date").parquet(path))
+
+
+def replace_daily_counts(readings: DataFrame, table: str, first: str = "2024-02-01", last: str = "2024-02-07",
+                         expected_last: str = "2024-02-08") -> dict:
+    """Recount rows per device and run_date for ``first..last`` and replace those partitions.
+
+    Every date from ``first`` to ``expected_last`` is this write's responsibility:
+    one that gets no rows is cleared. Other partitions are kept.
+    """
+    start, end = parse_day_param(first, "first"), parse_day_param(last, "last")
+    until = parse_day_param(expected_last, "expected_last")
+    rows = _dated(readings.select("device_id", "event_date")).where(F.col("event_day").between(F.lit(start), F.lit(end)))
+    counts = rows.groupBy("device_id", iso_day("event_day").alias("run_date")).agg(F.count(F.lit(1)).alias("n_readings"))
+    expected = [(start + dt.timedelta(days=k)).isoformat() for k in range((until - start).days + 1)]
+    return overwrite_partitions(counts, table, expected=expected)
+
+
+def load_device_day(readings: DataFrame, table: str, run_date: str, environment: str, now=None) -> dict:
+    """Daily load: one run date's device totals, stamped, replacing only that run_date partition."""
+    day = parse_day_param(run_date, "run_date")
+    rows = readings.where(parse_day("event_date") == F.lit(day)).select("reading_id", "device_id", "metric") \
+        .dropDuplicates(["reading_id"])
+    totals = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum"))
+    stamped = add_run_metadata(totals, day.isoformat(), environment, now)
+    return overwrite_partitions(stamped, table, expected=[day.isoformat()])
+
+
+def incremental_load(source: DataFrame, table: str, marks: str, cutoff, staging: str) -> int:
+    """Load rows with ``ingested_at`` after the stored high-water mark and at or before ``cutoff``.
+
+    Readings already in the target (by ``reading_id``) and copies within the run
+    load once. The new mark is stored only after the append commits, so a run
+    that stops is repeated from the old mark and the anti join keeps it exact.
+    """
+    spark = source.sparkSession
+    mark = spark.table(marks).agg(F.max("high_water_mark")).first()[0]
+    window = F.col("ingested_at") <= F.lit(cutoff)
+    if mark is not None:
+        window = window & (F.col("ingested_at") > F.lit(mark))
+    fresh = source.where(window).dropDuplicates(["reading_id"]) \
+        .join(spark.table(table).select("reading_id"), "reading_id", "left_anti")
+    fresh.write.mode("overwrite").parquet(staging)
+    added = table_append(spark.read.schema(source.schema).parquet(staging), table)
+    spark.createDataFrame([(cutoff, added)], "high_water_mark timestamp, rows_loaded long").write.insertInto(marks)
+    return added
+
+
+def incremental_readings_load(spark: SparkSession, data_dir: str,
+                              cutoffs=("2024-01-15", "2024-02-01", "2024-03-01", "2024-04-30")) -> DataFrame:
+    """Load readings by arrival time in several runs, resuming from the stored high-water mark."""
+    ws = new_workspace(spark, "incremental_readings_load")
+    readings = _readings(spark, data_dir)
+    table, marks = ws.table("device_readings"), ws.table("load_marks")
+    readings.limit(0).write.format("parquet").saveAsTable(table)
+    spark.createDataFrame([], "high_water_mark timestamp, rows_loaded long").write.format("parquet").saveAsTable(marks)
+    for i, cutoff in enumerate(cutoffs):
+        instant = dt.datetime.combine(parse_day_param(cutoff, "cutoff"), dt.time(), tzinfo=dt.timezone.utc)
+        incremental_load(readings, table, marks, instant, ws.path("staging", f"run{i}"))
+    return spark.table(table).select(*READING_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the source tables as views) for the exact reports,
+# with the sample-run parameters of the functions above.
+_DAY = day_sql("event_date")
+_UNIQUE = "(SELECT DISTINCT * FROM device_readings)"
+_READING_COLUMNS = ", ".join(READING_COLUMNS)
+
+LATEST_READING_PER_DEVICE_SQL = f"""
+SELECT {_READING_COLUMNS} FROM device_readings
+QUALIFY row_number() OVER (PARTITION BY device_id
+                           ORDER BY {_DAY} DESC NULLS LAST, recorded_at DESC NULLS LAST, reading_id DESC) = 1
+"""
+
+STAMPED_READINGS_SQL = """
+SELECT *, '2024-03-05' AS run_date, 'staging' AS environment,
+       TIMESTAMPTZ '2024-03-05 06:00:00+00' AS processed_at
+FROM device_readings
+"""
+
+READINGS_OF_2024_02_14_SQL = f"""
+SELECT reading_id, device_id, event_date, metric FROM device_readings WHERE {_DAY} = DATE '2024-02-14'
+"""
+
+READINGS_WEEK_TO_2024_03_10_SQL = f"""
+SELECT reading_id, device_id, metric, {_DAY} AS event_day FROM device_readings
+WHERE {_DAY} BETWEEN DATE '2024-03-03' AND DATE '2024-03-10'
+"""
+
+UNIQUE_READINGS_SQL = "SELECT DISTINCT * FROM device_readings"
+
+BAD_DATE_QUARANTINE_SQL = f"""
+SELECT reading_id, device_id, event_date,
+       CASE WHEN event_date IS NULL OR trim(event_date) = '' THEN 'missing' ELSE 'invalid' END AS reason
+FROM device_readings WHERE {_DAY} IS NULL
+"""
+
+DEVICE_DAILY_TOTALS_SQL = f"""
+SELECT device_id, strftime(day, '%Y-%m-%d') AS run_date, COUNT(*) AS n_readings,
+       CAST(SUM(metric) AS BIGINT) AS metric_sum, MAX(metric) AS metric_max
+FROM (SELECT *, {_DAY} AS day FROM {_UNIQUE}) WHERE day IS NOT NULL GROUP BY device_id, day
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT *, {_DAY} AS day FROM {_UNIQUE}),
+e AS (SELECT day, epoch_us(ingested_at) AS at_us,
+             CAST(date_diff('day', DATE '1970-01-01', day) AS BIGINT) * 86400000000 AS start_us
+      FROM d WHERE day IS NOT NULL)
+SELECT day AS event_day, COUNT(*) AS n_readings,
+       COUNT(*) FILTER (WHERE at_us >= start_us + 2 * 86400000000) AS n_late,
+       MAX((at_us - start_us) / 3600000000.0) AS max_delay_hours
+FROM e GROUP BY day
+"""
+
+FIRMWARE_ROLLOUT_SQL = f"""
+WITH d AS (SELECT DISTINCT {_DAY} AS event_day, firmware, device_id FROM device_readings WHERE {_DAY} IS NOT NULL),
+f AS (SELECT event_day, firmware, COUNT(device_id) AS n_devices FROM d GROUP BY ALL),
+t AS (SELECT event_day, COUNT(DISTINCT device_id) AS day_devices FROM d GROUP BY ALL)
+SELECT f.event_day, firmware, n_devices, CASE WHEN day_devices > 0 THEN n_devices / day_devices END AS share
+FROM f JOIN t USING (event_day)
+"""
+
+SITE_DAILY_METRICS_SQL = f"""
+WITH d AS (SELECT *, {_DAY} AS day FROM {_UNIQUE})
+SELECT strftime(day, '%Y-%m-%d') AS run_date, (g.device_id IS NOT NULL) AS registered, g.site, g.model,
+       COUNT(DISTINCT d.device_id) AS n_devices, COUNT(*) AS n_readings, CAST(SUM(metric) AS BIGINT) AS metric_sum
+FROM d LEFT JOIN device_registry g ON d.device_id = g.device_id
+WHERE day IS NOT NULL GROUP BY ALL
+"""
+
+SILENT_DEVICES_MARCH_24_31_SQL = f"""
+WITH s AS (SELECT device_id, MAX({_DAY}) AS last_seen_day FROM device_readings
+           WHERE {_DAY} <= DATE '2024-03-31' GROUP BY device_id)
+SELECT g.device_id, g.site, g.model, s.last_seen_day
+FROM device_registry g LEFT JOIN s ON g.device_id = s.device_id
+WHERE s.last_seen_day IS NULL OR s.last_seen_day < DATE '2024-03-24'
+"""
+
+NEAREST_RANK_PERCENTILES_SQL = f"""
+WITH v AS (SELECT device_id, metric FROM {_UNIQUE} WHERE device_id IS NOT NULL AND metric IS NOT NULL),
+r AS (SELECT device_id, metric, row_number() OVER (PARTITION BY device_id ORDER BY metric) AS rn,
+             COUNT(*) OVER (PARTITION BY device_id) AS n FROM v)
+SELECT device_id, MAX(n) AS n_values,
+       MIN(metric) FILTER (WHERE rn * 100 >= n * 50) AS p50,
+       MIN(metric) FILTER (WHERE rn * 100 >= n * 95) AS p95
+FROM r GROUP BY device_id
+"""
+
+DEVICE_ACTIVE_DAYS_SQL = f"""
+WITH r AS (SELECT device_id, MIN({_DAY}) AS f, MAX({_DAY}) AS l FROM device_readings
+           WHERE device_id IS NOT NULL AND {_DAY} IS NOT NULL GROUP BY device_id)
+SELECT device_id, strftime(CAST(x AS DATE), '%Y-%m-%d') AS run_date
+FROM (SELECT device_id, unnest(generate_series(f, l, INTERVAL 1 DAY)) AS x FROM r)
+"""
+
+REGISTRY_WITH_NEW_DEVICES_SQL = """
+SELECT device_id, site, model, environment, installed_at, fault_reported FROM device_registry
+UNION ALL
+SELECT device_id, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), MIN(recorded_at),
+       CAST(NULL AS BOOLEAN)
+FROM device_readings
+WHERE device_id IS NOT NULL AND device_id NOT IN (SELECT device_id FROM device_registry)
+GROUP BY device_id
+"""
+
+LATE_DAYS_AFTER_MARCH_1_SQL = f"""
+WITH t AS (SELECT DISTINCT {_DAY} AS day FROM device_readings
+           WHERE ingested_at > TIMESTAMPTZ '2024-03-01 00:00:00+00' AND {_DAY} < DATE '2024-03-01'),
+d AS (SELECT *, {_DAY} AS day FROM {_UNIQUE})
+SELECT device_id, strftime(day, '%Y-%m-%d') AS run_date, COUNT(*) AS n_readings,
+       CAST(SUM(metric) AS BIGINT) AS metric_sum
+FROM d WHERE day IN (SELECT day FROM t) GROUP BY device_id, day
+"""
+
+READINGS_INGESTED_BY_APRIL_30_SQL = """
+SELECT DISTINCT * FROM device_readings WHERE ingested_at <= TIMESTAMPTZ '2024-04-30 00:00:00+00'
+"""
+
+REPLACED_FEBRUARY_COUNTS_SQL = f"""
+WITH d AS (SELECT device_id, {_DAY} AS day FROM device_readings WHERE {_DAY} IS NOT NULL)
+SELECT DISTINCT device_id, CAST(0 AS BIGINT) AS n_readings, strftime(day, '%Y-%m-%d') AS run_date
+FROM d WHERE day NOT BETWEEN DATE '2024-02-01' AND DATE '2024-02-08'
+UNION ALL
+SELECT device_id, COUNT(*), strftime(day, '%Y-%m-%d') FROM d
+WHERE day BETWEEN DATE '2024-02-01' AND DATE '2024-02-07' GROUP BY device_id, day
+"""
+
+DEVICE_LOAD_2024_02_20_SQL = f"""
+SELECT DISTINCT device_id, CAST(0 AS BIGINT) AS n_readings, CAST(NULL AS BIGINT) AS metric_sum,
+       'old' AS environment, TIMESTAMPTZ '2024-01-01 00:00:00+00' AS processed_at, '2024-02-19' AS run_date
+FROM device_readings WHERE {_DAY} = DATE '2024-02-19'
+UNION ALL
+SELECT device_id, COUNT(*), CAST(SUM(metric) AS BIGINT), 'prod', TIMESTAMPTZ '2024-02-21 02:00:00+00', '2024-02-20'
+FROM {_UNIQUE} WHERE {_DAY} = DATE '2024-02-20' GROUP BY device_id
+"""
+
+READINGS_JAN_10_TO_20_SQL = f"""
+SELECT reading_id, device_id, metric, strftime({_DAY}, '%Y-%m-%d') AS run_date FROM device_readings
+WHERE {_DAY} BETWEEN DATE '2024-01-10' AND DATE '2024-01-20'
+"""
