@@ -16,9 +16,11 @@ def approx_distinct(c, lg_k: int = 14) -> Column:
 
     The sketch stores exact coupons while it is small, so groups with a few
     hundred distinct values or fewer are counted exactly. Nulls are ignored.
+    Values enter the sketch as 64-bit hashes: the sketch's own string update
+    skips empty strings, which are real values here.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k))
 
 
 def approx_quantiles(c, quantiles=(0.5, 0.95, 0.99), accuracy: int = 10000) -> Column:
