@@ -3,6 +3,7 @@
 from tidewater.operators.dedup import deduplicate_by_key, drop_redelivered
 from tidewater.operators.filters import lookback_filter, run_date_filter, run_window
 from tidewater.operators.ingest import split_by, typed_ingest
+from tidewater.operators.json_lookup import json_key_lookup
 from tidewater.operators.merge import check_unambiguous, upsert_rows
 from tidewater.operators.replay import replay_order_changes
 from tidewater.operators.spine import date_list, date_spine
@@ -17,6 +18,7 @@ __all__ = [
     "date_spine",
     "deduplicate_by_key",
     "drop_redelivered",
+    "json_key_lookup",
     "lookback_filter",
     "money_sum",
     "replay_order_changes",

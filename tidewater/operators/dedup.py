@@ -30,6 +30,12 @@ def deduplicate_by_key(df: DataFrame, key_columns, order_column, tie_breakers=()
     return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def drop_redelivered(df: DataFrame, id_column: str) -> DataFrame:
-    """Drop re-delivered copies: rows sharing ``id_column`` are identical, keep one."""
-    return df.dropDuplicates([id_column])
+def drop_redelivered(df: DataFrame, id_column: str, identical: bool = True) -> DataFrame:
+    """Drop re-delivered copies so that each ``id_column`` value occurs once.
+
+    When rows sharing an id are whole copies (``identical``), a ``distinct`` over
+    the columns at hand is the same thing and runs as a hash aggregation with a
+    map-side combine; project first so that only the needed columns are hashed
+    and shuffled. Otherwise one arbitrary row per id is kept.
+    """
+    return df.distinct() if identical else df.dropDuplicates([id_column])

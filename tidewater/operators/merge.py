@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import BROADCAST_ROWS, broadcast_if_small, existing_keys
+
 _HIT = "__tidewater_matched"
 ACTION = "__tidewater_action"
 
@@ -34,7 +36,8 @@ def check_unambiguous(target: DataFrame, source: DataFrame, keys) -> None:
         raise ValueError(f"several source rows match one target row for keys {[tuple(r) for r in sample]}")
 
 
-def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True) -> DataFrame:
+def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True,
+                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The target after a merge of ``source`` on ``keys``.
 
     * A target row whose key equals a source key takes every source column, nulls
@@ -43,29 +46,32 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True)
       rows with null keys (null keys never match) and repeated new keys.
     * Other target rows, repeated keys included, stay as they are.
 
-    The result is built from a left join of the target to the source plus an anti
-    join for the inserts, so a hot target key can be split by adaptive skew
-    handling and repeated target keys are each updated. The output carries an
-    ``ACTION`` column (``keep``, ``update`` or ``insert``) for write metrics;
-    callers drop it before storing.
+    The updates are a left join of the target to the source, so repeated target
+    keys are each updated; when the source has at most ``broadcast_rows`` rows
+    (counted) it is broadcast and the target is never shuffled. The inserts are
+    the source rows whose key is not among the target keys that matched. The
+    output carries an ``ACTION`` column (``keep``, ``update`` or ``insert``) for
+    write metrics; callers drop it before storing.
     """
     keys = list(keys)
     columns = target.columns
     if check:
         check_unambiguous(target, source, keys)
     src = source.select(*[F.col(c).alias(_src(c)) for c in columns]).withColumn(_HIT, F.lit(True))
+    src, small = broadcast_if_small(src, broadcast_rows)
     joined = target.join(src, on=_match(target, src, keys), how="left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))
     updated = joined.select(
         *[F.when(hit, F.col(_src(c))).otherwise(target[c]).alias(c) for c in columns],
         F.when(hit, F.lit("update")).otherwise(F.lit("keep")).alias(ACTION),
     )
+    matched = existing_keys(target, source, keys, broadcast_rows if small else 0)
+    matched = matched.select(*[F.col(k).alias(_src(k)) for k in keys])
+    if small:
+        matched = F.broadcast(matched)
     inserted = (
         source.select(*columns)
-        .join(target.select(*[F.col(k).alias(_src(k)) for k in keys]),
-              on=reduce(lambda a, b: a & b, [source[k] == F.col(_src(k)) for k in keys]),
-              how="left_anti")
+        .join(matched, on=reduce(lambda a, b: a & b, [source[k] == F.col(_src(k)) for k in keys]), how="left_anti")
         .withColumn(ACTION, F.lit("insert"))
     )
     return updated.unionByName(inserted)
-

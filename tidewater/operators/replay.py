@@ -28,8 +28,11 @@ VALUE_COLUMNS = ("customer_name", "product", "quantity", "price")
 
 
 def effective_changes(changes: DataFrame, key: str = "order_id") -> tuple[DataFrame, DataFrame]:
-    """``(appends, merges)``: null keys skipped, each change_seq once, merges reduced per key."""
-    usable = changes.where(F.col(key).isNotNull()).dropDuplicates(["change_seq"])
+    """``(appends, merges)``: null keys skipped, each change_seq once, merges reduced per key.
+
+    Rows sharing a change_seq are whole copies, so a ``distinct`` applies each change once.
+    """
+    usable = changes.where(F.col(key).isNotNull()).distinct()
     appends = usable.where(F.col("batch_kind") == "append")
     merges = deduplicate_by_key(usable.where(F.col("batch_kind") == "merge"), ["batch_no", key], "change_seq")
     return appends, merges

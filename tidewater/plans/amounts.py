@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import day_sql, iso_day, parse_day
 from tidewater.functions.text import fold_key
+from tidewater.operators.dedup import drop_redelivered
 from tidewater.operators.ingest import split_by
 from tidewater.operators.spine import date_list
 from tidewater.operators.totals import category_totals, money_sum
@@ -42,8 +43,9 @@ def normalised_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per category and each category's share of the month's amount."""
-    entries = _entries(spark, data_dir).dropDuplicates(["entry_id"])
-    dated = entries.withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull())
+    entries = _entries(spark, data_dir).select("entry_id", "event_date", "category", "amount")
+    dated = drop_redelivered(entries.withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull()),
+                             "entry_id")
     monthly = dated.groupBy(F.date_format("day", "yyyy-MM").alias("month"), "category").agg(
         F.sum(F.col("amount").cast("decimal(18,2)")).alias("total"),
         F.count(F.lit(1)).alias("n_entries"),

@@ -52,8 +52,8 @@ def daily_site_volume(readings: DataFrame, registry: DataFrame) -> DataFrame:
     Readings are reduced to (day, device) counts before the registry join;
     every site gets every day between the first and last event day of the data.
     """
-    rows = readings.select("reading_id", "device_id", "event_date").dropDuplicates(["reading_id"]) \
-        .withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull())
+    rows = readings.select("reading_id", "device_id", "event_date") \
+        .withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull()).distinct()
     per_device = rows.groupBy("day", "device_id").agg(F.count(F.lit(1)).alias("n"))
     sites = registry.select("device_id", "site")
     per_site = per_device.join(sites, "device_id", "left").groupBy("site", "day").agg(F.sum("n").alias("volume"))
@@ -107,7 +107,7 @@ FEATURES = ["n_readings", "n_days", "sentinel_share", "null_metric_share", "metr
 
 def device_features(readings: DataFrame) -> DataFrame:
     """Reading behaviour per device (distinct readings), one row per device id."""
-    rows = readings.dropDuplicates(["reading_id"]).withColumn("day", parse_day("event_date"))
+    rows = readings.distinct().withColumn("day", parse_day("event_date"))
     battery = json_lookup("attrs", "battery").try_cast("double")
     rssi = json_lookup("attrs", "rssi").try_cast("double")
     late = F.col("ingested_at") >= day_start("day") + F.make_dt_interval(F.lit(2))
@@ -128,18 +128,40 @@ def device_features(readings: DataFrame) -> DataFrame:
     )
 
 
+def held_out_auc(scored: DataFrame, label: str, score: str, bins: int = 10000) -> float | None:
+    """Area under the ROC curve from score counts in ``bins`` equal-width bins of [0, 1].
+
+    Only the per-bin positive and negative counts reach the driver (at most
+    ``bins + 1`` rows); pairs within one bin count as ties. None when the rows
+    hold only one class.
+    """
+    counts = scored.groupBy(F.floor(F.col(score) * bins).alias("bin")).agg(
+        F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) == 0.0, 1).otherwise(0)).alias("neg"),
+    ).orderBy("bin").collect()
+    total_pos = sum(r.pos for r in counts)
+    total_neg = sum(r.neg for r in counts)
+    if total_pos == 0 or total_neg == 0:
+        return None
+    below_neg, area = 0, 0.0
+    for r in counts:
+        area += r.pos * (below_neg + 0.5 * r.neg)
+        below_neg += r.neg
+    return area / (total_pos * total_neg)
+
+
 def fault_scores(registry: DataFrame, readings: DataFrame, seed: int = 7, test_fraction: float = 0.25,
-                 threshold: float = 0.5) -> tuple[DataFrame, float | None]:
+                 threshold: float = 0.5, reg_param: float = 0.05) -> tuple[DataFrame, float | None]:
     """Fit a class-weighted logistic regression on labelled devices and score every registered one.
 
-    Returns ``(scores, held_out_auc)``; devices with an unknown label are scored
-    but not trained on, and ``split`` tells which rows were held out.
+    Features are standardised with training means and deviations (one
+    aggregate), the model is fitted with MLlib, and scoring applies the fitted
+    coefficients as column expressions, so it stays in generated code. Returns
+    ``(scores, held_out_auc)``; devices with an unknown label are scored but not
+    trained on, and ``split`` tells which rows were held out.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.feature import VectorAssembler
 
     feats = registry.select("device_id", "site", "model", "fault_reported") \
         .join(device_features(readings), "device_id", "left").fillna(0.0, subset=FEATURES)
@@ -148,20 +170,23 @@ def fault_scores(registry: DataFrame, readings: DataFrame, seed: int = 7, test_f
                     .when(F.rand(seed) < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train")))
     feats = feats.persist()
     train = feats.where(F.col("split") == "train")
-    positives = train.agg(F.avg("label")).first()[0] or 0.0
+    stats = train.agg(F.avg("label").alias("positives"),
+                      *[F.avg(f).alias(f"m_{f}") for f in FEATURES],
+                      *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]).first()
+    positives = stats["positives"] or 0.0
+    scaled = {f"z_{f}": (F.col(f) - F.lit(stats[f"m_{f}"] or 0.0)) / F.lit(stats[f"s_{f}"] or 1.0)
+              for f in FEATURES}
     weight = F.when(F.col("label") == 1.0, F.lit(0.5 / max(positives, 1e-6))) \
         .otherwise(F.lit(0.5 / max(1.0 - positives, 1e-6)))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.05),
-    ])
-    model = pipeline.fit(train.withColumn("weight", weight))
-    scored = model.transform(feats).withColumn("fault_probability", vector_to_array("probability")[1])
-    test = scored.where(F.col("split") == "test")
-    auc = None
-    if test.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
+    training = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(
+        train.withColumns(scaled).withColumn("weight", weight))
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                               regParam=reg_param).fit(training)
+    margin = F.lit(float(model.intercept))
+    for name, w in zip(scaled, model.coefficients.toArray()):
+        margin = margin + F.lit(float(w)) * scaled[name]
+    scored = feats.withColumn("fault_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    auc = held_out_auc(scored.where(F.col("split") == "test"), "label", "fault_probability")
     out = scored.select("device_id", "site", "model", "fault_reported", "split", "fault_probability",
                         (F.col("fault_probability") >= F.lit(threshold)).alias("predicted_fault"))
     return out, auc

@@ -25,6 +25,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from tidewater.operators.dedup import deduplicate_by_key
 from tidewater.operators.ingest import typed_ingest
+from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.merge import ACTION, upsert_rows
 from tidewater.operators.replay import effective_changes, replay_order_changes
 from tidewater.operators.stamping import stamp_load_time
@@ -73,7 +74,8 @@ class OrdersTable:
         target = spark.table(self.table)
         incoming = stamp_load_time(source.select(*ORDER_COLUMNS)).withColumn(VERSION, F.lit(version).cast("bigint"))
         # Partitions holding a matched key (a short list of write versions).
-        touched = sorted({r[0] for r in target.join(incoming.select(KEY), KEY, "left_semi")
+        keys, _ = broadcast_if_small(incoming.select(KEY).distinct())
+        touched = sorted({r[0] for r in target.join(keys, KEY, "left_semi")
                           .select(VERSION).distinct().collect()} | {version})
         narrowed = target.where(F.col(VERSION).isin(touched))
         merged = upsert_rows(narrowed, incoming.select(*target.columns), [KEY], check=check)
@@ -159,7 +161,7 @@ def merge_order_changes(spark: SparkSession, data_dir: str, batch_no: int = 2) -
     """
     ws = new_workspace(spark, "merge_order_changes")
     snapshot, changes = _sources(spark, data_dir)
-    batch = changes.where(F.col("batch_no") == batch_no).dropDuplicates(["change_seq"])
+    batch = changes.where(F.col("batch_no") == batch_no).distinct()
     keyed = deduplicate_by_key(batch.where(F.col(KEY).isNotNull()), [KEY], "change_seq")
     source = keyed.unionByName(batch.where(F.col(KEY).isNull()))
     orders = OrdersTable(spark, ws.table("orders"), ws.path("staging"))
@@ -232,7 +234,7 @@ def order_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: raw rows, re-delivered copies, null keys, superseded and effective changes."""
     changes = read_source(spark, data_dir, "order_batches")
     raw = changes.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n_rows"), F.max("batch_kind").alias("batch_kind"))
-    distinct = changes.dropDuplicates(["change_seq"]).groupBy("batch_no").agg(
+    distinct = changes.select("change_seq", "batch_no", KEY).distinct().groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.count(F.when(F.col(KEY).isNull(), 1)).alias("n_null_keys"),
         F.count_distinct(KEY).alias("n_effective"),

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import day_sql, day_start, iso_day, parse_day, parse_day_param
 from tidewater.functions.json import json_is_object, json_lookup
-from tidewater.operators.dedup import deduplicate_by_key
+from tidewater.operators.dedup import deduplicate_by_key, drop_redelivered
 from tidewater.operators.filters import lookback_filter, run_date_filter, run_window
 from tidewater.operators.ingest import split_by
+from tidewater.operators.joins import existing_keys
 from tidewater.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tidewater.operators.spine import date_spine
 from tidewater.operators.stamping import add_run_metadata
 from tidewater.session import new_workspace
-from tidewater.sinks.tables import overwrite_partitions, table_append, write_managed
+from tidewater.sinks.tables import clustered, overwrite_partitions, table_append, write_managed
 from tidewater.sources.tables import read_source
 
 READING_COLUMNS = ["reading_id", "device_id", "event_date", "metric", "recorded_at",
@@ -118,7 +119,7 @@ def lookback_readings(spark: SparkSession, data_dir: str, run_date: str | None =
 
 def readings_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reading_id (re-delivered copies are identical)."""
-    return _readings(spark, data_dir).dropDuplicates(["reading_id"])
+    return drop_redelivered(_readings(spark, data_dir), "reading_id")
 
 
 def bad_date_quarantine(spark: SparkSession, data_dir: str, workspace=None) -> DataFrame:
@@ -134,8 +135,9 @@ def bad_date_quarantine(spark: SparkSession, data_dir: str, workspace=None) -> D
 
 
 def _unique_dated(spark, data_dir, *columns) -> DataFrame:
+    """Distinct readings with a readable event day, projected to ``columns`` before the shuffle."""
     cols = ["reading_id", *columns]
-    return _dated(_readings(spark, data_dir).select(*cols).dropDuplicates(["reading_id"]))
+    return drop_redelivered(_dated(_readings(spark, data_dir).select(*cols)), "reading_id")
 
 
 def device_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +210,9 @@ def silent_devices(spark: SparkSession, data_dir: str, run_date: str = "2024-03-
 
 
 def _value_counts(spark, data_dir) -> DataFrame:
-    rows = _readings(spark, data_dir).select("reading_id", "device_id", "metric").dropDuplicates(["reading_id"])
-    return rows.where(F.col("device_id").isNotNull() & F.col("metric").isNotNull()) \
+    rows = _readings(spark, data_dir).select("reading_id", "device_id", "metric") \
+        .where(F.col("device_id").isNotNull() & F.col("metric").isNotNull())
+    return drop_redelivered(rows, "reading_id") \
         .groupBy("device_id", "metric").agg(F.count(F.lit(1)).alias("k"))
 
 
@@ -232,8 +235,8 @@ def metric_exact_percentiles(spark: SparkSession, data_dir: str, percents=(50, 9
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p95/p99 per device from mergeable quantile sketches; exact n_values."""
-    rows = _readings(spark, data_dir).select("reading_id", "device_id", "metric").dropDuplicates(["reading_id"])
-    rows = rows.where(F.col("device_id").isNotNull() & F.col("metric").isNotNull())
+    rows = drop_redelivered(_readings(spark, data_dir).select("reading_id", "device_id", "metric")
+                            .where(F.col("device_id").isNotNull() & F.col("metric").isNotNull()), "reading_id")
     q = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_values"), approx_quantiles("metric").alias("q"))
     return q.select("device_id", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99"))
@@ -253,8 +256,9 @@ def approx_heavy_devices(spark: SparkSession, data_dir: str, top: int = 20,
     ``rows / (capacity + 1)``; reporting estimates of at least ``min_share`` of
     all rows keeps every device above 1% and none below 0.5%.
     """
-    summary = heavy_hitters(_readings(spark, data_dir), "device_id", capacity)
-    total = summary.where(F.col("device_id").isNull()).select("count").scalar()
+    readings = _readings(spark, data_dir)
+    summary = heavy_hitters(readings, "device_id", capacity)
+    total = readings.agg(F.count(F.lit(1))).scalar()
     ranked = summary.where(F.col("device_id").isNotNull()).withColumn("total", total)
     ranked = ranked.where(F.col("count") >= F.col("total") * F.lit(min_share))
     top_rows = ranked.orderBy(F.col("count").desc(), F.col("device_id")).limit(top)
@@ -267,10 +271,11 @@ def battery_low_days(spark: SparkSession, data_dir: str, threshold: int = 15) ->
     rows = _dated(_readings(spark, data_dir).select("reading_id", "device_id", "event_date", "attrs"))
     battery = json_lookup("attrs", "battery").try_cast("double")
     low = rows.withColumn("battery", battery) \
-        .where(F.col("device_id").isNotNull() & (F.col("battery") < F.lit(threshold)))
-    return low.groupBy("device_id", "event_day").agg(
+        .where(F.col("device_id").isNotNull() & (F.col("battery") < F.lit(threshold))) \
+        .select("reading_id", "device_id", "event_day", "battery")
+    return drop_redelivered(low, "reading_id").groupBy("device_id", "event_day").agg(
         F.min("battery").cast("int").alias("min_battery"),
-        F.count_distinct("reading_id").alias("n_low"),
+        F.count(F.lit(1)).alias("n_low"),
     )
 
 
@@ -333,7 +338,7 @@ def device_totals_for(readings: DataFrame, days: DataFrame | None = None) -> Dat
     rows = _dated(readings.select("reading_id", "device_id", "event_date", "metric"))
     if days is not None:
         rows = rows.join(days.select(F.col("day").alias("event_day")), "event_day", "left_semi")
-    rows = rows.dropDuplicates(["reading_id"])
+    rows = drop_redelivered(rows, "reading_id")
     return rows.groupBy("device_id", iso_day("event_day").alias("run_date")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum"))
 
@@ -383,8 +388,8 @@ def scan_readings_partitions(spark: SparkSession, path: str, table: str, first:
 def write_readings_by_day(readings: DataFrame, path: str) -> None:
     """Store readings in ``run_date=yyyy-MM-dd`` folders; rows without a readable day are left out."""
     rows = _dated(readings.select("reading_id", "device_id", "event_date", "metric"))
-    (rows.select("reading_id", "device_id", "metric", iso_day("event_day").alias("run_date"))
-     .repartition("run_date").write.mode("overwrite").partitionBy("run_date").parquet(path))
+    (clustered(rows.select("reading_id", "device_id", "metric", iso_day("event_day").alias("run_date")), "run_date")
+     .write.mode("overwrite").partitionBy("run_date").parquet(path))
 
 
 def replace_daily_counts(readings: DataFrame, table: str, first: str = "2024-02-01", last: str = "2024-02-07",
@@ -405,8 +410,8 @@ def replace_daily_counts(readings: DataFrame, table: str, first: str = "2024-02-
 def load_device_day(readings: DataFrame, table: str, run_date: str, environment: str, now=None) -> dict:
     """Daily load: one run date's device totals, stamped, replacing only that run_date partition."""
     day = parse_day_param(run_date, "run_date")
-    rows = readings.where(parse_day("event_date") == F.lit(day)).select("reading_id", "device_id", "metric") \
-        .dropDuplicates(["reading_id"])
+    rows = drop_redelivered(readings.where(parse_day("event_date") == F.lit(day))
+                            .select("reading_id", "device_id", "metric"), "reading_id")
     totals = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum"))
     stamped = add_run_metadata(totals, day.isoformat(), environment, now)
     return overwrite_partitions(stamped, table, expected=[day.isoformat()])
@@ -424,8 +429,9 @@ def incremental_load(source: DataFrame, table: str, marks: str, cutoff, staging:
     window = F.col("ingested_at") <= F.lit(cutoff)
     if mark is not None:
         window = window & (F.col("ingested_at") > F.lit(mark))
-    fresh = source.where(window).dropDuplicates(["reading_id"]) \
-        .join(spark.table(table).select("reading_id"), "reading_id", "left_anti")
+    batch = drop_redelivered(source.where(window), "reading_id")
+    loaded = existing_keys(spark.table(table), batch, ["reading_id"])
+    fresh = batch.join(loaded, "reading_id", "left_anti")
     fresh.write.mode("overwrite").parquet(staging)
     added = table_append(spark.read.schema(source.schema).parquet(staging), table)
     spark.createDataFrame([(cutoff, added)], "high_water_mark timestamp, rows_loaded long").write.insertInto(marks)

@@ -1,6 +1,7 @@
 """Table writes."""
 
 from tidewater.sinks.tables import (
+    merge_upsert,
     overwrite_partitions,
     partition_columns,
     replace_where,
@@ -12,6 +13,7 @@ from tidewater.sinks.history import HISTORY_SCHEMA, record_write, write_history
 
 __all__ = [
     "HISTORY_SCHEMA",
+    "merge_upsert",
     "overwrite_partitions",
     "partition_columns",
     "record_write",

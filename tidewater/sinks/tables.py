@@ -28,15 +28,30 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def _columns(partition_by) -> list[str]:
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by)
+
+
+def clustered(df: DataFrame, partition_by) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    The ``rebalance`` hint hash-partitions by the partition columns, so each
+    task writes few partition folders, and lets adaptive execution split an
+    oversized partition value across tasks and merge small ones.
+    """
+    cols = _columns(partition_by)
+    return df.hint("rebalance", *cols) if cols else df
+
+
 def write_managed(df: DataFrame, table: str, partition_by=()) -> DataFrame:
     """Create the database if absent, then create or replace a managed Parquet table."""
     spark = df.sparkSession
     db = _db_of(table)
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    writer = df.write.format("parquet").mode("overwrite")
+    writer = clustered(df, partition_by).write.format("parquet").mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+        writer = writer.partitionBy(*_columns(partition_by))
     writer.saveAsTable(table)
     return spark.table(table)
 
@@ -47,9 +62,9 @@ def write_external(df: DataFrame, table: str, path: str, format: str = "parquet"
     db = _db_of(table)
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    writer = df.write.format(format).mode("overwrite").option("path", path)
+    writer = clustered(df, partition_by).write.format(format).mode("overwrite").option("path", path)
     if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+        writer = writer.partitionBy(*_columns(partition_by))
     writer.saveAsTable(table)
     return spark.table(table)
 
@@ -124,7 +139,7 @@ def overwrite_partitions(df: DataFrame, table: str, expected=None) -> dict:
     if not parts:
         raise ValueError(f"{table} is not partitioned; refusing a partition overwrite")
     target = spark.table(table)
-    ordered = df.select(*target.columns)
+    ordered = clustered(df.select(*target.columns), parts)
     obs = Observation()
     observed = ordered.observe(
         obs,
@@ -183,3 +198,31 @@ def replace_where(df: DataFrame, table: str, predicate: Column) -> dict:
     finally:
         spark.conf.set(_OVERWRITE_MODE, previous)
     return {"rows": int(obs.get["rows"]), "staged": stage}
+
+
+def merge_upsert(source: DataFrame, table: str, keys) -> dict:
+    """Merge ``source`` into ``table`` on ``keys``: update-all for matches, insert-all otherwise.
+
+    Several source rows matching one target row is an error raised before
+    anything is written. The merged content is staged, then written over the
+    table; on a partitioned table only the partitions present in the merged
+    rows or holding matched rows are replaced. Returns inserted and updated
+    row counts observed while staging.
+    """
+    from tidewater.operators.merge import ACTION, upsert_rows
+    spark = source.sparkSession
+    target = spark.table(table)
+    merged = upsert_rows(target, source.select(*target.columns), keys, check=True)
+    stage = staging_path(spark, "merge")
+    obs = Observation()
+    (merged.observe(obs, F.count(F.when(F.col(ACTION) == "insert", 1)).alias("inserted"),
+                    F.count(F.when(F.col(ACTION) == "update", 1)).alias("updated"))
+     .drop(ACTION).write.mode("overwrite").parquet(stage))
+    staged = spark.read.schema(target.schema).parquet(stage)
+    previous = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "static")
+    try:
+        staged.select(*target.columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, previous)
+    return {"inserted": int(obs.get["inserted"]), "updated": int(obs.get["updated"]), "staged": stage}
