@@ -1,4 +1,4 @@
-"""Jobs without an exact reference query: they run on the odd tables and keep their invariants."""
+"""Jobs without an exact expected-result query: they run on the odd tables and keep their invariants."""
 
 import os
 

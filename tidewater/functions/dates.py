@@ -63,6 +63,6 @@ def parse_day_param(value, name: str = "date", required: bool = True) -> dt.date
 
 
 def day_sql(column: str) -> str:
-    """The same rule as :func:`parse_day` in DuckDB SQL, for reference queries."""
+    """The same rule as :func:`parse_day` in DuckDB SQL, for expected-result queries."""
     return (f"CASE WHEN regexp_full_match(trim({column}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
             f"THEN CAST(try_strptime(trim({column}), '%Y-%m-%d') AS DATE) END")

@@ -200,7 +200,7 @@ def backfill_missing_days(spark: SparkSession, data_dir: str, max_rounds: int =
     return spark.table(table).select(*TOTALS_COLUMNS)
 
 
-# Reference SQL (DuckDB, over the source tables as views) for the exact reports.
+# Expected-result SQL (DuckDB, over the source tables as views) for the exact reports.
 _ENTRY_DAY = day_sql("event_date")
 _MONEY = "CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE)"
 

@@ -76,6 +76,6 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(spark, ws.database)
 
 
-# Reference SQL (DuckDB) for the catalog round trips.
+# Expected-result SQL (DuckDB) for the catalog round trips.
 SNAPSHOT_SQL = "SELECT order_id, customer_name, product, quantity, price FROM shop_orders"
 REGISTRY_SQL = "SELECT * FROM device_registry"

@@ -270,7 +270,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.groupBy("product").agg(approx_distinct("customer_name").alias("approx_customers"))
 
 
-# Reference SQL (DuckDB, over the source tables as views) for the exact order reports.
+# Expected-result SQL (DuckDB, over the source tables as views) for the exact order reports.
 ORDERS_BY_ID_SQL = "SELECT order_id, customer_name, product, quantity, price FROM shop_orders ORDER BY order_id"
 
 ORDER_SNAPSHOT_SQL = "SELECT order_id, customer_name, product, quantity, price FROM shop_orders"

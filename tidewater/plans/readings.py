@@ -452,7 +452,7 @@ def incremental_readings_load(spark: SparkSession, data_dir: str,
     return spark.table(table).select(*READING_COLUMNS)
 
 
-# Reference SQL (DuckDB, over the source tables as views) for the exact reports,
+# Expected-result SQL (DuckDB, over the source tables as views) for the exact reports,
 # with the sample-run parameters of the functions above.
 _DAY = day_sql("event_date")
 _UNIQUE = "(SELECT DISTINCT * FROM device_readings)"

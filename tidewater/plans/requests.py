@@ -54,7 +54,7 @@ def backfill_date_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the request reports, with today = 2024-03-01.
+# Expected-result SQL (DuckDB) for the request reports, with today = 2024-03-01.
 RUN_WINDOWS_TODAY_2024_03_01_SQL = f"""
 WITH p AS (
   SELECT request_id, COALESCE(lookback_days, 7) AS lb,
