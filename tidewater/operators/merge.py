@@ -37,7 +37,7 @@ def check_unambiguous(target: DataFrame, source: DataFrame, keys) -> None:
 
 
 def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True,
-                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                broadcast_rows: int = BROADCAST_ROWS, source_rows: int | None = None) -> DataFrame:
     """The target after a merge of ``source`` on ``keys``.
 
     * A target row whose key equals a source key takes every source column, nulls
@@ -48,7 +48,8 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True,
 
     The updates are a left join of the target to the source, so repeated target
     keys are each updated; when the source has at most ``broadcast_rows`` rows
-    (counted) it is broadcast and the target is never shuffled. The inserts are
+    (``source_rows`` when known, else counted) it is broadcast and the target
+    is never shuffled; stage a computed source first so it is evaluated once. The inserts are
     the source rows whose key is not among the target keys that matched. The
     output carries an ``ACTION`` column (``keep``, ``update`` or ``insert``) for
     write metrics; callers drop it before storing.
@@ -58,14 +59,14 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True,
     if check:
         check_unambiguous(target, source, keys)
     src = source.select(*[F.col(c).alias(_src(c)) for c in columns]).withColumn(_HIT, F.lit(True))
-    src, small = broadcast_if_small(src, broadcast_rows)
+    src, small = broadcast_if_small(src, broadcast_rows, source_rows)
     joined = target.join(src, on=_match(target, src, keys), how="left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))
     updated = joined.select(
         *[F.when(hit, F.col(_src(c))).otherwise(target[c]).alias(c) for c in columns],
         F.when(hit, F.lit("update")).otherwise(F.lit("keep")).alias(ACTION),
     )
-    matched = existing_keys(target, source, keys, broadcast_rows if small else 0)
+    matched = existing_keys(target, source, keys, broadcast_rows if small else 0, source_rows)
     matched = matched.select(*[F.col(k).alias(_src(k)) for k in keys])
     if small:
         matched = F.broadcast(matched)

@@ -25,7 +25,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from tidewater.operators.dedup import deduplicate_by_key
 from tidewater.operators.ingest import typed_ingest
-from tidewater.operators.joins import broadcast_if_small
+from tidewater.operators.joins import broadcast_if_small, stage
 from tidewater.operators.merge import ACTION, upsert_rows
 from tidewater.operators.replay import effective_changes, replay_order_changes
 from tidewater.operators.stamping import stamp_load_time
@@ -72,20 +72,24 @@ class OrdersTable:
     def merge(self, source: DataFrame, version: int, batch_no: int | None, check: bool = True) -> None:
         spark = self.spark
         target = spark.table(self.table)
-        incoming = stamp_load_time(source.select(*ORDER_COLUMNS)).withColumn(VERSION, F.lit(version).cast("bigint"))
+        run = uuid.uuid4().hex[:8]
+        # The batch is staged once: every step below reads the small staged copy.
+        incoming, n = stage(stamp_load_time(source.select(*ORDER_COLUMNS))
+                            .withColumn(VERSION, F.lit(version).cast("bigint")).select(*target.columns),
+                            f"{self.staging_root}/source-v{version}-{run}")
         # Partitions holding a matched key (a short list of write versions).
-        keys, _ = broadcast_if_small(incoming.select(KEY).distinct())
+        keys, _ = broadcast_if_small(incoming.select(KEY).distinct(), rows=n)
         touched = sorted({r[0] for r in target.join(keys, KEY, "left_semi")
                           .select(VERSION).distinct().collect()} | {version})
         narrowed = target.where(F.col(VERSION).isin(touched))
-        merged = upsert_rows(narrowed, incoming.select(*target.columns), [KEY], check=check)
-        stage = f"{self.staging_root}/merge-v{version}-{uuid.uuid4().hex[:8]}"
+        merged = upsert_rows(narrowed, incoming, [KEY], check=check, source_rows=n)
+        result_path = f"{self.staging_root}/merge-v{version}-{run}"
         obs = Observation()
         (merged.observe(obs,
                         F.count(F.when(F.col(ACTION) == "insert", 1)).alias("inserted"),
                         F.count(F.when(F.col(ACTION) == "update", 1)).alias("updated"))
-         .drop(ACTION).write.mode("overwrite").parquet(stage))
-        staged = spark.read.schema(target.schema).parquet(stage)
+         .drop(ACTION).write.mode("overwrite").parquet(result_path))
+        staged = spark.read.schema(target.schema).parquet(result_path)
         overwrite_partitions(staged, self.table, expected=[str(v) for v in touched])
         record_write(spark, self.table, version, "MERGE", batch_no, obs.get["inserted"], obs.get["updated"])
 

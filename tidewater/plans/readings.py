@@ -20,7 +20,7 @@ from tidewater.functions.json import json_is_object, json_lookup
 from tidewater.operators.dedup import deduplicate_by_key, drop_redelivered
 from tidewater.operators.filters import lookback_filter, run_date_filter, run_window
 from tidewater.operators.ingest import split_by
-from tidewater.operators.joins import existing_keys
+from tidewater.operators.joins import existing_keys, stage
 from tidewater.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tidewater.operators.spine import date_spine
 from tidewater.operators.stamping import add_run_metadata
@@ -429,11 +429,9 @@ def incremental_load(source: DataFrame, table: str, marks: str, cutoff, staging:
     window = F.col("ingested_at") <= F.lit(cutoff)
     if mark is not None:
         window = window & (F.col("ingested_at") > F.lit(mark))
-    batch = drop_redelivered(source.where(window), "reading_id")
-    loaded = existing_keys(spark.table(table), batch, ["reading_id"])
-    fresh = batch.join(loaded, "reading_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(staging)
-    added = table_append(spark.read.schema(source.schema).parquet(staging), table)
+    batch, n = stage(drop_redelivered(source.where(window), "reading_id"), staging)
+    loaded = existing_keys(spark.table(table), batch, ["reading_id"], batch_rows=n)
+    added = table_append(batch.join(loaded, "reading_id", "left_anti"), table)
     spark.createDataFrame([(cutoff, added)], "high_water_mark timestamp, rows_loaded long").write.insertInto(marks)
     return added
 
