@@ -85,3 +85,12 @@ def test_replay_equals_sequential_writes(spark, data_root, data):
     got = sorted(rows_of(one_pass.select(*ORDER_COLUMNS).toPandas()), key=str)
     want = sorted(rows_of(sequential.select(*ORDER_COLUMNS).toPandas()), key=str)
     assert got == want
+
+
+def test_replay_splits_many_copies_into_chunks(spark):
+    # One id appended many times before a merge: the merge is repeated for every row.
+    snapshot = spark.createDataFrame([(1, "a", "p", 1, 1.0)], SNAPSHOT_SCHEMA)
+    appends = [(i, 1, "append", 1, "a", "p", 1, 1.0) for i in range(10, 35)]
+    changes = spark.createDataFrame(appends + [(99, 2, "merge", 1, "m", "p", 2, 2.0)], CHANGE_SCHEMA)
+    out = replay_order_changes(snapshot, changes, copies_per_task=4).collect()
+    assert len(out) == 26 and {(r.customer_name, r.quantity) for r in out} == {("m", 2)}

@@ -39,8 +39,13 @@ def effective_changes(changes: DataFrame, key: str = "order_id") -> tuple[DataFr
 
 
 def replay_order_changes(snapshot: DataFrame, changes: DataFrame, key: str = "order_id",
-                         value_columns=VALUE_COLUMNS) -> DataFrame:
-    """Final table rows with ``last_batch``, the batch that last wrote each row (0 = snapshot)."""
+                         value_columns=VALUE_COLUMNS, copies_per_task: int = 1_000_000) -> DataFrame:
+    """Final table rows with ``last_batch``, the batch that last wrote each row (0 = snapshot).
+
+    A merge repeated ``N`` times is first split into chunks of at most
+    ``copies_per_task`` copies, and the chunks are spread over tasks before
+    they are expanded, so one id with very many rows is written by many tasks.
+    """
     cols = [key, *value_columns]
     appends, merges = effective_changes(changes, key)
 
@@ -70,10 +75,14 @@ def replay_order_changes(snapshot: DataFrame, changes: DataFrame, key: str = "or
         + F.when((F.col("snap") == 0) & (F.col("before_f") == 0), 1).otherwise(0),
     )
 
+    chunk = F.lit(int(copies_per_task))
     merged = (
         merges.join(per_key.where(F.col("m").isNotNull()), on=key)
         .where(F.col("batch_no") == F.col("m"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), ((F.col("copies") - 1) / chunk).cast("long"))))
+        .repartition(key, "chunk")
+        .withColumn("n", F.least(chunk, F.col("copies") - F.col("chunk") * chunk))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
         .select(*cols, F.col("batch_no").alias("last_batch"))
     )
     later_appends = (

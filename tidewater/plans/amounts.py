@@ -200,6 +200,29 @@ def backfill_missing_days(spark: SparkSession, data_dir: str, max_rounds: int =
     return spark.table(table).select(*TOTALS_COLUMNS)
 
 
+def late_entry_rate_by_category(spark: SparkSession, data_dir: str, grace_days: int = 1) -> DataFrame:
+    """Per month and category: distinct entries, how many arrived after their day had closed, and how late.
+
+    An entry is late when it is loaded at or after the start (UTC) of day
+    ``grace_days + 1`` after its business day. The late share and the largest
+    delay in whole days tell how far back a backfill has to reach.
+    """
+    from tidewater.functions.dates import day_start
+    entries = _entries(spark, data_dir).select("entry_id", "event_date", "category", "loaded_at")
+    dated = drop_redelivered(entries.withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull()),
+                             "entry_id")
+    start = day_start("day")
+    delay = F.floor((F.unix_micros("loaded_at") - F.unix_micros(start)) / F.lit(86_400_000_000)).cast("int")
+    late = F.col("loaded_at") >= start + F.make_dt_interval(F.lit(grace_days + 1))
+    per = dated.groupBy(F.date_format("day", "yyyy-MM").alias("month"), "category").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.count(F.when(late, 1)).alias("n_late"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    return per.withColumn("late_share", F.col("n_late") / F.col("n_entries")) \
+        .select("month", "category", "n_entries", "n_late", "late_share", "max_delay_days")
+
+
 # Expected-result SQL (DuckDB, over the source tables as views) for the exact reports.
 _ENTRY_DAY = day_sql("event_date")
 _MONEY = "CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE)"
@@ -290,3 +313,15 @@ UNION ALL
 {_DAY_TOTALS} WHERE d IS NOT NULL AND strftime(d, '%Y-%m-%d') NOT IN (SELECT run_date FROM category_daily)
 GROUP BY d, category
 """
+
+LATE_ENTRY_RATE_SQL = f"""
+WITH e AS (SELECT *, {_ENTRY_DAY} AS day FROM (SELECT DISTINCT entry_id, event_date, category, loaded_at
+                                                FROM amount_entries)),
+t AS (SELECT *, CAST(date_diff('day', DATE '1970-01-01', day) AS BIGINT) * 86400000000 AS start_us,
+             epoch_us(loaded_at) AS at_us FROM e WHERE day IS NOT NULL)
+SELECT strftime(day, '%Y-%m') AS month, category, COUNT(*) AS n_entries,
+       COUNT(*) FILTER (WHERE at_us >= start_us + 2 * 86400000000) AS n_late,
+       COUNT(*) FILTER (WHERE at_us >= start_us + 2 * 86400000000) / COUNT(*) AS late_share,
+       CAST(MAX(floor((at_us - start_us) / 86400000000)) AS INTEGER) AS max_delay_days
+FROM t GROUP BY 1, 2
+"""
