@@ -192,3 +192,18 @@ def test_replace_where_keeps_null_predicate_rows_and_rejects_bad_rows(spark):
     assert rows(spark.table(table)) == sorted([(2, None, 2.0), (3, "food", 3.0), (5, "fuel", 5.0)], key=str)
     replace_where(spark.createDataFrame([], "id int, category string, amount double"), table, pred)
     assert rows(spark.table(table)) == sorted([(2, None, 2.0), (3, "food", 3.0)], key=str)
+
+
+def test_battery_must_be_a_json_number(spark, tmp_path):
+    from tidewater.plans.readings import battery_low_days
+    rows = [(1, "d", "2024-01-01", 1, None, None, "1", '{"battery": 10, "battery": 12}'),
+            (2, "d", "2024-01-01", 1, None, None, "1", '{"battery": "5"}'),
+            (3, "d", "2024-01-01", 1, None, None, "1", '{"battery": 3'),
+            (4, "d", "2024-1-1", 1, None, None, "1", '{"battery": 14.5, "rssi": null}'),
+            (4, "d", "2024-1-1", 1, None, None, "1", '{"battery": 14.5, "rssi": null}'),
+            (5, None, "2024-01-01", 1, None, None, "1", '{"battery": 1}')]
+    schema = ("reading_id long, device_id string, event_date string, metric long, recorded_at timestamp, "
+              "ingested_at timestamp, firmware string, attrs string")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "device_readings.parquet"))
+    out = [tuple(r) for r in battery_low_days(spark, str(tmp_path)).collect()]
+    assert out == [("d", dt.date(2024, 1, 1), 12, 2)]

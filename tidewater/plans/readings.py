@@ -269,7 +269,9 @@ def approx_heavy_devices(spark: SparkSession, data_dir: str, top: int = 20,
 def battery_low_days(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:
     """Device days whose JSON battery value went below ``threshold``."""
     rows = _dated(_readings(spark, data_dir).select("reading_id", "device_id", "event_date", "attrs"))
-    battery = json_lookup("attrs", "battery").try_cast("double")
+    # Parsed as a typed field: only a JSON number is a battery level (a quoted
+    # "15" is not), and a repeated key keeps its last value.
+    battery = F.from_json("attrs", "struct<battery: double>")["battery"]
     low = rows.withColumn("battery", battery) \
         .where(F.col("device_id").isNotNull() & (F.col("battery") < F.lit(threshold))) \
         .select("reading_id", "device_id", "event_day", "battery")
