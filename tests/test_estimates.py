@@ -141,3 +141,16 @@ def test_fault_classifier_learns_planted_signal(spark):
     assert auc is not None and auc > 0.9
     probs = [r.fault_probability for r in scores.collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_nearest_rank_percentiles_split_one_hot_group(spark):
+    from tidewater.operators.percentiles import nearest_rank_percentiles
+    rnd = random.Random(9)
+    rows = [("hot", rnd.randint(-50, 5000)) for _ in range(4000)] + [("cold", v) for v in (3, 1, 2, 2)] + [("one", 7)]
+    df = spark.createDataFrame(rows, "g string, v long").repartition(5)
+    got = {r.g: r for r in nearest_rank_percentiles(df, "g", "v", (50, 95), partitions=16).collect()}
+    for g in ("hot", "cold", "one"):
+        xs = sorted(v for k, v in rows if k == g)
+        n = len(xs)
+        assert got[g].n_values == n
+        assert got[g].p50 == xs[math.ceil(0.5 * n) - 1] and got[g].p95 == xs[math.ceil(0.95 * n) - 1]

@@ -209,28 +209,16 @@ def silent_devices(spark: SparkSession, data_dir: str, run_date: str = "2024-03-
         .select("device_id", "site", "model", "last_seen_day")
 
 
-def _value_counts(spark, data_dir) -> DataFrame:
-    rows = _readings(spark, data_dir).select("reading_id", "device_id", "metric") \
-        .where(F.col("device_id").isNotNull() & F.col("metric").isNotNull())
-    return drop_redelivered(rows, "reading_id") \
-        .groupBy("device_id", "metric").agg(F.count(F.lit(1)).alias("k"))
-
-
 def metric_exact_percentiles(spark: SparkSession, data_dir: str, percents=(50, 95)) -> DataFrame:
-    """Exact nearest-rank percentiles per device from value counts.
+    """Exact nearest-rank percentiles of each device's metric over distinct readings.
 
-    Values are first counted per (device, metric), so each device's window holds
-    its distinct values rather than all its readings; the percentile is the
-    smallest value whose cumulative count reaches ``q * n`` (integer arithmetic).
+    Uses a distributed prefix sum over (device, value) counts, so the hub
+    device's values are ranked by many tasks rather than one.
     """
-    counts = _value_counts(spark, data_dir)
-    per_device = Window.partitionBy("device_id")
-    ordered = per_device.orderBy("metric").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns({"cum": F.sum("k").over(ordered), "n": F.sum("k").over(per_device)})
-    aggs = [F.first("n").alias("n_values")]
-    for q in percents:
-        aggs.append(F.min(F.when(F.col("cum") * 100 >= F.col("n") * q, F.col("metric"))).alias(f"p{q}"))
-    return ranked.groupBy("device_id").agg(*aggs)
+    from tidewater.operators.percentiles import nearest_rank_percentiles
+    rows = drop_redelivered(_readings(spark, data_dir).select("reading_id", "device_id", "metric")
+                            .where(F.col("device_id").isNotNull() & F.col("metric").isNotNull()), "reading_id")
+    return nearest_rank_percentiles(rows, "device_id", "metric", percents)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
