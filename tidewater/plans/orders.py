@@ -66,7 +66,7 @@ class OrdersTable:
 
     def append(self, rows: DataFrame, version: int, batch_no: int | None) -> None:
         stamped = stamp_load_time(rows.select(*ORDER_COLUMNS)).withColumn(VERSION, F.lit(version).cast("bigint"))
-        result = overwrite_partitions(stamped, self.table, expected=[str(version)])
+        result = overwrite_partitions(stamped, self.table, expected=[str(version)], cluster=False)
         record_write(self.spark, self.table, version, "APPEND", batch_no, result["rows"], 0)
 
     def merge(self, source: DataFrame, version: int, batch_no: int | None, check: bool = True) -> None:
@@ -220,7 +220,7 @@ def stamp_batch_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_numbers = [r[0] for r in changes.select("batch_no").distinct().orderBy("batch_no").collect()]
     for batch_no in batch_numbers:
         batch = stamp_load_time(changes.where(F.col("batch_no") == batch_no))
-        overwrite_partitions(batch, table, expected=[str(batch_no)])
+        overwrite_partitions(batch, table, expected=[str(batch_no)], cluster=False)
     return spark.table(table).select(*columns, "order_date")
 
 

@@ -404,7 +404,7 @@ def load_device_day(readings: DataFrame, table: str, run_date: str, environment:
                             .select("reading_id", "device_id", "metric"), "reading_id")
     totals = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum"))
     stamped = add_run_metadata(totals, day.isoformat(), environment, now)
-    return overwrite_partitions(stamped, table, expected=[day.isoformat()])
+    return overwrite_partitions(stamped, table, expected=[day.isoformat()], cluster=False)
 
 
 def incremental_load(source: DataFrame, table: str, marks: str, cutoff, staging: str) -> int:

@@ -123,7 +123,7 @@ def clear_partitions(spark: SparkSession, table: str, specs, target: DataFrame)
         spark.catalog.dropTempView(view)
 
 
-def overwrite_partitions(df: DataFrame, table: str, expected=None) -> dict:
+def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool = True) -> dict:
     """Replace the partitions present in ``df`` and keep every other partition.
 
     ``expected`` lists partition values (a value, or a dict for several partition
@@ -131,6 +131,9 @@ def overwrite_partitions(df: DataFrame, table: str, expected=None) -> dict:
     rows is cleared, so a day whose rows disappeared does not keep stale rows.
     Refuses an unpartitioned target, where a dynamic overwrite would replace
     the whole table. Columns are matched by name and put in the target's order.
+    Rows are clustered by partition value first (see :func:`clustered`); pass
+    ``cluster=False`` when the write targets a single partition value, where
+    there is no fan-out of small files to prevent.
 
     Returns ``{"rows": n, "partitions": [...]}`` observed during the write.
     """
@@ -139,7 +142,9 @@ def overwrite_partitions(df: DataFrame, table: str, expected=None) -> dict:
     if not parts:
         raise ValueError(f"{table} is not partitioned; refusing a partition overwrite")
     target = spark.table(table)
-    ordered = clustered(df.select(*target.columns), parts)
+    ordered = df.select(*target.columns)
+    if cluster:
+        ordered = clustered(ordered, parts)
     obs = Observation()
     observed = ordered.observe(
         obs,
@@ -154,14 +159,15 @@ def overwrite_partitions(df: DataFrame, table: str, expected=None) -> dict:
         spark.conf.set(_OVERWRITE_MODE, previous)
     metrics = obs.get
     written = {tuple(r) for r in metrics["parts"]}
+    missing = []
+    for value in expected or ():
+        spec = value if isinstance(value, dict) else {parts[0]: value}
+        if tuple(str(spec[p]) for p in parts) not in written:
+            missing.append(spec)
     stale = []
-    if expected:
+    if missing:
         existing = existing_partitions(spark, table)
-        for value in expected:
-            spec = value if isinstance(value, dict) else {parts[0]: value}
-            key = tuple(str(spec[p]) for p in parts)
-            if key not in written and key in existing:
-                stale.append(spec)
+        stale = [spec for spec in missing if tuple(str(spec[p]) for p in parts) in existing]
     clear_partitions(spark, table, stale, target)
     return {"rows": int(metrics["rows"]), "partitions": sorted(written)}
 

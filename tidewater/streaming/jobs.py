@@ -41,7 +41,7 @@ def _batch_sink(table_of_batches: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
-        overwrite_partitions(rows, table_of_batches, expected=[str(batch_id)])
+        overwrite_partitions(rows, table_of_batches, expected=[str(batch_id)], cluster=False)
     return write
 
 
