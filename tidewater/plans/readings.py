@@ -90,11 +90,13 @@ def device_run_job(spark: SparkSession, data_dir: str, run_date: str | None = ""
     if day is None:
         day = (today or dt.datetime.now(dt.timezone.utc).date()) + dt.timedelta(days=1)
     ws = new_workspace(spark, "device_run_job")
+    # The run's parameters and config are recorded beside its output, one row per setting.
+    settings = [("run_date", day.isoformat()), ("environment", environment), ("config_path", config_path)]
+    settings += [(f"config.{key}", json.dumps(value)) for key, value in config.items()]
+    write_managed(spark.createDataFrame(settings, "name string, value string"), ws.table("run_parameters"))
     readings = _readings(spark, data_dir)
     stamped = add_run_metadata(readings, day.isoformat(), environment, now)
     write_managed(stamped, ws.table("stamped_readings"))
-    spark.sql(f"ALTER TABLE {ws.table('stamped_readings')} SET TBLPROPERTIES "
-              f"('tidewater.config_keys' = '{','.join(sorted(config))[:1000]}')")
     return latest_per_device(readings).select(*READING_COLUMNS)
 
 
