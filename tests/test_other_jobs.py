@@ -15,10 +15,6 @@ COLUMNS = {
     (readings.approx_heavy_devices, ("device_id", "approx_count", "share")),
     (orders.approx_distinct_customers, ("product", "approx_customers")),
     (orders.orders_lifecycle_job, ("order_id", "customer_name", "product", "quantity", "price", "order_date")),
-    (orders.write_history_report, ("version", "operation", "batch_no", "rows_inserted", "rows_updated",
-                                   "written_at")),
-    (orders.stamp_batch_load_time, ("change_seq", "batch_no", "batch_kind", "order_id", "customer_name", "product",
-                                    "quantity", "price", "landed_at", "order_date")),
     (orders.product_revenue, ("product", "n_rows", "total_quantity", "revenue")),
     (orders.duplicate_order_keys, ("order_id", "n_rows", "n_variants")),
     (catalog.external_table_write, ("order_id", "customer_name", "product", "quantity", "price", "order_date")),
@@ -46,6 +42,8 @@ def test_runs_on_odd_rows(spark, odd, job, columns):
 
 def test_stamp_batch_load_time_orders_batches(spark, odd):
     stamped = orders.stamp_batch_load_time(spark, odd)
+    assert tuple(stamped.columns) == ("change_seq", "batch_no", "batch_kind", "order_id", "customer_name", "product",
+                                      "quantity", "price", "landed_at", "order_date")
     per_batch = stamped.groupBy("batch_no").agg(F.countDistinct("order_date").alias("n"), F.min("order_date").alias("t"))
     rows = sorted(per_batch.collect())
     assert all(r.n == 1 for r in rows)
@@ -54,7 +52,9 @@ def test_stamp_batch_load_time_orders_batches(spark, odd):
 
 
 def test_history_counts_match_table(spark, odd):
-    history = orders.write_history_report(spark, odd).collect()
+    report = orders.write_history_report(spark, odd)
+    assert tuple(report.columns) == ("version", "operation", "batch_no", "rows_inserted", "rows_updated", "written_at")
+    history = report.collect()
     assert [r.version for r in history] == list(range(len(history)))
     assert history[0].operation == "CREATE" and history[0].batch_no is None
     final = orders.final_orders(spark, odd).count()
