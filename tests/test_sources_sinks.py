@@ -1,10 +1,6 @@
 """Scans and sinks on small rows built by the tests."""
 
-import json
-import os
-
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.operators import json_key_lookup

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.dates import day_sql, iso_day, parse_day
+from tidewater.functions.dates import day_sql, parse_day
 from tidewater.functions.text import fold_key
 from tidewater.operators.dedup import drop_redelivered
 from tidewater.operators.ingest import split_by
 from tidewater.operators.spine import date_list
 from tidewater.operators.totals import category_totals, money_sum
-from tidewater.plans.backfill import TOTALS_SCHEMA, backfill, daily_totals, ensure_totals_table
+from tidewater.plans.backfill import TOTALS_SCHEMA, backfill, daily_totals
 from tidewater.session import new_workspace
 from tidewater.sinks.tables import overwrite_partitions, replace_where, write_managed
 from tidewater.sources.tables import read_source
