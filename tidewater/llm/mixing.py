@@ -41,33 +41,51 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
             .select("source", "source_size", F.least(limit, F.coalesce(F.col("level") * F.col("weight"), limit)).alias("target")))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
-    """How often the mix takes each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+def draw(doc_id: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(DRAWS)).cast("int")
+
 
-    A source's rate is its target over its size. Each document is taken
-    floor(rate) times, and once more if its draw, a hash of its id, falls below
-    the rate's fraction. A few long documents could carry a source's words far
-    from its target, so the bound on its draws is moved to where the words taken
-    come nearest to the target. Null text has size 0; repeated rows count each.
+def repeat_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
+    """How often to take a source's documents: ``source``, ``source_size``, ``target``, ``whole``, ``bound``.
+
+    ``sizes`` has ``source``, ``size`` and ``draw``, and is read twice. A source's rate is
+    its target over its size. Each document is taken floor(rate) times, and once more if its
+    draw, a hash of its id, is within the bound that gives the rate's fraction. As a few long
+    documents could carry the source far from its target, the bound lies where the words
+    taken come nearest to it.
     """
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(DRAWS)).cast("int")
-    sizes = keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw")))
     rate = F.col("target") / F.col("source_size")
     targets = (source_targets(sizes, weights, most)
                .withColumn("whole", F.when(F.col("source_size") > 0, F.least(F.floor(rate), F.lit(most))).otherwise(0).cast("int"))
                .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")))
-    # Words that the extra copies would bring if the bound lay just above each draw.
-    below = Window.partitionBy("source").orderBy("draw")
-    drawn = sizes.groupBy("source", "draw").agg(F.sum("size").alias("size")).withColumn("extra", F.sum("size").over(below))
-    same = F.col("s.source").eqNullSafe(F.col("t.source"))
-    nearest = (drawn.alias("s").join(F.broadcast(targets.alias("t")), same)
-               .where(F.abs(F.col("extra") - F.col("missing")) < F.col("missing"))
-               .groupBy("s.source").agg(F.min_by("draw", F.abs(F.col("extra") - F.col("missing"))).alias("bound")))
-    plan = (targets.alias("t").join(nearest.alias("s"), same, "left")
-            .select("t.*", F.coalesce("bound", F.lit(-1)).alias("bound")))
-    return (sizes.alias("s").join(F.broadcast(plan.alias("t")), same)
-            .select("doc_id", "s.source", "size", "source_size", "target",
-                    (F.col("whole") + (F.col("draw") <= F.col("bound")).cast("int")).alias("copies")))
+    so_far = Window.partitionBy("source").orderBy("draw")
+    drawn = sizes.groupBy("source", "draw").agg(F.sum("size").alias("size")).withColumn("extra", F.sum("size").over(so_far))
+    off = F.abs(F.col("extra") - F.col("missing"))
+    nearest = (drawn.alias("s").join(F.broadcast(targets.alias("t")), F.col("s.source").eqNullSafe(F.col("t.source")))
+               .where(off < F.col("missing")).groupBy("s.source").agg(F.min_by("draw", off).alias("bound")))
+    return (targets.alias("t").join(nearest.alias("s"), F.col("s.source").eqNullSafe(F.col("t.source")), "left")
+            .select("t.source", "source_size", "target", "whole", F.coalesce("bound", F.lit(-1)).alias("bound")))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
+    """How often the mix takes each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+
+    Null text has size 0; each of several rows with one ``doc_id`` counts.
+    """
+    sizes = keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw(F.col("doc_id"), seed).alias("draw")))
+    plan = F.broadcast(repeat_plan(sizes, weights, most).alias("t"))  # one short row a source
+    return (sizes.alias("s").join(plan, F.col("s.source").eqNullSafe(F.col("t.source")))
+            .select("doc_id", "s.source", "size", "source_size", "target", (F.col("whole") + (F.col("draw") <= F.col("bound")).cast("int")).alias("copies")))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it. Documents without words are taken as the others."""
+    own = draw(F.col("d.doc_id"), seed)
+    sizes = keep(docs.alias("d").select("source", word_count(F.col("text")).alias("size"), own.alias("draw")))
+    plan = F.broadcast(repeat_plan(sizes, weights, most).alias("t"))
+    copies = F.col("t.whole") + (own <= F.col("t.bound")).cast("int")
+    return (docs.alias("d").join(plan, F.col("d.source").eqNullSafe(F.col("t.source")))
+            .select("d.*", F.explode(F.array_repeat(F.lit(0), copies)).alias("one more")).drop("one more"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
