@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.documents import read_texts
+from tidewater.llm.documents import by_document, original_id, read_texts
 
 EDITS = 1
 # Shorter lines must be equal to count as repeated: one edit makes another word of them.
@@ -65,16 +65,16 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and ``n_chars``, if there is one, set anew.
 
     Blank lines stay, null text stays null, and a document may end up empty. Rows with
-    one ``doc_id`` count as one document. Rows without a ``doc_id`` stay as they are.
+    one ``doc_id`` count as one document, and so do those without.
     """
-    docs = docs.repartition("doc_id")  # once for all joins by document
+    columns, docs = docs.columns, by_document(docs)
     found = repeated_line_numbers(docs, edits).withColumnsRenamed({"doc_id": "repeats of", "numbers": "repeated numbers"})
     lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated numbers", i))
     text = F.when(F.col("repeated numbers").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
     changed = docs.join(found, F.col("doc_id") == F.col("repeats of"), "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
+    if "n_chars" in columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    return changed.select(*[original_id() if c == "doc_id" else c for c in columns])
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.documents import read_texts
+from tidewater.llm.documents import NO_ID, by_document, original_id, read_texts
 from tidewater.llm.near_duplicates import mix
 from tidewater.llm.words import text_slices
 
@@ -152,13 +152,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the text's bytes without repeated passages), ``n_removed`` and ``n_spans`` for each document.
 
     A byte goes if a passage of PASSAGE bytes over it also starts in a document with
-    a smaller id. Null text is empty. ``doc_id`` must be unique and not null.
+    a smaller id. Null text is empty. ``doc_id`` must be
+    unique; a null one counts as the smallest.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    by_doc = docs.repartition("doc_id")  # once for both joins
+    by_doc = by_document(docs)
     same = Window.partitionBy("anchor")
-    shared = (docs.mapInArrow(document_anchors, "doc_id long, anchor long")
+    shared = (docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))).mapInArrow(document_anchors, "doc_id long, anchor long")
               .select("doc_id", "anchor", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared")).where("shared")
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
     groups = size // GROUP_BYTES + 1
@@ -166,7 +167,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
              .mapInArrow(surroundings, "doc_id long, anchor long, first long, low int, high int, around binary")
              .groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(compare_group, "doc_id long, first long, starts long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts")).alias("found")))
-    return by_doc.join(found, "doc_id", "left").mapInArrow(repeats_removed, "doc_id long, kept binary, n_removed long, n_spans long")
+    left = by_doc.join(found, "doc_id", "left").mapInArrow(repeats_removed, "doc_id long, kept binary, n_removed long, n_spans long")
+    return left.withColumn("doc_id", original_id())
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
