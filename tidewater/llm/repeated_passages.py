@@ -134,9 +134,11 @@ def repeats_removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """``doc_id``, the bytes that are left, how many went, and in how many runs."""
     for batch in batches:
         rows = []
-        for doc, text, found in zip(*(batch.column(c) for c in ("doc_id", "text", "found"))):
+        for doc, text, copy, found in zip(*(batch.column(c) for c in ("doc_id", "text", "copy", "found"))):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             edge = np.zeros(len(data) + 1, np.int64)
+            if copy.is_valid and len(data) >= PASSAGE:
+                edge[0] = 1
             for bit in range(STARTS) if found.is_valid else ():
                 first, starts = (found.values.field(i).to_numpy() for i in range(2))
                 start = np.unique(first[starts >> bit & 1 > 0]) + bit
@@ -157,9 +159,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    by_doc = by_document(docs)
+    # All of a copy repeats, so only the first of equal texts is looked into.
+    marked = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.md5("text").alias("mark"))
+    firsts = marked.groupBy("mark").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = marked.join(firsts, "mark").where("doc_id != first").select("doc_id", F.lit(True).alias("copy"))
+    by_doc = by_document(docs).join(copies, "doc_id", "left")
     same = Window.partitionBy("anchor")
-    shared = (docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID))).mapInArrow(document_anchors, "doc_id long, anchor long")
+    shared = (by_doc.where("copy is null").select("doc_id", "text").mapInArrow(document_anchors, "doc_id long, anchor long")
               .select("doc_id", "anchor", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared")).where("shared")
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
     groups = size // GROUP_BYTES + 1
