@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import keep
+
 _PART = "__tidewater_part"
 
 
@@ -22,7 +24,8 @@ def nearest_rank_percentiles(values: DataFrame, group: str, value: str, percents
     spark = values.sparkSession
     counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("k"))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, group, value).withColumn(_PART, F.spark_partition_id())
+    # Kept, as another run of the range partitioning may cut elsewhere.
+    ranged = keep(counts.repartitionByRange(n_parts, group, value).withColumn(_PART, F.spark_partition_id()))
     within = Window.partitionBy(_PART, group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("local_cum", F.sum("k").over(within))
     totals = ranged.groupBy(_PART, group).agg(F.sum("k").alias("part_total"))

@@ -70,6 +70,18 @@ class OrdersTable:
         record_write(self.spark, self.table, version, "APPEND", batch_no, result["rows"], 0)
 
     def merge(self, source: DataFrame, version: int, batch_no: int | None, check: bool = True) -> None:
+        """Upsert ``source``. A merge that was stopped is finished from its staged result, not merged again."""
+        plan = self._planned_merge(version) or self._plan_merge(source, version, check)
+        staged = self.spark.read.schema(self.spark.table(self.table).schema).parquet(plan["result"])
+        overwrite_partitions(staged, self.table, expected=[str(v) for v in plan["touched"]])
+        record_write(self.spark, self.table, version, "MERGE", batch_no, plan["inserted"], plan["updated"])
+
+    def _planned_merge(self, version: int):
+        plans = f"{self.table}__merges"
+        return self.spark.table(plans).where(F.col("version") == version).first() if self.spark.catalog.tableExists(plans) else None
+
+    def _plan_merge(self, source: DataFrame, version: int, check: bool) -> dict:
+        """Stage the merged partitions and note them with their counts before the table changes."""
         spark = self.spark
         target = spark.table(self.table)
         run = uuid.uuid4().hex[:8]
@@ -89,9 +101,11 @@ class OrdersTable:
                         F.count(F.when(F.col(ACTION) == "insert", 1)).alias("inserted"),
                         F.count(F.when(F.col(ACTION) == "update", 1)).alias("updated"))
          .drop(ACTION).write.mode("overwrite").parquet(result_path))
-        staged = spark.read.schema(target.schema).parquet(result_path)
-        overwrite_partitions(staged, self.table, expected=[str(v) for v in touched])
-        record_write(spark, self.table, version, "MERGE", batch_no, obs.get["inserted"], obs.get["updated"])
+        plan = {"version": version, "result": result_path, "touched": touched,
+                "inserted": int(obs.get["inserted"]), "updated": int(obs.get["updated"])}
+        (spark.createDataFrame([plan], "version bigint, result string, touched array<bigint>, inserted bigint, updated bigint")
+         .coalesce(1).write.format("parquet").mode("append").saveAsTable(f"{self.table}__merges"))
+        return plan
 
     def content(self) -> DataFrame:
         return self.spark.table(self.table).select(*ORDER_COLUMNS, "order_date")

@@ -6,7 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "tidewater", cores: int = 8, shuffle_partitions: int = 8,
@@ -55,6 +55,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Later uses read those files, also when the executors that made them are lost.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/tidewater/checkpoints")
+    return df.checkpoint()
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder and a database owned by one run of one job.

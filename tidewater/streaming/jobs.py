@@ -101,11 +101,11 @@ def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: Stru
     start, clamped to the arrival day) only evicts state of closed days; an
     on-time reading can never fall behind it in an arrival-ordered stream.
     """
-    dated = _dated_readings(landing_stream(spark, source_dir, schema), allowed_days) \
-        .withWatermark("event_time", f"{allowed_days + 1} days") \
-        .dropDuplicatesWithinWatermark(["reading_id"])
+    dated = _dated_readings(landing_stream(spark, source_dir, schema), allowed_days)
     on_time = F.col("ingested_at") < F.col("closes_at")
     counts = (dated.where(on_time)
+              .withWatermark("event_time", f"{allowed_days + 1} days")
+              .dropDuplicatesWithinWatermark(["reading_id"])
               .groupBy("device_id", "event_day", "event_time")
               .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum")))
     create_keyed_table(spark, counts_table, "device_id STRING, event_day DATE, event_time TIMESTAMP, "
@@ -117,7 +117,8 @@ def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: Stru
 
     q1 = (counts.writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start())
-    late = dated.where(~on_time).select(*schema.fieldNames())
+    # Without a watermark: it would drop the very rows that belong here.
+    late = dated.where(~on_time).dropDuplicates(["reading_id"]).select(*schema.fieldNames())
     q2 = (late.writeStream.foreachBatch(_batch_sink(late_table))
           .option("checkpointLocation", f"{checkpoint}/late").trigger(**trigger).start())
     return q1, q2
@@ -191,14 +192,12 @@ def start_category_running_totals(spark: SparkSession, source_dir: str, schema:
                                   checkpoint: str, staging_root: str, trigger=DRAIN) -> StreamingQuery:
     """Running totals per run_date and category, updated every micro-batch, no lateness limit.
 
-    Each entry_id counts once (copies arrive together, within the watermark on
-    ``loaded_at``); the aggregation state holds one row per day and category and
+    Each entry_id counts once, however late its file comes; the aggregation state holds one row per day and category and
     its updated rows replace the stored ones.
     """
     create_keyed_table(spark, table, "run_date STRING, category STRING, total_amount DOUBLE, record_count BIGINT")
     entries = (landing_stream(spark, source_dir, schema)
-               .withWatermark("loaded_at", "1 day")
-               .dropDuplicatesWithinWatermark(["entry_id"])
+               .dropDuplicates(["entry_id"])
                .withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull()))
     totals = entries.groupBy(iso_day("day").alias("run_date"), "category").agg(
         F.sum(F.col("amount").cast("decimal(18,2)")).alias("total"), F.count(F.lit(1)).alias("record_count"))
@@ -222,8 +221,7 @@ def start_late_entry_alerts(spark: SparkSession, source_dir: str, schema: Struct
     checkpoint writes each alert exactly once.
     """
     entries = (landing_stream(spark, source_dir, schema)
-               .withWatermark("loaded_at", "1 day")
-               .dropDuplicatesWithinWatermark(["entry_id"])
+               .dropDuplicates(["entry_id"])
                .withColumn("event_day", parse_day("event_date")).where(F.col("event_day").isNotNull()))
     start = day_start("event_day")
     late = entries.where(F.col("loaded_at") >= start + F.make_dt_interval(F.lit(2)))
