@@ -1,4 +1,4 @@
-"""Reading documents and keeping intermediate results."""
+"""Reading documents and dealing them by id."""
 
 from __future__ import annotations
 
@@ -13,15 +13,6 @@ def read_texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_source(spark, data_dir, "documents").select("doc_id", "text", *more)
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the session's shared checkpoint folder.
-
-    Later uses read those files, also when the executors that made them are
-    lost. ``spark.checkpoint.dir`` must name a folder that all executors share.
-    """
-    return df.checkpoint()
-
-
 NO_ID = -(1 << 63)
 
 
