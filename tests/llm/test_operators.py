@@ -105,7 +105,11 @@ def test_packing_places_every_token_once(docs, bpe):
         assert r.offset == filled[r.sequence_id]
         filled[r.sequence_id] += r.length
     assert max(filled.values()) <= 128
-    assert len(filled) <= -(-sum(filled.values()) // 128) + 1
+    first_fit = []
+    for length in sorted((r.length for r in rows), reverse=True):
+        at = next((i for i, used in enumerate(first_fit) if used + length <= 128), len(first_fit))
+        first_fit[at:at + 1] = [length + (first_fit[at] if at < len(first_fit) else 0)]
+    assert len(filled) <= len(first_fit)
 
 
 def test_two_shorter_items_replace_the_shortest():
