@@ -27,7 +27,7 @@ ANCHOR = 24
 STARTS = PASSAGE - ANCHOR + 1  # passages around one anchor, by their start
 AROUND = STARTS - 1 + PASSAGE
 SLICE = 1_000_000
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 2_000_000
 
 
 def slide(values: np.ndarray, width: int, choose) -> np.ndarray:
