@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -165,6 +166,27 @@ def test_line_dedup(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {1: f"{line}\n\nshort", 2: "new line", 3: f"shore\n{line} And more.", 4: None, 5: "", 6: ""}
 
 
+def one_edit_apart(a, b):
+    a, b = sorted((a, b), key=len)
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a[i:] == b[i + 1:] or a[i + 1:] == b[i + 1:] and len(a) == len(b)
+
+
+def test_crowded_line_dedup_equals_brute_force(spark):
+    rnd = random.Random(9)
+    lines = ["aaab bbba abab ", "Invoice number 000 is due on day 00 of the month 0", "é" * 30]
+    for _ in range(500):
+        line, i = rnd.choice(lines), rnd.randint(0, 45)
+        lines.append(line[:i] + rnd.choice(["", "0", "1", "é"]) + line[i + rnd.randint(0, 2):])
+    rnd.shuffle(lines)
+    kept = [line for i, line in enumerate(lines)
+            if not any(line == other or min(len(line), len(other)) >= line_dedup.SHORTEST and one_edit_apart(line, other) for other in lines[:i])]
+    rows = [(i, "\n".join(lines[10 * i:10 * i + 10]), "s") for i in range(len(lines) // 10 + 1)]
+    found = line_dedup.drop_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert 20 < len(kept) < 400
+    assert [line for r in found for line in r.text.split("\n") if line] == kept
+
+
 def weights(text):
     words = text.split()
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()

@@ -1,74 +1,109 @@
 """Removal of repeated and nearly repeated lines, with Spark SQL functions alone.
 
-Two lines within EDITS edits of each other share at least one of EDITS + 1
-segments unchanged, shifted by no more than the edits beside it. Each line is
-thus filed under its own segments and asks for those that a line of its length
-or a little shorter would have. Where they meet, the edit distance decides.
+Two lines one edit apart share one of their two halves unchanged. Each line is
+thus filed under its own halves and asks for those that a line shorter by one
+character would have. Where they meet, the edit distance decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import by_document, original_id, read_texts
 
-EDITS = 1
 # Shorter lines must be equal to count as repeated: one edit makes another word of them.
 SHORTEST = 20
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the segments of ``line`` as (key, own): its own, and those that shorter lines may share with it."""
+def half_keys(line: Column) -> Column:
+    """Keys of halves as (key, own): those of ``line``, and those that a line without one of its characters may share with it."""
     keys = []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        size = F.floor(other / (edits + 1)).cast("int")
-        for i in range(edits + 1):
-            last = i == edits
-            start = size * i
-            # Edits left of the segment shift it by i at most, those right of it by edits - i from the end.
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                segment = F.substring(line, start + shift + 1, other - start if last else size)
-                keys.append(F.struct(F.xxhash64(segment, other, F.lit(i)).alias("key"), F.lit(shorter == shift == 0).alias("own")))
+    for shorter in (0, 1):
+        length = F.char_length(line) - shorter
+        half = F.floor(length / 2).cast("int")
+        for last, segment in enumerate((F.substring(line, F.lit(1), half), F.substring(line, half + 1 + shorter, length))):
+            keys.append(F.struct(F.xxhash64(segment, length, F.lit(last)).alias("key"), F.lit(not shorter).alias("own")))
     return F.array(*keys)
 
 
-def repeated_line_numbers(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def edit_keys(line: Column) -> Column:
+    """Keys as (key, role) that two lines share if, and but for equal hashes only if, they are one edit apart.
+
+    Lines that differ in one character share a key in role 0. A line has a key in
+    role 1 for each string that is left without one of its characters, and one of
+    these is that string's in role 2. A key joins the hash of what surrounds a
+    stretch of the line, found once a stretch, with that of the changed stretch.
+    """
+    def stretches(shorter: int) -> Column:
+        length = F.char_length(line) - shorter
+        size = F.ceil(F.sqrt(length)).cast("int")
+
+        def stretch(start: Column) -> Column:
+            width = F.least(size, length - start) + shorter
+            around = F.xxhash64(length, start, F.substring(line, F.lit(1), start), F.substring(line, start + width + 1, length))
+            return F.struct(around.alias("around"), F.substring(line, start + 1, width).alias("inside"))
+
+        return F.transform(F.sequence(F.lit(0), length - 1, size), stretch)
+
+    def without_one(s: Column, role: int) -> Column:
+        def key(i: Column) -> Column:
+            left = F.concat(F.substring(s["inside"], F.lit(1), i - 1), F.substring(s["inside"], i + 1, F.char_length(s["inside"])))
+            return F.struct(F.xxhash64(s["around"], left, F.lit(0) if role else i).alias("key"), F.lit(role).alias("role"))
+        return F.transform(F.sequence(F.lit(1), F.char_length(s["inside"])), key)
+
+    whole = F.transform(stretches(0), lambda s: F.struct(F.xxhash64(s["around"], s["inside"], F.lit(0)).alias("key"), F.lit(2).alias("role")))
+    return F.concat(F.flatten(F.transform(stretches(0), lambda s: without_one(s, 0))),
+                    F.flatten(F.transform(stretches(1), lambda s: without_one(s, 1))), whole)
+
+
+def lines_at(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``places`` with the ``line`` at each ``place``."""
+    found = places.withColumns({"doc_id": F.col("place.doc_id"), "number": F.col("place.number")}).join(docs.select("doc_id", "text"), "doc_id")
+    return found.select(*places.columns, F.get(F.split("text", "\n"), F.col("number")).alias("line"))
+
+
+def repeated_line_numbers(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``numbers``, the lines of it that repeat an earlier one, here or in a document with a smaller id.
 
-    A line repeats another if they are equal or, from SHORTEST characters on, at most ``edits``
-    edits apart. Lines that share a segment are compared with the first of them, never with each other.
+    A line repeats another if they are equal or, from SHORTEST characters on, at most one edit
+    apart. Lines that share a half are compared with the first of them. Where there are more,
+    the others find each other by all edits that a line allows, so no group is compared in pairs.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-    place = F.struct("doc_id", "number")
-    length = F.char_length("line")
-    lines = lines.select(place.alias("place"), F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"),
-                         F.when(length >= SHORTEST, segment_keys(F.col("line"), length, edits)).alias("keys"))
+    lines = lines.select(F.struct("doc_id", "number").alias("place"), F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"),
+                         F.when(F.char_length("line") >= SHORTEST, half_keys(F.col("line"))).alias("keys"))
     first = lines.groupBy("hash", "hash2").agg(F.min("place").alias("first"))
     lines = lines.join(first, ["hash", "hash2"])
     equal = lines.where("place != first").select("place")
 
     filed = lines.where("place = first").select("place", F.inline("keys"))
-    heads = filed.where("own").groupBy("key").agg(F.min("place").alias("head"))
-    met = filed.join(heads, "key").where("place != head").select(F.greatest("place", "head").alias("later"), F.least("place", "head").alias("earlier")).distinct()
-    pair = F.struct("earlier", "later")
-    wanted = (met.select(pair.alias("pair"), F.explode(F.array("earlier", "later")).alias("place"))
-              .select("pair", F.col("place.doc_id").alias("doc_id"), F.col("place.number").alias("number")))
-    texts = wanted.join(docs, "doc_id").select("pair", "number", F.get(F.split("text", "\n"), F.col("number")).alias("line"))
-    near = (texts.groupBy("pair").agg(F.min("line").alias("a"), F.max("line").alias("b"))
-            .where(F.levenshtein("a", "b", edits) >= 0).select(F.col("pair.later").alias("place")))
-    return (equal.union(near).groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.number").alias("numbers")))
-
-
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    groups = (filed.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("place"))).alias("head"), F.count_if("own").alias("owners"), F.count(F.lit(1)).alias("n"))
+              .where("owners > 0 and n > 1"))
+    met = filed.join(groups, "key").select("place", "head", F.expr("owners > 1 and n > 2").alias("crowded"))
+    with_head = met.where("place != head").select(F.least("place", "head").alias("earlier"), F.greatest("place", "head").alias("later"))
+
+    same = Window.partitionBy("key")
+    first_in = lambda role: F.min(F.when(F.col("role") == role, F.col("place"))).over(same)
+    partner = F.when(F.col("role") == 0, first_in(0)).when(F.col("role") == 1, first_in(2)).otherwise(first_in(1))
+    crowded = lines_at(met.where("crowded").select("place").distinct(), docs).select("place", F.inline(edit_keys(F.col("line"))))
+    with_others = crowded.select(partner.alias("earlier"), F.col("place").alias("later")).where("earlier < later")
+
+    pairs = with_head.union(with_others).distinct().select(F.struct("earlier", "later").alias("pair"))
+    sides = lines_at(pairs.select("pair", F.explode(F.array("pair.earlier", "pair.later")).alias("place")), docs)
+    near = (sides.groupBy("pair").agg(F.min("line").alias("a"), F.max("line").alias("b"))
+            .where(F.levenshtein("a", "b", 1) >= 0).select(F.col("pair.later").alias("place")))
+    return equal.union(near).groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.number").alias("numbers"))
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and ``n_chars``, if there is one, set anew.
 
     Blank lines stay, null text stays null, and a document may end up empty. Rows with
     one ``doc_id`` count as one document, and so do those without.
     """
     columns, docs = docs.columns, by_document(docs)
-    found = repeated_line_numbers(docs, edits).withColumnsRenamed({"doc_id": "repeats of", "numbers": "repeated numbers"})
+    found = repeated_line_numbers(docs).withColumnsRenamed({"doc_id": "repeats of", "numbers": "repeated numbers"})
     lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated numbers", i))
     text = F.when(F.col("repeated numbers").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
     changed = docs.join(found, F.col("doc_id") == F.col("repeats of"), "left").withColumn("text", text)
