@@ -53,17 +53,12 @@ def test_heavy_devices_guarantees(spark, sf):
         assert r.share == pytest.approx(r.approx_count / total)
 
 
-def test_misra_gries_bound_on_built_rows(spark):
+def test_heavy_hitters_on_built_rows(spark):
     rnd = random.Random(3)
-    keys = ["hot"] * 3000 + [f"k{rnd.randint(0, 400)}" for _ in range(7000)] + [None] * 50
+    keys = ["hot"] * 3000 + ["warm"] * 500 + [f"k{rnd.randint(0, 400)}" for _ in range(7000)]
     rnd.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(7)
-    summary = {r.k: r["count"] for r in heavy_hitters(df, "k", capacity=20).collect()}
-    assert summary[None] == len(keys)
-    for key, est in summary.items():
-        if key is not None:
-            true = keys.count(key)
-            assert true - len(keys) / 21 <= est <= true
+    assert [tuple(r) for r in df.agg(heavy_hitters("k", 2)).first()[0]] == [("hot", 3000), ("warm", 500)]
 
 
 def test_approx_quantiles_rank_error(spark, data_root):

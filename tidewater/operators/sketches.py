@@ -6,8 +6,7 @@ hot key costs one summary per task rather than one row per reading.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -29,30 +28,10 @@ def approx_quantiles(c, quantiles=(0.5, 0.95, 0.99), accuracy: int = 10000) -> C
     return F.percentile_approx(c, list(quantiles), accuracy)
 
 
-def _misra_gries(key: str, capacity: int):
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = counts.add(pdf[key].value_counts(dropna=True), fill_value=0)
-            if len(counts) > capacity:
-                floor = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > floor] - floor
-        out = pd.DataFrame({key: counts.index.astype(object), "count": counts.values.astype("int64")})
-        total = pd.DataFrame({key: [None], "count": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
-    """Keys with their approximate counts, plus one row with a null key holding all rows.
-
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters; the
-    summaries are summed by key. Every estimate is at most the true count and at
-    least the true count minus ``rows / (capacity + 1)``. Null keys are not
-    counted as a key but are included in the total.
+def heavy_hitters(c: str, top: int, tracked: int = 10_000) -> Column:
+    """The ``top`` most frequent values of a column with approximate counts, as an array of (item, count).
+
+    A sketch tracks up to ``tracked`` values; with no more different ones the counts
+    are exact, else they are off by less than 4 / ``tracked`` of all rows.
     """
-    key_type = df.schema[key].dataType.simpleString()
-    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), f"{key} {key_type}, count long")
-    return summaries.groupBy(key).agg(F.sum("count").alias("count"))
+    return F.call_function("approx_top_k", F.col(c), F.lit(top), F.lit(tracked))

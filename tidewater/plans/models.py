@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import day_start, parse_day
-from tidewater.functions.json import json_is_object, json_lookup
+from tidewater.functions.json import json_map, map_lookup
+from tidewater.session import keep
 from tidewater.sources.tables import read_source
 
 
@@ -50,21 +51,24 @@ def daily_site_volume(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct readings per site and event day, with zero-volume days filled in.
 
     Readings are reduced to (day, device) counts before the registry join;
-    every site gets every day between the first and last event day of the data.
+    every site gets every day from its first to the last event day of all sites.
+    Devices that aren't registered, and those registered without a site, make a group each.
     """
     rows = readings.select("reading_id", "device_id", "event_date") \
         .withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull()).distinct()
     per_device = rows.groupBy("day", "device_id").agg(F.count(F.lit(1)).alias("n"))
-    sites = registry.select("device_id", "site")
-    per_site = per_device.join(sites, "device_id", "left").groupBy("site", "day").agg(F.sum("n").alias("volume"))
-    span = per_site.groupBy("site").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    spine = span.select("site", F.explode(F.sequence(F.col("first"), F.col("last"))).alias("day"))
+    sites = registry.select("device_id", F.coalesce("site", F.lit("(no site)")).alias("site"))
+    site = F.coalesce("site", F.lit("(unregistered)"))
+    per_site = per_device.join(sites, "device_id", "left").groupBy(site.alias("site"), "day").agg(F.sum("n").alias("volume"))
+    span = per_site.groupBy("site").agg(F.min("day").alias("first"))
+    last = per_device.agg(F.max("day")).scalar()
+    spine = span.select("site", F.explode(F.sequence(F.col("first"), last)).alias("day"))
     return spine.join(per_site, ["site", "day"], "left").select(
         "site", "day", F.coalesce(F.col("volume"), F.lit(0)).cast("double").alias("volume"))
 
 
 def forecast_weekly(volume: DataFrame, horizon_days: int = 7, until=None) -> DataFrame:
-    """Trend plus day-of-week forecast per site for the ``horizon_days`` after each site's last day.
+    """Trend plus day-of-week forecast per site for the ``horizon_days`` after the last day of all sites.
 
     Fit per site: ``volume = a + b * t`` by least squares (t in days), then the
     seasonal index of each weekday is the mean residual on that weekday.
@@ -72,7 +76,8 @@ def forecast_weekly(volume: DataFrame, horizon_days: int = 7, until=None) -> Dat
     """
     if until is not None:
         volume = volume.where(F.col("day") <= F.lit(until))
-    base = volume.groupBy("site").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    base = volume.groupBy("site").agg(F.min("day").alias("first"))
+    last = volume.agg(F.max("day")).scalar()
     data = volume.join(base, "site").withColumn("t", F.datediff("day", "first").cast("double"))
     fit = data.groupBy("site").agg(
         F.regr_slope("volume", "t").alias("b"), F.regr_intercept("volume", "t").alias("a"),
@@ -83,7 +88,7 @@ def forecast_weekly(volume: DataFrame, horizon_days: int = 7, until=None) -> Dat
     seasonal = resid.groupBy("site", F.dayofweek("day").alias("dow")).agg(F.avg("r").alias("s"))
     future = base.join(fit, "site").select(
         "site", "first", "a", "b",
-        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("forecast_day"))
+        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("forecast_day"))
     future = future.withColumns({"t": F.datediff("forecast_day", "first").cast("double"),
                                  "dow": F.dayofweek("forecast_day")})
     out = future.join(seasonal, ["site", "dow"], "left").withColumn("s", F.coalesce("s", F.lit(0.0)))
@@ -107,9 +112,11 @@ FEATURES = ["n_readings", "n_days", "sentinel_share", "null_metric_share", "metr
 
 def device_features(readings: DataFrame) -> DataFrame:
     """Reading behaviour per device (distinct readings), one row per device id."""
-    rows = readings.distinct().withColumn("day", parse_day("event_date"))
-    battery = json_lookup("attrs", "battery").try_cast("double")
-    rssi = json_lookup("attrs", "rssi").try_cast("double")
+    # What the features need is taken from the JSON text first, so that the text isn't shuffled.
+    parsed = readings.withColumns({"day": parse_day("event_date"), "parsed": json_map("attrs")})
+    rows = parsed.select(
+        "reading_id", "device_id", "day", "metric", "ingested_at", "firmware", F.col("parsed").isNotNull().alias("attrs_ok"),
+        *[map_lookup(F.col("parsed"), key).try_cast("double").alias(key) for key in ("battery", "rssi")]).distinct()
     late = F.col("ingested_at") >= day_start("day") + F.make_dt_interval(F.lit(2))
     real = F.when(F.col("metric") >= 0, F.col("metric").cast("double"))
     return rows.groupBy("device_id").agg(
@@ -120,10 +127,10 @@ def device_features(readings: DataFrame) -> DataFrame:
         F.avg(real).alias("metric_mean"),
         F.stddev_pop(real).alias("metric_sd"),
         F.avg(F.when(late, 1.0).otherwise(0.0)).alias("late_share"),
-        F.avg(F.when(json_is_object("attrs"), 0.0).otherwise(1.0)).alias("bad_attrs_share"),
-        F.avg(battery).alias("battery_mean"),
-        F.min(battery).alias("battery_min"),
-        F.avg(rssi).alias("rssi_mean"),
+        F.avg(F.when(F.col("attrs_ok"), 0.0).otherwise(1.0)).alias("bad_attrs_share"),
+        F.avg("battery").alias("battery_mean"),
+        F.min("battery").alias("battery_min"),
+        F.avg("rssi").alias("rssi_mean"),
         F.count_distinct("firmware").cast("double").alias("n_firmware"),
     )
 
@@ -167,8 +174,8 @@ def fault_scores(registry: DataFrame, readings: DataFrame, seed: int = 7, test_f
         .join(device_features(readings), "device_id", "left").fillna(0.0, subset=FEATURES)
     feats = feats.withColumn("label", F.col("fault_reported").cast("double")) \
         .withColumn("split", F.when(F.col("fault_reported").isNull(), F.lit("unlabelled"))
-                    .when(F.rand(seed) < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train")))
-    feats = feats.persist()
+                    .when(F.pmod(F.xxhash64("device_id", F.lit(seed)), F.lit(10_000)) < F.lit(test_fraction * 10_000), F.lit("test")).otherwise(F.lit("train")))
+    feats = keep(feats)
     train = feats.where(F.col("split") == "train")
     stats = train.agg(F.avg("label").alias("positives"),
                       *[F.avg(f).alias(f"m_{f}") for f in FEATURES],

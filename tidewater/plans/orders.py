@@ -31,7 +31,7 @@ from tidewater.operators.replay import effective_changes, replay_order_changes
 from tidewater.operators.stamping import stamp_load_time
 from tidewater.session import new_workspace
 from tidewater.sinks.history import last_version, record_write, write_history
-from tidewater.sinks.tables import overwrite_partitions, write_managed
+from tidewater.sinks.tables import merge_upsert, overwrite_partitions, table_append, write_managed
 from tidewater.sources.tables import ordered_scan, read_source
 
 ORDER_COLUMNS = ["order_id", "customer_name", "product", "quantity", "price"]
@@ -170,6 +170,31 @@ def append_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.content().select(*ORDER_COLUMNS)
 
 
+def batch_source(changes: DataFrame, batch_no: int) -> DataFrame:
+    """The rows that one batch merges: the greatest change_seq of each order id, and all rows without one."""
+    batch = changes.where(F.col("batch_no") == batch_no).distinct()
+    keyed = deduplicate_by_key(batch.where(F.col(KEY).isNotNull()), [KEY], "change_seq")
+    return keyed.unionByName(batch.where(F.col(KEY).isNull()))
+
+
+def upserted_orders(spark: SparkSession, data_dir: str, batch_no: int = 2) -> DataFrame:
+    """Merge one batch into a plain catalog table of the snapshot, which keeps no versions."""
+    table = new_workspace(spark, "upserted_orders").table("orders")
+    snapshot, changes = _sources(spark, data_dir)
+    write_managed(snapshot.select(*ORDER_COLUMNS), table)
+    merge_upsert(batch_source(changes, batch_no), table, [KEY])
+    return spark.table(table)
+
+
+def appended_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the rows of all append batches at once to a plain catalog table of the snapshot."""
+    table = new_workspace(spark, "appended_orders").table("orders")
+    snapshot, changes = _sources(spark, data_dir)
+    write_managed(snapshot.select(*ORDER_COLUMNS), table)
+    table_append(effective_changes(changes, KEY)[0].select(*ORDER_COLUMNS), table)
+    return spark.table(table)
+
+
 def merge_order_changes(spark: SparkSession, data_dir: str, batch_no: int = 2) -> DataFrame:
     """Upsert one batch into the snapshot on order_id (update-all, insert-all).
 
@@ -179,12 +204,9 @@ def merge_order_changes(spark: SparkSession, data_dir: str, batch_no: int = 2) -
     """
     ws = new_workspace(spark, "merge_order_changes")
     snapshot, changes = _sources(spark, data_dir)
-    batch = changes.where(F.col("batch_no") == batch_no).distinct()
-    keyed = deduplicate_by_key(batch.where(F.col(KEY).isNotNull()), [KEY], "change_seq")
-    source = keyed.unionByName(batch.where(F.col(KEY).isNull()))
     orders = OrdersTable(spark, ws.table("orders"), ws.path("staging"))
     orders.create(snapshot)
-    orders.merge(source, 1, batch_no, check=True)
+    orders.merge(batch_source(changes, batch_no), 1, batch_no, check=True)
     return orders.content().select(*ORDER_COLUMNS)
 
 
@@ -224,18 +246,11 @@ def ordered_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_batch_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each change batch with its own load time (``order_date``), in batch order."""
+    """Load all change batches in one write, which gives them one load time (``order_date``)."""
     ws = new_workspace(spark, "stamp_batch_load_time")
-    table = ws.table("order_batches_loaded")
     changes = read_source(spark, data_dir, "order_batches")
-    columns = changes.columns
-    spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in changes.schema.fields if f.name != 'batch_no')}, "
-              "order_date TIMESTAMP, batch_no INT) USING parquet PARTITIONED BY (batch_no)")
-    batch_numbers = [r[0] for r in changes.select("batch_no").distinct().orderBy("batch_no").collect()]
-    for batch_no in batch_numbers:
-        batch = stamp_load_time(changes.where(F.col("batch_no") == batch_no))
-        overwrite_partitions(batch, table, expected=[str(batch_no)], cluster=False)
-    return spark.table(table).select(*columns, "order_date")
+    loaded = write_managed(stamp_load_time(changes), ws.table("order_batches_loaded"), partition_by="batch_no")
+    return loaded.select(*changes.columns, "order_date")
 
 
 def typed_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

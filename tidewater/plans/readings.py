@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import day_sql, day_start, iso_day, parse_day, parse_day_param
-from tidewater.functions.json import json_is_object, json_lookup
+from tidewater.functions.json import json_is_object
 from tidewater.operators.dedup import deduplicate_by_key, drop_redelivered
 from tidewater.operators.filters import lookback_filter, run_date_filter, run_window
 from tidewater.operators.ingest import split_by
 from tidewater.operators.joins import existing_keys, stage
+from tidewater.operators.json_lookup import json_key_lookup
 from tidewater.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tidewater.operators.spine import date_spine
 from tidewater.operators.stamping import add_run_metadata
@@ -56,6 +57,15 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
     ).drop("__day")
 
 
+def newest_config_path(spark: SparkSession, data_dir: str) -> str:
+    """The path whose latest upload is the newest among those that hold a JSON object."""
+    latest = deduplicate_by_key(read_source(spark, data_dir, "config_docs"), ["path"], "uploaded_at", ["doc_id"])
+    newest = latest.where(json_is_object("body")).orderBy(F.col("uploaded_at").desc_nulls_last(), F.col("doc_id").desc()).first()
+    if newest is None:
+        raise FileNotFoundError("no config uploaded that is a JSON object")
+    return newest["path"]
+
+
 def load_run_config(spark: SparkSession, data_dir: str, config_path: str) -> dict:
     """The latest uploaded version of one config file, parsed as a JSON object.
 
@@ -77,14 +87,15 @@ def load_run_config(spark: SparkSession, data_dir: str, config_path: str) -> dic
 
 def device_run_job(spark: SparkSession, data_dir: str, run_date: str | None = "",
                    environment: str = "dev",
-                   config_path: str = "/vol/cfg/prod/daily_report/p00_00000.json",
+                   config_path: str | None = None,
                    today: dt.date | None = None, now=None) -> DataFrame:
     """Parameterised daily run: load config, stamp every reading, return the latest per device.
 
-    A blank ``run_date`` means tomorrow. The stamped readings are written to a
+    A blank ``run_date`` means tomorrow, no ``config_path`` the newest config. The stamped readings are written to a
     table of the run's workspace; the returned rows are the unstamped latest
     readings, which do not depend on the parameters.
     """
+    config_path = config_path or newest_config_path(spark, data_dir)
     config = load_run_config(spark, data_dir, config_path)
     day = parse_day_param(run_date, "run_date", required=False)
     if day is None:
@@ -238,22 +249,17 @@ def approx_daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame
     return rows.groupBy("event_day").agg(approx_distinct("device_id").alias("approx_devices"))
 
 
-def approx_heavy_devices(spark: SparkSession, data_dir: str, top: int = 20,
-                         min_share: float = 0.0075, capacity: int = 2000) -> DataFrame:
-    """The devices sending the most readings, from per-task Misra-Gries summaries.
+def approx_heavy_devices(spark: SparkSession, data_dir: str, top: int = 20, min_share: float = 0.0075) -> DataFrame:
+    """The devices sending the most readings, from one mergeable sketch.
 
-    With ``capacity`` counters per task an estimate undercounts by at most
-    ``rows / (capacity + 1)``; reporting estimates of at least ``min_share`` of
-    all rows keeps every device above 1% and none below 0.5%.
+    Reporting estimates of at least ``min_share`` of all rows keeps every device
+    above 1% and none below 0.5%.
     """
-    readings = _readings(spark, data_dir)
-    summary = heavy_hitters(readings, "device_id", capacity)
-    total = readings.agg(F.count(F.lit(1))).scalar()
-    ranked = summary.where(F.col("device_id").isNotNull()).withColumn("total", total)
-    ranked = ranked.where(F.col("count") >= F.col("total") * F.lit(min_share))
-    top_rows = ranked.orderBy(F.col("count").desc(), F.col("device_id")).limit(top)
-    return top_rows.select("device_id", F.col("count").alias("approx_count"),
-                           (F.col("count") / F.col("total")).alias("share"))
+    # One more than asked for, as readings without a device may be among them.
+    found = _readings(spark, data_dir).agg(F.count(F.lit(1)).alias("total"), heavy_hitters("device_id", top + 1).alias("found"))
+    ranked = found.select("total", F.inline("found")).where(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * F.lit(min_share)))
+    return ranked.orderBy(F.col("count").desc(), "item").limit(top).select(
+        F.col("item").alias("device_id"), F.col("count").alias("approx_count"), (F.col("count") / F.col("total")).alias("share"))
 
 
 def battery_low_days(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:
@@ -273,8 +279,8 @@ def battery_low_days(spark: SparkSession, data_dir: str, threshold: int = 15) ->
 
 def attrs_key_lookup(spark: SparkSession, data_dir: str, key: str = "mode", default: str = "n/a") -> DataFrame:
     """One top-level attrs key per reading, the default when absent, and a validity flag."""
-    return _readings(spark, data_dir).select(
-        "reading_id", json_lookup("attrs", key, default).alias("value"), json_is_object("attrs").alias("is_valid"))
+    readings = _readings(spark, data_dir).select("reading_id", "attrs")
+    return json_key_lookup(readings, "attrs", key, default, "value", "is_valid").drop("attrs")
 
 
 def device_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
