@@ -24,7 +24,7 @@ def test_appends_add_rows_and_merges_replace_them(spark):
     snapshot = spark.createDataFrame([(70, "u", "old", 1, 2.0), (90, "v", "old", 1, 2.0)], SNAPSHOT_SCHEMA)
     changes = spark.createDataFrame([(1, 4, "append", 80, "w", "added", 1, 2.0), (2, 9, "merge", 90, "v", "changed", 3, 2.0),
                                      (3, 9, "merge", 95, "x", "merged in", 1, None)], CHANGE_SCHEMA)
-    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"), ws.path("staging"))
+    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"))
     expected = [(70, "old", 1), (80, "added", 1), (90, "changed", 3), (95, "merged in", 1)]
     assert content(orders.content()) == content(replay_order_changes(snapshot, changes)) == expected
     history = [(r.version, r.operation, r.batch_no, r.rows_inserted, r.rows_updated)
@@ -45,7 +45,7 @@ def test_odd_batches(spark):
         (7, 4, "merge", 9, "last", "q", 7, 2.0),
     ], CHANGE_SCHEMA)
     ws = new_workspace(spark, "orders_odd")
-    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"), ws.path("staging"))
+    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"))
     expected = sorted([(1, "m2", "p", 4, None), (1, "m2", "p", 4, None), (9, "last", "q", 7, 2.0),
                        (9, "last", "q", 7, 2.0)], key=str)
     assert sorted(rows_of(orders.content().select(*ORDER_COLUMNS).toPandas()), key=str) == expected
@@ -59,9 +59,9 @@ def test_resume_after_stop_matches_full_run(spark, sf_dir):
     ws = new_workspace(spark, "orders_resume")
     table = ws.table("orders")
     # A run that stopped after the first six batches...
-    run_lifecycle(spark, snapshot, changes.where(F.col("batch_no") <= 6), table, ws.path("staging"))
+    run_lifecycle(spark, snapshot, changes.where(F.col("batch_no") <= 6), table)
     # ...is resumed with the full list and continues at the first batch not yet applied.
-    resumed = run_lifecycle(spark, snapshot, changes, table, ws.path("staging"))
+    resumed = run_lifecycle(spark, snapshot, changes, table)
     versions = [r.version for r in write_history(spark, table).collect()]
     assert versions == list(range(13))
     got = sorted(rows_of(resumed.content().select(*ORDER_COLUMNS).toPandas()), key=str)
@@ -76,7 +76,7 @@ def test_replay_equals_sequential_writes(spark, data_root, data):
     snapshot = read_source(spark, folder, "shop_orders")
     changes = read_source(spark, folder, "order_batches")
     ws = new_workspace(spark, "orders_replay")
-    sequential = run_lifecycle(spark, snapshot, changes, ws.table("orders"), ws.path("staging")).content()
+    sequential = run_lifecycle(spark, snapshot, changes, ws.table("orders")).content()
     one_pass = replay_order_changes(snapshot, changes)
     got = sorted(rows_of(one_pass.select(*ORDER_COLUMNS).toPandas()), key=str)
     want = sorted(rows_of(sequential.select(*ORDER_COLUMNS).toPandas()), key=str)

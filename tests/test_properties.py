@@ -87,6 +87,6 @@ def test_replay_equals_sequential_writes(spark, batches, repeat_first):
     changes = spark.createDataFrame(rows, "change_seq bigint, batch_no int, batch_kind string, order_id bigint, "
                                           "customer_name string, product string, quantity int, price double")
     ws = new_workspace(spark, "prop_replay")
-    sequential = run_lifecycle(spark, snapshot, changes, ws.table("orders"), ws.path("staging")).content()
+    sequential = run_lifecycle(spark, snapshot, changes, ws.table("orders")).content()
     assert bag(replay_order_changes(snapshot, changes).select(*ORDER_COLUMNS)) == bag(
         sequential.select(*ORDER_COLUMNS))

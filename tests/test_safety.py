@@ -9,6 +9,7 @@ from tidewater.functions.json import json_entries, json_is_object, json_keys_of_
 from tidewater.operators.percentiles import nearest_rank_percentiles
 from tidewater.plans import orders
 from tidewater.session import new_workspace
+from tidewater.sinks import tables
 from tidewater.sinks.history import write_history
 from tidewater.streaming import jobs
 
@@ -18,20 +19,20 @@ ORDER_DDL = "order_id long, customer_name string, product string, quantity int,
 @pytest.mark.parametrize("step", ["overwrite_partitions", "record_write"])
 def test_stopped_merge_is_finished_once(spark, monkeypatch, step):
     ws = new_workspace(spark, "stopped_merge")
-    table = orders.OrdersTable(spark, ws.table("orders"), ws.path("staging"))
+    table = orders.OrdersTable(spark, ws.table("orders"))
     table.create(spark.createDataFrame([(1, "p", "x", 1, 1.0), (2, "q", "x", 1, 1.0)], ORDER_DDL))
     batch = spark.createDataFrame([(2, "q", "y", 2, 2.0), (3, "r", "y", 2, 2.0)], ORDER_DDL)
-    real = getattr(orders, step)
+    real = getattr(tables, step)
 
     def stop(*args, **kwargs):
         if step == "overwrite_partitions":
             real(*args, **kwargs | {"expected": None})  # rows are moved, emptied partitions not yet cleared
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(orders, step, stop)
+    monkeypatch.setattr(tables, step, stop)
     with pytest.raises(RuntimeError):
         table.merge(batch, 1, 1)
-    monkeypatch.setattr(orders, step, real)
+    monkeypatch.setattr(tables, step, real)
     table.merge(batch, 1, 1)
     assert sorted((r.order_id, r["product"]) for r in table.content().collect()) == [(1, "x"), (2, "y"), (3, "y")]
     last = write_history(spark, ws.table("orders")).collect()[-1]
@@ -71,7 +72,7 @@ def test_every_late_reading_is_kept(spark):
         rows = [(2 * n, "d", f"{day(n):%Y-%m-%d}", 1, day(n)), (2 * n + 1, "d", "2024-01-01", 1, day(n))]
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(ws.path("landing"))
     queries = jobs.start_device_daily_counts(spark, ws.path("landing"), spark.createDataFrame([], schema).schema, ws.table("counts"), ws.table("late"),
-                                             ws.path("checkpoint"), ws.path("staging"))
+                                             ws.path("checkpoint"))
     for query in queries:
         jobs.drain(query)
     assert sorted(r.reading_id for r in spark.table(ws.table("late")).collect()) == [2 * n + 1 for n in range(3, 12)]

@@ -1,12 +1,15 @@
 """Scans and sinks on small rows built by the tests."""
 
+import pathlib
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.operators import json_key_lookup
-from tidewater.session import new_workspace
+from tidewater.session import new_workspace, shared_root
 from tidewater.sinks.history import record_write, write_history
-from tidewater.sinks.tables import merge_upsert, table_append, write_external, write_managed
+from tidewater.sinks.tables import merge_upsert, overwrite_partitions, replace_where, table_append, write_external, write_managed
 from tidewater.sources.tables import json_document_scan, ordered_scan, partitioned_table_scan
 
 
@@ -91,3 +94,27 @@ def test_write_history_numbers_from_zero(spark):
         record_write(spark, table, version, op, None if version == 0 else version, 5, 1 if op == "MERGE" else 0)
     hist = write_history(spark, table).collect()
     assert [(r.version, r.operation) for r in hist] == [(0, "CREATE"), (1, "APPEND"), (2, "MERGE")]
+
+
+def test_partition_writes_touch_only_their_partitions(spark):
+    ws = new_workspace(spark, "narrow_writes")
+    table = ws.table("t")
+    staging = pathlib.Path(shared_root(spark).removeprefix("file:"), "tidewater", "staging")
+    already_staged = set(staging.glob("*"))
+    schema = "k int, v string, day string"
+    write_managed(spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2"), (3, "c", "d3"), (4, "d", None)], schema), table, "day", history=True)
+    files = lambda: {r[0]: r[1] for r in spark.table(table).select("day", "_metadata.file_path").distinct().collect()}
+    before = files()
+    # Row 2 moves to another day and leaves its own empty; row 5 is new.
+    counts = merge_upsert(spark.createDataFrame([(2, "x", "d4"), (5, "y", "d4")], schema), table, ["k"], write_id="one", history=True)
+    assert (counts["inserted"], counts["updated"]) == (1, 1)
+    again = merge_upsert(spark.createDataFrame([(2, "x", "d4"), (5, "y", "d4")], schema), table, ["k"], write_id="one", history=True)
+    assert again == counts
+    replace_where(spark.createDataFrame([(7, "z", None)], schema), table, F.col("day").isNull(), history=True)
+    after = files()
+    assert set(after) == {"d1", "d3", "d4", None} and all(after[d] == before[d] for d in ("d1", "d3"))
+    assert sorted(tuple(r) for r in spark.table(table).select("k", "v").collect()) == [(1, "a"), (2, "x"), (3, "c"), (5, "y"), (7, "z")]
+    overwrite_partitions(spark.createDataFrame([(8, "w", "d1")], schema), table, expected=["d1", "d3"], history=True)
+    history = [(r.operation, r.rows_inserted, r.rows_updated, r.rows_removed) for r in write_history(spark, table).collect()]
+    assert history == [("CREATE", 4, 0, 0), ("MERGE", 1, 1, 0), ("REPLACE", 1, 0, 1), ("OVERWRITE", 1, 0, 2)]
+    assert set(staging.glob("*")) == already_staged

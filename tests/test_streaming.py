@@ -53,7 +53,7 @@ def test_daily_counts_accept_two_days_late_and_side_table_the_rest(spark):
     ws = new_workspace(spark, "stream_counts_test")
     land(spark, ws.path("landing"), FILES)
     for q in jobs.start_device_daily_counts(spark, ws.path("landing"), schema(spark), ws.table("counts"),
-                                            ws.table("late"), ws.path("ck"), ws.path("staging")):
+                                            ws.table("late"), ws.path("ck")):
         jobs.drain(q)
     got = sorted((r.device_id or "", str(r.event_day), r.n_readings, r.metric_sum)
                  for r in jobs.device_daily_counts(spark, ws.table("counts")).collect())
@@ -66,7 +66,7 @@ def test_latest_per_device_ignores_older_late_readings(spark):
     ws = new_workspace(spark, "stream_latest_test")
     land(spark, ws.path("landing"), FILES)
     jobs.drain(jobs.start_latest_per_device(spark, ws.path("landing"), schema(spark), ws.table("latest"),
-                                            ws.path("ck"), ws.path("staging")))
+                                            ws.path("ck")))
     got = {r.device_id: r.reading_id for r in spark.table(ws.table("latest")).collect()}
     assert got == {"a": 5, None: 3, "b": 8, "c": 9}
 
@@ -75,7 +75,7 @@ def test_order_upserts_latest_change_wins_and_replays_change_nothing(spark):
     ws = new_workspace(spark, "stream_orders_test")
     snapshot = spark.createDataFrame([(1, "s1", "p", 1, 1.0), (2, "s2", "p", 2, 2.0)],
                                      "order_id long, customer_name string, product string, quantity int, price double")
-    seed_orders_table(snapshot, ws.table("orders"), ws.path("staging"))
+    seed_orders_table(snapshot, ws.table("orders"))
     change_schema = ("change_seq long, batch_no int, batch_kind string, order_id long, customer_name string, "
                      "product string, quantity int, price double, landed_at timestamp")
     files = [[(10, 1, "merge", 1, "c10", "p", None, 1.0, at(1)), (11, 1, "merge", None, "q", "p", 1, 1.0, at(1))],
@@ -85,7 +85,7 @@ def test_order_upserts_latest_change_wins_and_replays_change_nothing(spark):
         spark.createDataFrame(rows, change_schema).coalesce(1).write.mode("append").parquet(ws.path("landing"))
     stream_schema = spark.createDataFrame([], change_schema).schema
     jobs.drain(jobs.start_order_change_upsert(spark, ws.path("landing"), stream_schema, ws.table("orders"),
-                                              ws.table("quarantine"), ws.path("ck"), ws.path("staging")))
+                                              ws.table("quarantine"), ws.path("ck")))
     got = sorted(tuple(r) for r in spark.table(ws.table("orders"))
                  .select("order_id", "customer_name", "quantity").collect())
     assert got == [(1, "c12", 5), (2, "s2", 2), (3, "c13", 3)]
@@ -102,7 +102,7 @@ def test_running_totals_and_late_alerts(spark):
         spark.createDataFrame(rows, entry_schema).coalesce(1).write.mode("append").parquet(ws.path("landing"))
     stream_schema = spark.createDataFrame([], entry_schema).schema
     jobs.drain(jobs.start_category_running_totals(spark, ws.path("landing"), stream_schema, ws.table("totals"),
-                                                  ws.path("ck"), ws.path("staging")))
+                                                  ws.path("ck")))
     got = sorted((r.run_date, r.category or "", r.total_amount, r.record_count)
                  for r in spark.table(ws.table("totals")).collect())
     assert got == [("2024-01-01", "", 2.0, 1), ("2024-01-01", "a", 5.25, 3), ("2024-01-02", "a", 3.0, 1)]
@@ -123,7 +123,7 @@ def test_config_reload_keeps_latest_parseable_version(spark):
         spark.createDataFrame(rows, doc_schema).coalesce(1).write.mode("append").parquet(ws.path("landing"))
     stream_schema = spark.createDataFrame([], doc_schema).schema
     jobs.drain(jobs.start_config_reload(spark, ws.path("landing"), stream_schema, ws.table("current"),
-                                        ws.table("rejected"), ws.path("ck"), ws.path("staging")))
+                                        ws.table("rejected"), ws.path("ck")))
     got = sorted(tuple(r) for r in jobs.current_settings(spark, ws.table("current")).collect())
     assert got == [("/p", 4, "b", '{"c":null}'), ("/q", 2, "x", "y")]
     assert [r.doc_id for r in spark.table(ws.table("rejected")).collect()] == [3]

@@ -1,54 +1,21 @@
-"""Join helpers with a checked broadcast."""
+"""Helpers for joining a small batch with a large table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join broadcasts after counting it. A batch of
-# keys or changes stays well below this; a full table usually does not.
-BROADCAST_ROWS = 2_000_000
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, rows: int | None = None) -> tuple[DataFrame, bool]:
-    """``(df marked for broadcast, True)`` when it has at most ``max_rows`` rows, else ``(df, False)``.
-
-    Pass ``rows`` when the size is already known (for example observed while
-    the side was staged); otherwise it is counted, stopping after
-    ``max_rows + 1`` rows. Beyond the bound the join falls back to a shuffle,
-    which adaptive execution may still turn into a broadcast or split for skew.
+    Later uses read the files, not the plan that made them, and Spark knows
+    their size in bytes when it chooses how to join them.
     """
-    if max_rows <= 0:
-        return df, False
-    if rows is None:
-        rows = df.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(df), True
-    return df, False
-
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write ``df`` to ``path`` and read it back: ``(staged rows, row count)``.
-
-    Staging a small side once cuts its lineage (later uses read the files, not
-    the plan that made them), survives the loss of executors that computed it,
-    and yields its exact size from the write itself.
-    """
-    from pyspark.sql import Observation
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), int(obs.get["rows"])
 
-
-def existing_keys(table_keys: DataFrame, batch_keys: DataFrame, keys, max_rows: int = BROADCAST_ROWS,
-                  batch_rows: int | None = None) -> DataFrame:
-    """The batch keys that already occur in a large table, without shuffling the table.
-
-    With a small batch (``batch_rows`` when known, else counted) the table's
-    keys are filtered against the broadcast batch keys map-side; the result is
-    at most the batch's size.
-    """
+def existing_keys(table_keys: DataFrame, batch_keys: DataFrame, keys) -> DataFrame:
+    """The batch keys that already occur in a large table; at most as many rows as the batch has."""
     keys = list(keys)
-    small, is_small = broadcast_if_small(batch_keys.select(*keys).distinct(), max_rows, batch_rows)
-    return table_keys.select(*keys).join(small, on=keys, how="left_semi").distinct() if is_small \
-        else table_keys.select(*keys).join(batch_keys.select(*keys), on=keys, how="left_semi").distinct()
+    return table_keys.select(*keys).join(batch_keys.select(*keys).distinct(), on=keys, how="left_semi").distinct()

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import BROADCAST_ROWS, broadcast_if_small, existing_keys
+from tidewater.operators.joins import existing_keys
 
 _HIT = "__tidewater_matched"
 ACTION = "__tidewater_action"
@@ -36,8 +36,13 @@ def check_unambiguous(target: DataFrame, source: DataFrame, keys) -> None:
         raise ValueError(f"several source rows match one target row for keys {[tuple(r) for r in sample]}")
 
 
-def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True,
-                broadcast_rows: int = BROADCAST_ROWS, source_rows: int | None = None) -> DataFrame:
+def matched_partitions(target: DataFrame, source: DataFrame, keys, partition_by) -> DataFrame:
+    """The partitions that a merge changes: those of matched target rows and those of the source's rows."""
+    matched = target.join(source.select(*keys).distinct(), list(keys), "left_semi")
+    return matched.select(*partition_by).union(source.select(*partition_by)).distinct()
+
+
+def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True) -> DataFrame:
     """The target after a merge of ``source`` on ``keys``.
 
     * A target row whose key equals a source key takes every source column, nulls
@@ -47,11 +52,9 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True,
     * Other target rows, repeated keys included, stay as they are.
 
     The updates are a left join of the target to the source, so repeated target
-    keys are each updated; when the source has at most ``broadcast_rows`` rows
-    (``source_rows`` when known, else counted) it is broadcast and the target
-    is never shuffled; stage a computed source first so it is evaluated once. The inserts are
-    the source rows whose key is not among the target keys that matched. The
-    output carries an ``ACTION`` column (``keep``, ``update`` or ``insert``) for
+    keys are each updated. Spark broadcasts the source if its size in bytes allows;
+    stage a computed source first, so that it is evaluated once and its size is known.
+    The output carries an ``ACTION`` column (``keep``, ``update`` or ``insert``) for
     write metrics; callers drop it before storing.
     """
     keys = list(keys)
@@ -59,20 +62,11 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys, check: bool = True,
     if check:
         check_unambiguous(target, source, keys)
     src = source.select(*[F.col(c).alias(_src(c)) for c in columns]).withColumn(_HIT, F.lit(True))
-    src, small = broadcast_if_small(src, broadcast_rows, source_rows)
     joined = target.join(src, on=_match(target, src, keys), how="left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))
     updated = joined.select(
         *[F.when(hit, F.col(_src(c))).otherwise(target[c]).alias(c) for c in columns],
         F.when(hit, F.lit("update")).otherwise(F.lit("keep")).alias(ACTION),
     )
-    matched = existing_keys(target, source, keys, broadcast_rows if small else 0, source_rows)
-    matched = matched.select(*[F.col(k).alias(_src(k)) for k in keys])
-    if small:
-        matched = F.broadcast(matched)
-    inserted = (
-        source.select(*columns)
-        .join(matched, on=reduce(lambda a, b: a & b, [source[k] == F.col(_src(k)) for k in keys]), how="left_anti")
-        .withColumn(ACTION, F.lit("insert"))
-    )
-    return updated.unionByName(inserted)
+    inserted = source.select(*columns).join(existing_keys(target, source, keys), keys, "left_anti").select(*columns)
+    return updated.unionByName(inserted.withColumn(ACTION, F.lit("insert")))

@@ -223,6 +223,29 @@ def late_entry_rate_by_category(spark: SparkSession, data_dir: str, grace_days:
         .select("month", "category", "n_entries", "n_late", "late_share", "max_delay_days")
 
 
+def backfill_window_advice(spark: SparkSession, data_dir: str, percent: float = 95) -> DataFrame:
+    """Per category, the smallest lookback in days that catches ``percent`` % of its late entries, and how many it catches.
+
+    An entry is late from the start (UTC) of the second day after its own. The entries are counted
+    per delay before the running count, so a category has one row a delay there.
+    """
+    from decimal import Decimal
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, got {percent}")
+    entries = _entries(spark, data_dir).select("entry_id", "event_date", "category", "loaded_at")
+    dated = drop_redelivered(entries.withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull()), "entry_id")
+    delay = F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int") - F.unix_date("day")
+    late = dated.groupBy("category", F.when(delay >= 2, delay).alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    n = F.when(F.col("delay").isNotNull(), F.col("n"))
+    category = Window.partitionBy("category")
+    counted = late.select("category", "delay", F.sum(n).over(category).alias("n_late"), F.sum(n).over(category.orderBy("delay")).alias("caught"))
+    enough = F.col("delay").isNotNull() & (F.col("caught") * 100 >= F.col("n_late") * F.lit(Decimal(str(percent))))
+    none = F.lit(0)
+    return counted.groupBy("category").agg(
+        F.coalesce(F.max("n_late"), none).alias("n_late"), F.coalesce(F.min(F.when(enough, F.col("delay"))), none).alias("lookback_days"),
+        F.coalesce(F.min(F.when(enough, F.col("caught"))), none).alias("n_caught"))
+
+
 # Expected-result SQL (DuckDB, over the source tables as views) for the exact reports.
 _ENTRY_DAY = day_sql("event_date")
 _MONEY = "CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE)"
@@ -325,3 +348,16 @@ SELECT strftime(day, '%Y-%m') AS month, category, COUNT(*) AS n_entries,
        CAST(MAX(floor((at_us - start_us) / 86400000000)) AS INTEGER) AS max_delay_days
 FROM t GROUP BY 1, 2
 """
+
+WINDOW_ADVICE_95_PERCENT_SQL = f"""
+WITH e AS (SELECT category, CAST(floor(epoch_us(loaded_at) / 86400000000) AS INTEGER) - date_diff('day', DATE '1970-01-01', day) AS delay
+           FROM (SELECT *, {_ENTRY_DAY} AS day FROM (SELECT DISTINCT entry_id, event_date, category, loaded_at FROM amount_entries))
+           WHERE day IS NOT NULL),
+c AS (SELECT category, CASE WHEN delay >= 2 THEN delay END AS late_by, COUNT(*) AS n FROM e GROUP BY 1, 2),
+r AS (SELECT category, late_by, SUM(n) FILTER (WHERE late_by IS NOT NULL) OVER (PARTITION BY category) AS late,
+             SUM(n) FILTER (WHERE late_by IS NOT NULL) OVER (PARTITION BY category ORDER BY late_by NULLS FIRST) AS caught FROM c)
+SELECT category, CAST(COALESCE(MAX(late), 0) AS BIGINT) AS n_late,
+       CAST(COALESCE(MIN(late_by) FILTER (WHERE caught * 100 >= 95 * late), 0) AS INTEGER) AS lookback_days,
+       CAST(COALESCE(MIN(caught) FILTER (WHERE late_by IS NOT NULL AND caught * 100 >= 95 * late), 0) AS BIGINT) AS n_caught
+FROM r GROUP BY category
+"""

@@ -57,6 +57,8 @@ def inventory(spark: SparkSession, database: str) -> DataFrame:
     """
     names = sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
     meta = [(database, n, *describe(spark, f"{database}.{n}").values()) for n in names]
+    if not names:
+        return spark.createDataFrame([], "database string, table_name string, kind string, format string, location string, row_count bigint")
     meta_df = spark.createDataFrame(meta, "database string, table_name string, kind string, format string, location string")
     counts = reduce(DataFrame.unionByName, [
         spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(n))
@@ -64,6 +66,22 @@ def inventory(spark: SparkSession, database: str) -> DataFrame:
     return meta_df.join(counts, "table_name").select("database", "table_name", "kind", "format", "location", "row_count")
 
 
+def column_inventory(spark: SparkSession) -> DataFrame:
+    """One row per database, table and column of the catalog, from its metadata alone. A database without tables has one row."""
+    rows = []
+    for database in spark.catalog.listDatabases():
+        tables = [t.name for t in spark.catalog.listTables(database.name) if not t.isTemporary]
+        for name in tables:
+            table = f"`{database.name}`.`{name}`"
+            about = describe(spark, table)
+            rows += [(database.name, name, about["kind"], about["format"], i, c.name, c.dataType.lower(), c.isPartition)
+                     for i, c in enumerate(spark.catalog.listColumns(table), start=1)]
+        if not tables:
+            rows.append((database.name, *[None] * 7))
+    return spark.createDataFrame(rows, "database string, table_name string, kind string, format string, position int, "
+                                       "column_name string, data_type string, is_partition boolean")
+
+
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the eight source tables into one database (readings external) and list them."""
     ws = new_workspace(spark, "table_inventory")

@@ -17,16 +17,12 @@ simply repeated, which leaves the same content.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
 from tidewater.operators.dedup import deduplicate_by_key
 from tidewater.operators.ingest import typed_ingest
-from tidewater.operators.joins import broadcast_if_small, stage
-from tidewater.operators.merge import ACTION, upsert_rows
 from tidewater.operators.replay import effective_changes, replay_order_changes
 from tidewater.operators.stamping import stamp_load_time
 from tidewater.session import new_workspace
@@ -50,69 +46,35 @@ ORDER_SCHEMA = StructType([
 class OrdersTable:
     """Writes to one orders table, each recorded in its write history."""
 
-    def __init__(self, spark: SparkSession, table: str, staging_root: str):
+    def __init__(self, spark: SparkSession, table: str):
         self.spark = spark
         self.table = table
-        self.staging_root = staging_root
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.table)
 
     def create(self, snapshot: DataFrame) -> None:
-        rows = stamp_load_time(snapshot.select(*ORDER_COLUMNS)).withColumn(VERSION, F.lit(0).cast("bigint"))
-        obs = Observation()
-        write_managed(rows.observe(obs, F.count(F.lit(1)).alias("n")), self.table, partition_by=VERSION)
-        record_write(self.spark, self.table, 0, "CREATE", None, obs.get["n"], 0)
+        write_managed(self._stamped(snapshot, 0), self.table, partition_by=VERSION, history={"version": 0})
 
     def append(self, rows: DataFrame, version: int, batch_no: int | None) -> None:
-        stamped = stamp_load_time(rows.select(*ORDER_COLUMNS)).withColumn(VERSION, F.lit(version).cast("bigint"))
-        result = overwrite_partitions(stamped, self.table, expected=[str(version)], cluster=False)
+        result = overwrite_partitions(self._stamped(rows, version), self.table, expected=[str(version)], cluster=False)
         record_write(self.spark, self.table, version, "APPEND", batch_no, result["rows"], 0)
 
     def merge(self, source: DataFrame, version: int, batch_no: int | None, check: bool = True) -> None:
         """Upsert ``source``. A merge that was stopped is finished from its staged result, not merged again."""
-        plan = self._planned_merge(version) or self._plan_merge(source, version, check)
-        staged = self.spark.read.schema(self.spark.table(self.table).schema).parquet(plan["result"])
-        overwrite_partitions(staged, self.table, expected=[str(v) for v in plan["touched"]])
-        record_write(self.spark, self.table, version, "MERGE", batch_no, plan["inserted"], plan["updated"])
-
-    def _planned_merge(self, version: int):
-        plans = f"{self.table}__merges"
-        return self.spark.table(plans).where(F.col("version") == version).first() if self.spark.catalog.tableExists(plans) else None
-
-    def _plan_merge(self, source: DataFrame, version: int, check: bool) -> dict:
-        """Stage the merged partitions and note them with their counts before the table changes."""
-        spark = self.spark
-        target = spark.table(self.table)
-        run = uuid.uuid4().hex[:8]
-        # The batch is staged once: every step below reads the small staged copy.
-        incoming, n = stage(stamp_load_time(source.select(*ORDER_COLUMNS))
-                            .withColumn(VERSION, F.lit(version).cast("bigint")).select(*target.columns),
-                            f"{self.staging_root}/source-v{version}-{run}")
-        # Partitions holding a matched key (a short list of write versions).
-        keys, _ = broadcast_if_small(incoming.select(KEY).distinct(), rows=n)
-        touched = sorted({r[0] for r in target.join(keys, KEY, "left_semi")
-                          .select(VERSION).distinct().collect()} | {version})
-        narrowed = target.where(F.col(VERSION).isin(touched))
-        merged = upsert_rows(narrowed, incoming, [KEY], check=check, source_rows=n)
-        result_path = f"{self.staging_root}/merge-v{version}-{run}"
-        obs = Observation()
-        (merged.observe(obs,
-                        F.count(F.when(F.col(ACTION) == "insert", 1)).alias("inserted"),
-                        F.count(F.when(F.col(ACTION) == "update", 1)).alias("updated"))
-         .drop(ACTION).write.mode("overwrite").parquet(result_path))
-        plan = {"version": version, "result": result_path, "touched": touched,
-                "inserted": int(obs.get["inserted"]), "updated": int(obs.get["updated"])}
-        (spark.createDataFrame([plan], "version bigint, result string, touched array<bigint>, inserted bigint, updated bigint")
-         .coalesce(1).write.format("parquet").mode("append").saveAsTable(f"{self.table}__merges"))
-        return plan
+        merge_upsert(self._stamped(source, version), self.table, [KEY], check, write_id=f"version {version}",
+                     history={"version": version, "batch_no": batch_no})
+
+    @staticmethod
+    def _stamped(rows: DataFrame, version: int) -> DataFrame:
+        return stamp_load_time(rows.select(*ORDER_COLUMNS)).withColumn(VERSION, F.lit(version).cast("bigint"))
 
     def content(self) -> DataFrame:
         return self.spark.table(self.table).select(*ORDER_COLUMNS, "order_date")
 
 
 def run_lifecycle(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, table: str,
-                  staging_root: str, kinds=("append", "merge"), quarantine: str | None = None) -> OrdersTable:
+                  kinds=("append", "merge"), quarantine: str | None = None) -> OrdersTable:
     """Create ``table`` from ``snapshot`` and apply every change batch in ``batch_no`` order.
 
     Rows with a null ``order_id`` are written to ``quarantine`` (when given) and
@@ -121,7 +83,7 @@ def run_lifecycle(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
     written as version ``i``; versions already in the history are skipped, so
     calling this again after a stop resumes where it stopped.
     """
-    orders = OrdersTable(spark, table, staging_root)
+    orders = OrdersTable(spark, table)
     if quarantine is not None:
         write_managed(changes.where(F.col(KEY).isNull()), quarantine)
     done = last_version(spark, table)
@@ -149,7 +111,7 @@ def orders_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the orders table, apply all change batches in order, return the final rows."""
     ws = new_workspace(spark, "orders_lifecycle_job")
     snapshot, changes = _sources(spark, data_dir)
-    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"), ws.path("staging"),
+    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"),
                            quarantine=ws.table("order_changes_quarantine"))
     return orders.content()
 
@@ -158,15 +120,15 @@ def write_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The write history of the orders table after the full lifecycle."""
     ws = new_workspace(spark, "write_history_report")
     snapshot, changes = _sources(spark, data_dir)
-    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"), ws.path("staging"))
-    return write_history(spark, orders.table)
+    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"))
+    return write_history(spark, orders.table).drop("rows_removed")
 
 
 def append_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the orders table and apply only the append batches (no key check)."""
     ws = new_workspace(spark, "append_order_batches")
     snapshot, changes = _sources(spark, data_dir)
-    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"), ws.path("staging"), kinds=("append",))
+    orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"), kinds=("append",))
     return orders.content().select(*ORDER_COLUMNS)
 
 
@@ -204,7 +166,7 @@ def merge_order_changes(spark: SparkSession, data_dir: str, batch_no: int = 2) -
     """
     ws = new_workspace(spark, "merge_order_changes")
     snapshot, changes = _sources(spark, data_dir)
-    orders = OrdersTable(spark, ws.table("orders"), ws.path("staging"))
+    orders = OrdersTable(spark, ws.table("orders"))
     orders.create(snapshot)
     orders.merge(batch_source(changes, batch_no), 1, batch_no, check=True)
     return orders.content().select(*ORDER_COLUMNS)

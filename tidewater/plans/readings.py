@@ -427,8 +427,8 @@ def incremental_load(source: DataFrame, table: str, marks: str, cutoff, staging:
     window = F.col("ingested_at") <= F.lit(cutoff)
     if mark is not None:
         window = window & (F.col("ingested_at") > F.lit(mark))
-    batch, n = stage(drop_redelivered(source.where(window), "reading_id"), staging)
-    loaded = existing_keys(spark.table(table), batch, ["reading_id"], batch_rows=n)
+    batch = stage(drop_redelivered(source.where(window), "reading_id"), staging)
+    loaded = existing_keys(spark.table(table), batch, ["reading_id"])
     added = table_append(batch.join(loaded, "reading_id", "left_anti"), table)
     spark.createDataFrame([(cutoff, added)], "high_water_mark timestamp, rows_loaded long").write.insertInto(marks)
     return added
@@ -448,6 +448,22 @@ def incremental_readings_load(spark: SparkSession, data_dir: str,
     return spark.table(table).select(*READING_COLUMNS)
 
 
+def device_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, its first and last day with readings and the longest run of days without any between them.
+
+    Of equally long gaps the earliest counts. Readings are reduced to distinct days first, so a
+    device's rows in the window are at most the days of its span.
+    """
+    days = _dated(_readings(spark, data_dir).select("device_id", "event_date").where(F.col("device_id").isNotNull())).select("device_id", "event_day").distinct()
+    before = F.lag("event_day").over(Window.partitionBy("device_id").orderBy("event_day"))
+    gap = F.struct((F.coalesce(F.datediff("event_day", "before"), F.lit(1)) - 1).alias("days"), (-F.unix_date("event_day")).alias("early"))
+    longest = days.withColumn("before", before).groupBy("device_id").agg(
+        F.min("event_day").alias("first_day"), F.max("event_day").alias("last_day"), F.max(gap).alias("gap"))
+    gap_days, end = F.col("gap.days"), F.date_from_unix_date(-F.col("gap.early") - 1)
+    return longest.select("device_id", "first_day", "last_day", gap_days.alias("gap_days"),
+                          F.when(gap_days > 0, F.date_sub(end, gap_days - 1)).alias("gap_start"), F.when(gap_days > 0, end).alias("gap_end"))
+
+
 # Expected-result SQL (DuckDB, over the source tables as views) for the exact reports,
 # with the sample-run parameters of the functions above.
 _DAY = day_sql("event_date")
@@ -586,3 +602,13 @@ READINGS_JAN_10_TO_20_SQL = f"""
 SELECT reading_id, device_id, metric, strftime({_DAY}, '%Y-%m-%d') AS run_date FROM device_readings
 WHERE {_DAY} BETWEEN DATE '2024-01-10' AND DATE '2024-01-20'
 """
+
+DEVICE_READING_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT device_id, {day_sql("event_date")} AS day FROM device_readings WHERE device_id IS NOT NULL),
+g AS (SELECT *, COALESCE(date_diff('day', lag(day) OVER w, day) - 1, 0) AS gap, MIN(day) OVER (PARTITION BY device_id) AS first_day,
+             MAX(day) OVER (PARTITION BY device_id) AS last_day
+      FROM d WHERE day IS NOT NULL WINDOW w AS (PARTITION BY device_id ORDER BY day))
+SELECT device_id, first_day, last_day, CAST(gap AS INTEGER) AS gap_days,
+       CASE WHEN gap > 0 THEN day - CAST(gap AS INTEGER) END AS gap_start, CASE WHEN gap > 0 THEN day - 1 END AS gap_end
+FROM g QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY gap DESC, day) = 1
+"""

@@ -7,14 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.dates import day_sql, parse_day, parse_day_param
+from tidewater.functions.dates import day_sql, iso_day, parse_day, parse_day_param
 from tidewater.functions.text import strip_blanks
 from tidewater.plans.amounts import request_date_lists
+from tidewater.session import new_workspace
+from tidewater.sinks.tables import write_managed
 from tidewater.sources.tables import read_source
 
 
-def run_window_params(spark: SparkSession, data_dir: str, today: str = "2024-03-01",
-                      default_offset: int = -1, default_env: str = "dev") -> DataFrame:
+def run_windows(requests: DataFrame, today: str, default_offset: int = -1, default_env: str = "dev") -> DataFrame:
     """Each request's run date and inclusive lookback window, with a validity flag.
 
     A null or blank run date means ``today + default_offset``; a null lookback
@@ -22,7 +23,6 @@ def run_window_params(spark: SparkSession, data_dir: str, today: str = "2024-03-
     invalid and nulls its dates.
     """
     base = parse_day_param(today, "today") + dt.timedelta(days=default_offset)
-    requests = read_source(spark, data_dir, "run_requests")
     blank = F.col("run_date").isNull() | (F.trim("run_date") == "")
     run_date = F.when(blank, F.lit(base)).otherwise(parse_day("run_date"))
     lookback = F.coalesce(F.col("lookback_days"), F.lit(7))
@@ -39,6 +39,28 @@ def run_window_params(spark: SparkSession, data_dir: str, today: str = "2024-03-
     )
 
 
+def run_window_params(spark: SparkSession, data_dir: str, today: str = "2024-03-01") -> DataFrame:
+    """The run date and lookback window of every request."""
+    return run_windows(read_source(spark, data_dir, "run_requests"), today)
+
+
+def lookback_reports_job(spark: SparkSession, data_dir: str, today: str = "2024-03-01") -> DataFrame:
+    """Category totals over the window of every lookback report request, stamped with its run metadata.
+
+    Entries are summed per day and category once for all requests. Rejected requests are
+    listed with a reason in a table of their own.
+    """
+    windows = run_windows(read_source(spark, data_dir, "run_requests").where(F.col("job_name") == "lookback_report"), today)
+    reason = F.when(F.col("lookback_days") < 0, "lookback_days is negative").otherwise("run_date is not a date")
+    write_managed(windows.where(~F.col("valid")).select("request_id", reason.alias("reason")), new_workspace(spark, "lookback_reports").table("rejected_requests"))
+    entries = read_source(spark, data_dir, "amount_entries").withColumn("day", parse_day("event_date"))
+    daily = entries.groupBy("day", "category").agg(F.sum(F.col("amount").cast("decimal(18,2)")).alias("total"), F.count(F.lit(1)).alias("n"))
+    days = windows.where("valid").select("request_id", "run_date", "env", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    return days.join(daily, "day").groupBy("request_id", "category", "run_date", "env").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).select(
+        "request_id", "category", F.col("total").cast("double").alias("total_amount"), F.col("n").alias("record_count"), iso_day("run_date").alias("run_date"),
+        F.col("env").alias("environment"), F.lit(dt.datetime.now(dt.timezone.utc)).alias("processed_at"))
+
+
 def backfill_date_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON array of ISO dates each backfill request hands to its per-date runs."""
     requests = request_date_lists(
@@ -86,3 +108,13 @@ SELECT request_id,
        CAST(ds[1] AS DATE) AS first_date, CAST(ds[-1] AS DATE) AS last_date, ok AS valid
 FROM l
 """
+
+# All columns but the processing time.
+LOOKBACK_REPORTS_SQL = f"""
+WITH w AS ({RUN_WINDOWS_TODAY_2024_03_01_SQL})
+SELECT w.request_id, e.category, CAST(SUM(CAST(e.amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount, COUNT(*) AS record_count,
+       strftime(w.run_date, '%Y-%m-%d') AS run_date, w.env AS environment
+FROM w JOIN run_requests r ON r.request_id = w.request_id AND r.job_name = 'lookback_report'
+JOIN (SELECT *, {day_sql("event_date")} AS day FROM amount_entries) e ON e.day BETWEEN w.start_date AND w.end_date
+WHERE w.valid GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 HISTORY_SCHEMA = StructType([
@@ -18,6 +19,7 @@ HISTORY_SCHEMA = StructType([
     StructField("rows_inserted", LongType(), False),
     StructField("rows_updated", LongType(), False),
     StructField("written_at", TimestampType(), False),
+    StructField("rows_removed", LongType(), False),
 ])
 
 
@@ -33,11 +35,11 @@ def _ensure(spark: SparkSession, table: str) -> str:
 
 
 def record_write(spark: SparkSession, table: str, version: int, operation: str, batch_no: int | None,
-                 rows_inserted: int, rows_updated: int = 0) -> None:
+                 rows_inserted: int, rows_updated: int = 0, rows_removed: int = 0) -> None:
     """Append the audit row of one committed write of ``table``."""
     name = _ensure(spark, table)
     row = (int(version), operation, batch_no, int(rows_inserted), int(rows_updated),
-           dt.datetime.now(dt.timezone.utc))
+           dt.datetime.now(dt.timezone.utc), int(rows_removed))
     spark.createDataFrame([row], HISTORY_SCHEMA).write.insertInto(name)
 
 
@@ -47,6 +49,15 @@ def write_history(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(name).orderBy("version")
 
 
+def database_history(spark: SparkSession, database: str) -> DataFrame:
+    """The recorded writes of all tables of ``database``, with their ``table_name``."""
+    found = spark.createDataFrame([], HISTORY_SCHEMA).withColumn("table_name", F.lit(""))
+    for table in spark.catalog.listTables(database):
+        if table.name.endswith(history_table("")):
+            found = found.union(spark.table(f"{database}.{table.name}").withColumn("table_name", F.lit(table.name.removesuffix(history_table("")))))
+    return found
+
+
 def last_version(spark: SparkSession, table: str) -> int | None:
     """Highest recorded version, or None when nothing was recorded."""
     name = history_table(table)

@@ -5,17 +5,26 @@ compute the new rows, stage them in a fresh folder, then replace the target from
 the staged copy. A stop mid-way leaves either the old content or the staged copy
 to retry from; a reader may see a partial result while a replace runs, and only
 one writer per table is assumed.
+
+Every write takes ``history``: True adds a row to the table's write history, and a
+dict does so with the given ``version`` or ``batch_no``.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.merge import ACTION, matched_partitions, upsert_rows
 from tidewater.session import shared_root
+from tidewater.sinks.history import last_version, record_write
 
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how folders and the catalog name a null partition value
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -43,39 +52,53 @@ def clustered(df: DataFrame, partition_by) -> DataFrame:
     return df.hint("rebalance", *cols) if cols else df
 
 
-def write_managed(df: DataFrame, table: str, partition_by=()) -> DataFrame:
+def _log(spark: SparkSession, table: str, operation: str, history, inserted: int, updated: int = 0, removed: int = 0) -> None:
+    if not history:
+        return
+    given = history if isinstance(history, dict) else {}
+    last = last_version(spark, table)
+    version = given.get("version", 0 if last is None else last + 1)
+    record_write(spark, table, version, operation, given.get("batch_no"), inserted, updated, removed)
+
+
+def _create(df: DataFrame, writer_of: Callable, table: str, partition_by, history) -> DataFrame:
+    spark, obs = df.sparkSession, Observation()
+    writer = writer_of(clustered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows")) if history else clustered(df, partition_by))
+    if partition_by:
+        writer = writer.partitionBy(*_columns(partition_by))
+    writer.saveAsTable(table)
+    if history:
+        _log(spark, table, "CREATE", history, int(obs.get["rows"]))
+    return spark.table(table)
+
+
+def write_managed(df: DataFrame, table: str, partition_by=(), history=False) -> DataFrame:
     """Create the database if absent, then create or replace a managed Parquet table."""
     spark = df.sparkSession
     db = _db_of(table)
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    writer = clustered(df, partition_by).write.format("parquet").mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*_columns(partition_by))
-    writer.saveAsTable(table)
-    return spark.table(table)
+    return _create(df, lambda rows: rows.write.format("parquet").mode("overwrite"), table, partition_by, history)
 
 
-def write_external(df: DataFrame, table: str, path: str, format: str = "parquet", partition_by=()) -> DataFrame:
+def write_external(df: DataFrame, table: str, path: str, format: str = "parquet", partition_by=(),
+                   history=False) -> DataFrame:
     """Create or replace a table whose files live at ``path``; dropping it keeps the files."""
     spark = df.sparkSession
     db = _db_of(table)
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    writer = clustered(df, partition_by).write.format(format).mode("overwrite").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*_columns(partition_by))
-    writer.saveAsTable(table)
-    return spark.table(table)
+    return _create(df, lambda rows: rows.write.format(format).mode("overwrite").option("path", path), table, partition_by, history)
 
 
-def table_append(df: DataFrame, table: str) -> int:
+def table_append(df: DataFrame, table: str, history=False) -> int:
     """Append rows, matching columns by name (a missing column is an error); no key check.
 
     Returns the number of rows appended, observed during the write itself.
     """
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode("append").saveAsTable(table)
+    _log(df.sparkSession, table, "APPEND", history, int(obs.get["rows"]))
     return int(obs.get["rows"])
 
 
@@ -94,9 +117,13 @@ def _unescape(value: str) -> str:
     return unquote(value)
 
 
+def _text(value) -> str:
+    return NO_VALUE if value is None else str(value)
+
+
 def _spec_sql(spec: dict) -> str:
-    inner = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
-    return f"PARTITION ({inner})"
+    quoted = lambda v: "NULL" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"PARTITION ({', '.join(f'`{k}` = {quoted(v)}' for k, v in spec.items())})"
 
 
 def clear_partitions(spark: SparkSession, table: str, specs, target: DataFrame) -> None:
@@ -123,7 +150,7 @@ def clear_partitions(spark: SparkSession, table: str, specs, target: DataFrame)
         spark.catalog.dropTempView(view)
 
 
-def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool = True) -> dict:
+def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool = True, history=False) -> dict:
     """Replace the partitions present in ``df`` and keep every other partition.
 
     ``expected`` lists partition values (a value, or a dict for several partition
@@ -145,11 +172,13 @@ def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool
     ordered = df.select(*target.columns)
     if cluster:
         ordered = clustered(ordered, parts)
+    as_text = [F.col(p).cast("string") for p in parts]
+    stored = {tuple(map(_text, r[:-1])): r[-1] for r in target.groupBy(*as_text).count().collect()} if history else {}
     obs = Observation()
     observed = ordered.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
-        F.collect_set(F.struct(*[F.col(p).cast("string") for p in parts])).alias("parts"),
+        F.collect_set(F.struct(*as_text)).alias("parts"),
     )
     previous = spark.conf.get(_OVERWRITE_MODE)
     spark.conf.set(_OVERWRITE_MODE, "dynamic")
@@ -158,17 +187,19 @@ def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool
     finally:
         spark.conf.set(_OVERWRITE_MODE, previous)
     metrics = obs.get
-    written = {tuple(r) for r in metrics["parts"]}
+    written = {tuple(map(_text, r)) for r in metrics["parts"]}
     missing = []
     for value in expected or ():
         spec = value if isinstance(value, dict) else {parts[0]: value}
-        if tuple(str(spec[p]) for p in parts) not in written:
+        if tuple(_text(spec[p]) for p in parts) not in written:
             missing.append(spec)
     stale = []
     if missing:
         existing = existing_partitions(spark, table)
-        stale = [spec for spec in missing if tuple(str(spec[p]) for p in parts) in existing]
+        stale = [spec for spec in missing if tuple(_text(spec[p]) for p in parts) in existing]
     clear_partitions(spark, table, stale, target)
+    gone = written | {tuple(_text(spec[p]) for p in parts) for spec in stale}
+    _log(spark, table, "OVERWRITE", history, int(metrics["rows"]), removed=sum(stored.get(values, 0) for values in gone))
     return {"rows": int(metrics["rows"]), "partitions": sorted(written)}
 
 
@@ -177,58 +208,117 @@ def staging_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tidewater/staging/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_where(df: DataFrame, table: str, predicate: Column) -> dict:
+def remove_staged(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder. Pass only one that the same run has made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _in_partitions(specs: list[dict]) -> Column:
+    """Whether a row lies in one of the partitions, as a filter that prunes the others' folders."""
+    if specs and len(specs[0]) == 1:
+        (name,) = specs[0]
+        values = [s[name] for s in specs if s[name] is not None]
+        inside = F.col(name).isin(values)
+        return inside | F.col(name).isNull() if len(values) < len(specs) else inside
+    one = lambda spec: reduce(Column.__and__, [F.col(p).eqNullSafe(F.lit(v)) for p, v in spec.items()])
+    return reduce(Column.__or__, map(one, specs), F.lit(False))
+
+
+def _swap(spark: SparkSession, table: str, operation: str, write_id: str | None, history, plan: Callable) -> dict:
+    """Stage new rows, then put them in place of the partitions they come from.
+
+    ``plan`` gives the rows with an ACTION, and the partitions to replace; rows of
+    action ``remove`` are counted only. With a ``write_id`` the staged result is noted
+    before the table changes, so that a write which was stopped is finished from it
+    when repeated, and one which was finished changes nothing.
+    """
+    notes, made = f"{table}__swaps", None
+    found = spark.table(notes).where(F.col("write_id") == write_id).collect() if write_id and spark.catalog.tableExists(notes) else []
+    note = lambda values: spark.createDataFrame([values], "write_id string, result string, partitions string, counts string").coalesce(1) \
+        .write.format("parquet").mode("append").saveAsTable(notes)
+    if found:
+        result, partitions, counts = next((n.result, json.loads(n.partitions), json.loads(n.counts)) for n in found if n.result)
+        if len(found) > 1:
+            return counts
+    else:
+        rows, partitions = plan()
+        result = made = staging_path(spark, operation.lower())
+        obs = Observation()
+        observed = rows.observe(obs, *[F.count_if(F.col(ACTION) == a).alias(n) for n, a in (("inserted", "insert"), ("updated", "update"), ("removed", "remove"))])
+        observed.where(F.col(ACTION) != "remove").drop(ACTION).write.parquet(result)
+        counts = {name: int(obs.get[name]) for name in ("inserted", "updated", "removed")}
+        if write_id:
+            note((write_id, result, json.dumps(partitions, default=str), json.dumps(counts)))
+    staged = spark.read.schema(spark.table(table).schema).parquet(result)
+    if partition_columns(spark, table):
+        overwrite_partitions(staged, table, expected=partitions)
+    else:
+        previous = spark.conf.get(_OVERWRITE_MODE)
+        spark.conf.set(_OVERWRITE_MODE, "static")
+        try:
+            staged.write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(_OVERWRITE_MODE, previous)
+    _log(spark, table, operation, history, **counts)
+    if write_id:
+        note((write_id, None, None, None))
+    if made:
+        remove_staged(spark, made)
+    return counts
+
+
+def replace_where(df: DataFrame, table: str, predicate: Column, write_id: str | None = None, history=False) -> dict:
     """Replace the rows of ``table`` that satisfy ``predicate`` with ``df``.
 
     Rows whose predicate is null are kept. Every incoming row must satisfy the
     predicate; otherwise nothing is written. An empty ``df`` deletes the matching
-    rows. The new content is staged first, so the target is never read while it
-    is being overwritten.
+    rows. On a partitioned table only partitions that hold matching or incoming rows
+    are rewritten. Pass a ``write_id`` to finish the write when it is repeated after a
+    stop. Returns the counts of ``inserted`` and ``removed`` rows.
     """
     spark = df.sparkSession
-    target = spark.table(table)
-    incoming = df.select(*target.columns)
-    if incoming.where(~F.coalesce(predicate, F.lit(False))).limit(1).count() > 0:
-        raise ValueError("incoming rows do not satisfy the replace predicate; table unchanged")
-    kept = target.where(~F.coalesce(predicate, F.lit(False)))
-    stage = staging_path(spark, "replace_where")
-    obs = Observation()
-    (kept.unionByName(incoming)
-     .observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(stage))
-    staged = spark.read.schema(target.schema).parquet(stage)
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "static")
-    try:
-        staged.select(*target.columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
-    return {"rows": int(obs.get["rows"]), "staged": stage}
+    matches = F.coalesce(predicate, F.lit(False))
+
+    def plan() -> tuple[DataFrame, list[dict]]:
+        target = spark.table(table)
+        incoming = df.select(*target.columns)
+        if not incoming.where(~matches).isEmpty():
+            raise ValueError("incoming rows do not satisfy the replace predicate; table unchanged")
+        parts, touched = partition_columns(spark, table), []
+        if parts:
+            touched = [r.asDict() for r in target.where(matches).select(*parts).union(incoming.select(*parts)).distinct().collect()]
+            target = target.where(_in_partitions(touched))
+        old = target.withColumn(ACTION, F.when(matches, "remove").otherwise("keep"))
+        return old.unionByName(incoming.withColumn(ACTION, F.lit("insert"))), touched
 
+    return _swap(spark, table, "REPLACE", write_id, history, plan)
 
-def merge_upsert(source: DataFrame, table: str, keys) -> dict:
+
+def merge_upsert(source: DataFrame, table: str, keys, check: bool = True, write_id: str | None = None, history=False) -> dict:
     """Merge ``source`` into ``table`` on ``keys``: update-all for matches, insert-all otherwise.
 
     Several source rows matching one target row is an error raised before
-    anything is written. The merged content is staged, then written over the
-    table; on a partitioned table only the partitions present in the merged
-    rows or holding matched rows are replaced. Returns inserted and updated
-    row counts observed while staging.
+    anything is written. On a partitioned table only partitions that hold matched or
+    incoming rows are rewritten; a matched row may move to another. Pass a ``write_id``
+    to finish the merge when it is repeated after a stop. Returns the counts of
+    ``inserted`` and ``updated`` rows.
     """
-    from tidewater.operators.merge import ACTION, upsert_rows
-    spark = source.sparkSession
-    target = spark.table(table)
-    merged = upsert_rows(target, source.select(*target.columns), keys, check=True)
-    stage = staging_path(spark, "merge")
-    obs = Observation()
-    (merged.observe(obs, F.count(F.when(F.col(ACTION) == "insert", 1)).alias("inserted"),
-                    F.count(F.when(F.col(ACTION) == "update", 1)).alias("updated"))
-     .drop(ACTION).write.mode("overwrite").parquet(stage))
-    staged = spark.read.schema(target.schema).parquet(stage)
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "static")
-    try:
-        staged.select(*target.columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
-    return {"inserted": int(obs.get["inserted"]), "updated": int(obs.get["updated"]), "staged": stage}
+    spark, copies = source.sparkSession, []
+
+    def plan() -> tuple[DataFrame, list[dict]]:
+        target = spark.table(table)
+        # Each step below reads the staged source, whose size decides how it is joined.
+        copies.append(staging_path(spark, "source"))
+        source.select(*target.columns).write.parquet(copies[0])
+        incoming = spark.read.schema(target.schema).parquet(copies[0])
+        parts, touched = partition_columns(spark, table), []
+        if parts:
+            touched = [r.asDict() for r in matched_partitions(target, incoming, keys, parts).collect()]
+            target = target.where(_in_partitions(touched))
+        return upsert_rows(target, incoming, keys, check), touched
+
+    counts = _swap(spark, table, "MERGE", write_id, history, plan)
+    for folder in copies:
+        remove_staged(spark, folder)
+    return counts

@@ -3,7 +3,8 @@
 Sources are landing folders where Parquet files arrive in order; the schema is
 passed in, as a stream cannot infer it. ``trigger`` takes the keyword forms of
 ``DataStreamWriter.trigger`` (``{"availableNow": True}`` drains and stops,
-``{"processingTime": "1 minute"}`` keeps running).
+``{"processingTime": "1 minute"}`` keeps running). ``files_per_batch`` sets how many files a
+micro-batch takes, and ``buckets`` into how many parts a keyed table is divided.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from tidewater.functions.dates import day_start, iso_day, parse_day
 from tidewater.functions.json import json_entries, json_map
 from tidewater.sinks.tables import overwrite_partitions
-from tidewater.streaming.keyed import create_keyed_table, upsert_latest
+from tidewater.streaming.keyed import BUCKETS, create_keyed_table, upsert_latest
 
 DRAIN = {"availableNow": True}
 
@@ -54,14 +55,14 @@ def _create_batch_table(spark: SparkSession, table: str, schema: StructType) ->
 # Readings ingest -------------------------------------------------------------
 
 def start_readings_ingest(spark: SparkSession, source_dir: str, schema: StructType, table: str,
-                          checkpoint: str, trigger=DRAIN) -> StreamingQuery:
+                          checkpoint: str, trigger=DRAIN, files_per_batch: int = 1) -> StreamingQuery:
     """Append each new reading once; a copy of a seen reading_id is dropped however late it comes.
 
     The set of seen ids is streaming state keyed by ``reading_id`` (spread over
     the shuffle partitions; use the RocksDB state store for large id sets).
     """
     _create_batch_table(spark, table, schema)
-    readings = landing_stream(spark, source_dir, schema).dropDuplicates(["reading_id"])
+    readings = landing_stream(spark, source_dir, schema, files_per_batch).dropDuplicates(["reading_id"])
     return (readings.writeStream.foreachBatch(_batch_sink(table))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
@@ -88,8 +89,8 @@ def _dated_readings(stream: DataFrame, allowed_days: int) -> DataFrame:
 
 
 def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: StructType, counts_table: str,
-                              late_table: str, checkpoint: str, staging_root: str, allowed_days: int = 2,
-                              trigger=DRAIN) -> tuple[StreamingQuery, StreamingQuery]:
+                              late_table: str, checkpoint: str, allowed_days: int = 2,
+                              trigger=DRAIN, files_per_batch: int = 1, buckets: int = BUCKETS) -> tuple[StreamingQuery, StreamingQuery]:
     """Count readings per device and event day, accepting rows that arrive within ``allowed_days``.
 
     A reading counts when it arrives before the start (UTC) of the day
@@ -101,7 +102,7 @@ def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: Stru
     start, clamped to the arrival day) only evicts state of closed days; an
     on-time reading can never fall behind it in an arrival-ordered stream.
     """
-    dated = _dated_readings(landing_stream(spark, source_dir, schema), allowed_days)
+    dated = _dated_readings(landing_stream(spark, source_dir, schema, files_per_batch), allowed_days)
     on_time = F.col("ingested_at") < F.col("closes_at")
     counts = (dated.where(on_time)
               .withWatermark("event_time", f"{allowed_days + 1} days")
@@ -109,11 +110,11 @@ def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: Stru
               .groupBy("device_id", "event_day", "event_time")
               .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum")))
     create_keyed_table(spark, counts_table, "device_id STRING, event_day DATE, event_time TIMESTAMP, "
-                                            "n_readings BIGINT, metric_sum BIGINT")
+                                            "n_readings BIGINT, metric_sum BIGINT", buckets)
     _create_batch_table(spark, late_table, schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, counts_table, ["device_id", "event_day", "event_time"], None, staging_root)
+        upsert_latest(batch, counts_table, ["device_id", "event_day", "event_time"], None)
 
     q1 = (counts.writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start())
@@ -139,20 +140,20 @@ def reading_order() -> list:
 
 
 def start_latest_per_device(spark: SparkSession, source_dir: str, schema: StructType, table: str,
-                            checkpoint: str, staging_root: str, trigger=DRAIN) -> StreamingQuery:
+                            checkpoint: str, trigger=DRAIN, files_per_batch: int = 1, buckets: int = BUCKETS) -> StreamingQuery:
     """Keep the latest reading of each device in a keyed table, one upsert per micro-batch.
 
     Latest: greatest readable event day, then recorded_at, then reading_id
     (nulls last). Older readings that arrive late never replace newer ones.
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", `__day` DATE"
-    create_keyed_table(spark, table, ddl)
+    create_keyed_table(spark, table, ddl, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("__day", parse_day("event_date"))
-        upsert_latest(rows, table, ["device_id"], reading_order(), staging_root)
+        upsert_latest(rows, table, ["device_id"], reading_order())
 
-    stream = landing_stream(spark, source_dir, schema)
+    stream = landing_stream(spark, source_dir, schema, files_per_batch)
     return (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
@@ -160,8 +161,8 @@ def start_latest_per_device(spark: SparkSession, source_dir: str, schema: Struct
 # Order changes as keyed upserts ---------------------------------------------
 
 def start_order_change_upsert(spark: SparkSession, source_dir: str, schema: StructType, table: str,
-                              quarantine_table: str, checkpoint: str, staging_root: str,
-                              trigger=DRAIN) -> StreamingQuery:
+                              quarantine_table: str, checkpoint: str,
+                              trigger=DRAIN, files_per_batch: int = 1) -> StreamingQuery:
     """Apply order changes as upserts where the greatest change_seq per order wins.
 
     ``table`` must already hold the starting rows with ``change_seq`` (use -1 for
@@ -177,11 +178,11 @@ def start_order_change_upsert(spark: SparkSession, source_dir: str, schema: Stru
         try:
             sink_quarantine(batch.where(F.col("order_id").isNull()), batch_id)
             keyed = batch.where(F.col("order_id").isNotNull()).select(*[c for c in columns if c != "key_bucket"])
-            upsert_latest(keyed, table, ["order_id"], ["change_seq"], staging_root)
+            upsert_latest(keyed, table, ["order_id"], ["change_seq"])
         finally:
             batch.unpersist()
 
-    stream = landing_stream(spark, source_dir, schema)
+    stream = landing_stream(spark, source_dir, schema, files_per_batch)
     return (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
@@ -189,14 +190,14 @@ def start_order_change_upsert(spark: SparkSession, source_dir: str, schema: Stru
 # Running totals per day and category ----------------------------------------
 
 def start_category_running_totals(spark: SparkSession, source_dir: str, schema: StructType, table: str,
-                                  checkpoint: str, staging_root: str, trigger=DRAIN) -> StreamingQuery:
+                                  checkpoint: str, trigger=DRAIN, files_per_batch: int = 1, buckets: int = BUCKETS) -> StreamingQuery:
     """Running totals per run_date and category, updated every micro-batch, no lateness limit.
 
     Each entry_id counts once, however late its file comes; the aggregation state holds one row per day and category and
     its updated rows replace the stored ones.
     """
-    create_keyed_table(spark, table, "run_date STRING, category STRING, total_amount DOUBLE, record_count BIGINT")
-    entries = (landing_stream(spark, source_dir, schema)
+    create_keyed_table(spark, table, "run_date STRING, category STRING, total_amount DOUBLE, record_count BIGINT", buckets)
+    entries = (landing_stream(spark, source_dir, schema, files_per_batch)
                .dropDuplicates(["entry_id"])
                .withColumn("day", parse_day("event_date")).where(F.col("day").isNotNull()))
     totals = entries.groupBy(iso_day("day").alias("run_date"), "category").agg(
@@ -205,7 +206,7 @@ def start_category_running_totals(spark: SparkSession, source_dir: str, schema:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("run_date", "category", F.col("total").cast("double").alias("total_amount"),
                             "record_count")
-        upsert_latest(rows, table, ["run_date", "category"], None, staging_root)
+        upsert_latest(rows, table, ["run_date", "category"], None)
 
     return (totals.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -214,13 +215,13 @@ def start_category_running_totals(spark: SparkSession, source_dir: str, schema:
 # Late entry alerts -----------------------------------------------------------
 
 def start_late_entry_alerts(spark: SparkSession, source_dir: str, schema: StructType, alerts_dir: str,
-                            checkpoint: str, trigger=DRAIN) -> StreamingQuery:
+                            checkpoint: str, trigger=DRAIN, files_per_batch: int = 1) -> StreamingQuery:
     """One alert per entry loaded from the start of the second day after its business day.
 
     Stateless apart from the copy filter; the Parquet file sink with its
     checkpoint writes each alert exactly once.
     """
-    entries = (landing_stream(spark, source_dir, schema)
+    entries = (landing_stream(spark, source_dir, schema, files_per_batch)
                .dropDuplicates(["entry_id"])
                .withColumn("event_day", parse_day("event_date")).where(F.col("event_day").isNotNull()))
     start = day_start("event_day")
@@ -241,10 +242,10 @@ def config_order() -> list:
 
 
 def start_config_reload(spark: SparkSession, source_dir: str, schema: StructType, table: str,
-                        rejected_table: str, checkpoint: str, staging_root: str,
-                        trigger=DRAIN) -> StreamingQuery:
+                        rejected_table: str, checkpoint: str,
+                        trigger=DRAIN, files_per_batch: int = 1, buckets: int = BUCKETS) -> StreamingQuery:
     """Keep the current parsed version of every config path; unparseable uploads are rejected."""
-    create_keyed_table(spark, table, "path STRING, doc_id BIGINT, uploaded_at TIMESTAMP, body STRING")
+    create_keyed_table(spark, table, "path STRING, doc_id BIGINT, uploaded_at TIMESTAMP, body STRING", buckets)
     _create_batch_table(spark, rejected_table, StructType([schema["doc_id"], schema["path"], schema["uploaded_at"]]))
     sink_rejected = _batch_sink(rejected_table)
 
@@ -254,11 +255,11 @@ def start_config_reload(spark: SparkSession, source_dir: str, schema: StructType
         try:
             sink_rejected(parsed.where(~F.col("__ok")).select("doc_id", "path", "uploaded_at"), batch_id)
             accepted = parsed.where(F.col("__ok")).select("path", "doc_id", "uploaded_at", "body")
-            upsert_latest(accepted, table, ["path"], config_order(), staging_root)
+            upsert_latest(accepted, table, ["path"], config_order())
         finally:
             parsed.unpersist()
 
-    stream = landing_stream(spark, source_dir, schema)
+    stream = landing_stream(spark, source_dir, schema, files_per_batch)
     return (stream.writeStream.foreachBatch(reload).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 

@@ -8,29 +8,31 @@ dynamic partition overwrite; replaying a batch gives the same buckets.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.dedup import deduplicate_by_key
-from tidewater.sinks.tables import overwrite_partitions
+from tidewater.sinks.tables import overwrite_partitions, remove_staged, staging_path
 
 BUCKET = "key_bucket"
+BUCKETS = 16
+_COUNT = "tidewater.buckets"
 
 
 def bucket_of(keys, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def create_keyed_table(spark: SparkSession, table: str, schema_ddl: str) -> None:
-    """Create an empty keyed table with the given columns plus ``key_bucket``."""
+def create_keyed_table(spark: SparkSession, table: str, schema_ddl: str, buckets: int = BUCKETS) -> None:
+    """Create an empty keyed table with the given columns plus ``key_bucket``.
+
+    Choose ``buckets`` by the table's expected size: a micro-batch rewrites those that its keys fall in.
+    """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}, {BUCKET} INT) USING parquet "
-              f"PARTITIONED BY ({BUCKET})")
+              f"PARTITIONED BY ({BUCKET}) TBLPROPERTIES ('{_COUNT}' = '{buckets}')")
 
 
-def upsert_latest(batch: DataFrame, table: str, keys, order=None, staging_root: str = "",
-                  buckets: int = 16) -> None:
+def upsert_latest(batch: DataFrame, table: str, keys, order=None) -> None:
     """Merge ``batch`` into ``table``, keeping per key the row that ranks highest by ``order``.
 
     ``order`` is a list of column names (descending, nulls last) or sort
@@ -41,6 +43,7 @@ def upsert_latest(batch: DataFrame, table: str, keys, order=None, staging_root:
     spark = batch.sparkSession
     keys = [keys] if isinstance(keys, str) else list(keys)
     target = spark.table(table)
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{_COUNT}')").first()["value"])
     incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets)).select(*target.columns)
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
@@ -49,10 +52,11 @@ def upsert_latest(batch: DataFrame, table: str, keys, order=None, staging_root:
     both = current.withColumn(_INCOMING, F.lit(0)).unionByName(incoming.withColumn(_INCOMING, F.lit(1)))
     ranking = [*(order or []), F.col(_INCOMING).desc()]
     merged = deduplicate_by_key(both, keys, ranking[0], ranking[1:]).drop(_INCOMING)
-    stage = f"{staging_root}/upsert-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(stage)
+    stage = staging_path(spark, "upsert")
+    merged.write.parquet(stage)
     overwrite_partitions(spark.read.schema(target.schema).parquet(stage), table,
                          expected=[str(b) for b in touched])
+    remove_staged(spark, stage)
 
 
 _INCOMING = "__tidewater_incoming"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.streaming.keyed import create_keyed_table, upsert_latest
 
 
-def seed_orders_table(snapshot: DataFrame, table: str, staging_root: str) -> None:
+def seed_orders_table(snapshot: DataFrame, table: str) -> None:
     """Create the keyed orders table from the snapshot; snapshot rows carry change_seq -1.
 
     Any streamed change (change_seq >= 0) therefore outranks the snapshot value.
@@ -18,4 +18,4 @@ def seed_orders_table(snapshot: DataFrame, table: str, staging_root: str) -> Non
                                      "price DOUBLE, change_seq BIGINT")
     rows = snapshot.select("order_id", "customer_name", "product", "quantity", "price",
                            F.lit(-1).cast("bigint").alias("change_seq"))
-    upsert_latest(rows, table, ["order_id"], ["change_seq"], staging_root)
+    upsert_latest(rows, table, ["order_id"], ["change_seq"])
