@@ -71,6 +71,15 @@ def test_personal_data_equals_plain_patterns():
                                     ("phone", "+1 (555) 010-9999"), ("email", "5@e.f-g.h"), ("iban", "GB82 WEST 1234 5698 7654 32")])
 
 
+@pytest.mark.parametrize("account, after", [
+    # Published sample account numbers and made-up words after them; ZZ is no country.
+    ("DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"), ("GB82 WEST 1234 5698 7654 32", " USD 500"), ("DE89370400440532013000", " 12 A"),
+    ("NO93 8601 1117 947", " NOK"), ("ZZ22 3704 0044 0532 0130 00", " BIC COBADEFFXXX"), ("GB82 WEST 1234 5698 7654 32", ""), ("GB82WEST12345698765432", ".")])
+def test_account_number_ends_before_other_capitals(account, after):
+    text = f"IBAN: {account}{after}"
+    assert [text[s:e] for k, s, e in personal_data.find_spans(text) if k == "iban"] == [account]
+
+
 def test_redaction_keeps_other_text(spark):
     rows = [(1, None, "s"), (2, "", "s"), (3, "mail me@example.org now", "s")]
     assert [r.text for r in personal_data.redact(documents(spark, rows)).orderBy("doc_id").collect()] == [None, "", "mail [email] now"]

@@ -22,7 +22,15 @@ SPACED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/@<>\"']+")
-IBAN = re.compile(r"[\s:]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+IBAN = re.compile(r"[\s:]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+# Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_LENGTH = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -35,6 +43,20 @@ def passes_mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number from ``start`` on ends, at ``end`` or before; None if there is no valid one.
+
+    Capitals and digits after the number may look like more of it. Its country tells
+    its length; for an unknown country the longest run of whole words that passes counts.
+    """
+    length, account = IBAN_LENGTH.get(text[start:start + 2]), text[start:end].replace(" ", "")
+    ends = [i + 1 for i in range(start, end) if text[i] != " "]
+    for n in [length] if length else range(len(account), 14, -1):
+        if n <= len(account) and not re.match("[A-Za-z0-9]", text[ends[n - 1]:ends[n - 1] + 1]) and passes_mod_97(account[:n]):
+            return ends[n - 1]
+    return None
+
+
 @lru_cache(maxsize=1)
 def cues():
     import ahocorasick
@@ -71,8 +93,8 @@ def find_spans(text: str) -> Iterator[tuple[str, int, int]]:
                     start -= 1
                 yield "login", start, found.end()
         elif cue == "IBAN":
-            if (found := IBAN.match(text, last + 1)) and passes_mod_97(found[1].replace(" ", "")):
-                yield "iban", found.start(1), found.end(1)
+            if (found := IBAN.match(text, last + 1)) and (end := account_end(text, *found.span(1))):
+                yield "iban", found.start(1), end
         else:
             if last >= dotted_end:
                 found = DOTTED.match(text, last)
