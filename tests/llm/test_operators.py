@@ -214,6 +214,20 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(classes.values()))
 
 
+def test_near_duplicates_in_a_family_of_like_texts(spark, monkeypatch):
+    # Made-up letters of one template: any two are 77 % alike, and those of a pair 85 %.
+    rows = []
+    for i in range(80):
+        own = [f"p{i // 2}w{k}" for k in range(9)] + [f"t{i}w{k}" for k in range(12)]
+        rows.append((i, " ".join([f"w{k}" for k in range(90)] + own + [f"w{k}" for k in range(90, 179)]), "s"))
+    alike = lambda a, b: (weights(rows[a][1]) & weights(rows[b][1])).total() / (weights(rows[a][1]) | weights(rows[b][1])).total()
+    assert alike(0, 1) > 0.8 > alike(1, 2) > 0.75
+    for block in (4000, 30):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        found = near_duplicates.near_duplicate_classes(documents(spark, rows)).collect()
+        assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(80)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = " ".join(map(str, range(2000))), " ".join(map(str, range(300, 2000)))
     x, y = near_duplicates.signatures(pa.array([a, b]), 1024)

@@ -11,6 +11,8 @@ than one pass over its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,8 @@ COORDINATES = 128
 BAND_ROWS = 5
 # Signatures that agree in fewer coordinates don't belong to texts of similarity 0.8, but once in 10,000 times.
 LIKELY = 0.65
+# Most texts of a band that are compared with one another in one go; larger bands are cut into blocks that meet in pairs.
+BLOCK = 4000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -102,9 +106,9 @@ def signatures(texts: pa.Array, k: int = COORDINATES) -> np.ndarray:
 
 
 def text_signature(text: Column) -> Column:
-    """Signature of ``text`` and the hashes of its bands, as (signature, bands). Null counts as empty."""
+    """Signature of ``text``, the last byte of each of its numbers, and the hashes of its bands. Null counts as empty."""
 
-    @F.arrow_udf("struct<signature: binary, bands: array<long>>")
+    @F.arrow_udf("struct<signature: binary, short: binary, bands: array<long>>")
     def signed(texts: pa.Array) -> pa.Array:
         rows = []
         for part in text_slices(texts):
@@ -115,8 +119,8 @@ def text_signature(text: Column) -> Column:
                 for column in range(first, first + BAND_ROWS):
                     key = mix(key + marks[:, column])
                 keys.append(key.view(np.int64))
-            rows += [{"signature": m.tobytes(), "bands": b} for m, b in zip(marks, np.stack(keys, 1))]
-        return pa.array(rows, pa.struct([("signature", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+            rows += [{"signature": m.tobytes(), "short": m.astype(np.uint8).tobytes(), "bands": b} for m, b in zip(marks, np.stack(keys, 1))]
+        return pa.array(rows, pa.struct([("signature", pa.binary()), ("short", pa.binary()), ("bands", pa.list_(pa.int64()))]))
 
     return signed(text)
 
@@ -132,6 +136,51 @@ def agreement(a: Column, b: Column) -> Column:
     return agree(a, b)
 
 
+def agreeing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many coordinates each short signature of ``left`` agrees with each of ``right``."""
+    if len(left) * len(right) < 500:
+        return (left[:, None] == right[None]).sum(axis=2)
+    counts = np.zeros((len(left), len(right)), np.uint8)
+    for x, y in zip(np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)):
+        counts += x[:, None] == y
+    return counts
+
+
+def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a`` and ``b``, the texts of different classes in one ``meeting`` whose short signatures agree as those of similar texts do.
+
+    Rows come in order of ``meeting``. Those of side 0 meet those of side 1, and those of side 2 one another.
+    """
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        doc, group, side, meeting = (rows[c].to_numpy() for c in ("doc_id", "class_id", "side", "meeting"))
+        marks = np.frombuffer(b"".join(rows["short"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
+        found = []
+        for first, last in zip(edges[:-1], edges[1:]):
+            here = np.arange(first, last)
+            left, right = here[side[here] != 1], here[side[here] != 0]
+            step = max(1, 200_000 // max(1, len(right)))
+            for at in range(0, len(left), step):
+                x = left[at:at + step]
+                y = right[right > x[0]] if side[x[0]] == 2 else right
+                i, j = np.nonzero((agreeing(marks[x], marks[y]) >= LIKELY * COORDINATES) & (group[x][:, None] != group[y]))
+                found.append(np.sort(np.stack([doc[x[i]], doc[y[j]]]), axis=0))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        yield from pa.table({"a": pairs[0], "b": pairs[1]}).to_batches(10_000)
+
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, rows]) if held else rows
+        meeting = held["meeting"].to_numpy()
+        whole = int(np.searchsorted(meeting, meeting[-1])) if len(meeting) else 0
+        if whole:
+            yield from compare(held.slice(0, whole))
+            held = held.slice(whole)
+    if held:
+        yield from compare(held)
+
+
 def similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of the shingles of two texts."""
 
@@ -171,27 +220,45 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the documents that it is a near duplicate of, directly or through others.
 
     Texts with one signature count as copies and are handled as one. The others
-    meet in the bands they share. There each is compared with two members only,
-    the one of smallest id and one drawn by a hash, and so a class of any size
-    makes few pairs; it holds together through the members of its other bands.
-    Signatures sort out most pairs, and the texts decide on the rest. Texts
-    without words are copies of one another. Rows with one ``doc_id`` count as one.
+    meet in the bands they share. There each is first compared with two members,
+    the one of smallest id and one drawn by a hash, which joins most of a class
+    with few pairs. Members of a band that are then still in different classes
+    are all compared with one another. Signatures sort out most pairs, and the
+    texts decide on the rest. Texts without words are copies of one another. Rows
+    with one ``doc_id`` count as one.
     """
     signed = keep(docs.select("doc_id", text_signature(F.col("text")).alias("s")).select("doc_id", "s.*"))
     mark = F.xxhash64("signature")
     copies = signed.groupBy(mark.alias("mark")).agg(F.min("doc_id").alias("first"))
     members = keep(signed.select("doc_id", mark.alias("mark")).join(copies, "mark").select("doc_id", "first").distinct())
     singles = signed.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = [docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")).dropDuplicates([c]) for c in "ab"]
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return keep(pairs.join(texts[0], "a").join(texts[1], "b").where(similarity(F.col("text_a"), F.col("text_b")) >= SIMILAR).select("a", "b"))
 
     filed = singles.select("doc_id", F.explode("bands").alias("band"))
     heads = (filed.groupBy("band").agg(F.min("doc_id").alias("least"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("drawn"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("band", F.explode(F.array("least", "drawn")).alias("head")))
-    met = filed.join(heads, "band").where("doc_id != head").select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
+             .where("n > 1"))
+    shared = keep(filed.join(heads, "band"))
+    met = (shared.select("doc_id", F.explode(F.array("least", "drawn")).alias("head")).where("doc_id != head")
+           .select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct())
     sides = [signed.select(F.col("doc_id").alias(c), F.col("signature").alias(f"sign_{c}")).dropDuplicates([c]) for c in "ab"]
-    likely = keep(met.join(sides[0], "a").join(sides[1], "b").where(agreement(F.col("sign_a"), F.col("sign_b")) >= LIKELY).select("a", "b"))
-    texts = [docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")).dropDuplicates([c]) for c in "ab"]
-    links = likely.join(texts[0], "a").join(texts[1], "b").where(similarity(F.col("text_a"), F.col("text_b")) >= SIMILAR).select("a", "b")
+    links = similar(keep(met.join(sides[0], "a").join(sides[1], "b").where(agreement(F.col("sign_a"), F.col("sign_b")) >= LIKELY).select("a", "b")))
+
     classes = components(links)
+    others = (shared.where("n > 3 or least = drawn").where("doc_id != least and doc_id != drawn").select("doc_id", "band")
+              .join(classes, F.col("doc_id") == F.col("id"), "left").select("doc_id", "band", F.coalesce("class_id", "doc_id").alias("class_id")))
+    open_bands = (others.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                  .where("low < high").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    block, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
+    meetings = (others.join(open_bands, "band").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .select("doc_id", "class_id", F.xxhash64("band", F.least(block, other), F.greatest(block, other)).alias("meeting"),
+                        F.when(block == other, 2).when(block < other, 0).otherwise(1).alias("side"))
+                .join(singles.select("doc_id", "short"), "doc_id").repartition("meeting").sortWithinPartitions("meeting"))
+    more = similar(keep(meetings.mapInArrow(likely_pairs, "a long, b long").distinct()))
+    if not more.isEmpty():
+        classes = components(links.union(more))
     return (members.join(classes, F.col("first") == F.col("id"), "left")
             .select("doc_id", F.coalesce("class_id", "first").alias("class_id")))
 
