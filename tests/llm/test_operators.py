@@ -160,6 +160,15 @@ def test_fingerprints_follow_order(spark):
     assert shared(1, 4) > 0.8 and shared(1, 2) < shared(1, 4)
 
 
+def test_fingerprints_of_repetitive_texts(spark):
+    a, b = ("".join(random.Random(seed).choices("abcdefgh ", k=119)) for seed in (1, 2))
+    rows = [(1, a * 280, "s"), (2, b * 280, "s"), (3, a * 280 + "!", "s"), (4, "x" * 30_000, "s"), (5, "y" * 30_000, "s")]
+    found = {r.doc_id: r.own for r in order_fingerprints.with_fingerprint(documents(spark, rows), "text", "own").collect()}
+    assert {len(f) for f in found.values()} == {order_fingerprints.BINS}
+    assert not set(found[1]) & set(found[2]) and not set(found[4]) & set(found[5])
+    assert len(set(found[1]) & set(found[3])) > 0.9 * order_fingerprints.BINS
+
+
 def test_next_document_wraps_round(docs):
     ids = sorted(TEXTS)
     found = {r.doc_id: r.next_text for r in order_fingerprints.with_next(docs.select("doc_id", "text"), ["text"], 7).collect()}

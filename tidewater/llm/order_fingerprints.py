@@ -1,8 +1,7 @@
 """Order-sensitive fingerprints of texts, built from Spark SQL functions alone.
 
 A text's k-mers are its runs of K code points, each numbered by its occurrence.
-A hash deals them over BINS bins and orders them within each, repeated ones by
-occurrence. A bin keeps its two smallest k-mers and hashes them in the order in
+A hash of both deals them over BINS bins and orders them within each. A bin keeps its two smallest k-mers and hashes them in the order in
 which they stand in the text. Two texts agree in a bin only if they share both
 k-mers and their order, so moved passages count as differences.
 """
@@ -16,7 +15,7 @@ from tidewater.llm.documents import read_texts
 
 K = 12
 BINS = 64
-# Smallest k-mers looked at, in the mean of all bins, before a bin's two smallest are chosen.
+# Smallest k-mers looked at first, in the mean of all bins; if a bin then has fewer than two, all are looked at.
 CANDIDATES = 12
 
 # A k-mer as one number: 6 bits of bin, 33 of rank, 24 of position.
@@ -31,21 +30,33 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     length = F.char_length(text)
     runs = F.when(length >= K, F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{K}}}))"), F.lit(1))).when(length > 0, F.array(text))
 
-    def number(run: Column, place: Column) -> Column:
-        kept = F.xxhash64(run).bitwiseAND(F.lit((1 << 63) - (1 << PLACE_BITS)))
-        return kept.bitwiseOR(place.cast("long") % (1 << PLACE_BITS))
-
     rank = lambda n: F.shiftright(n, PLACE_BITS).bitwiseAND(F.lit((1 << RANK_BITS) - 1))
     bin_of = lambda n: F.shiftright(n, PLACE_BITS + RANK_BITS)
     content = lambda n: F.shiftright(n, PLACE_BITS)
     place = lambda n: n.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    number = lambda value, at: value.bitwiseAND(F.lit((1 << 63) - (1 << PLACE_BITS))).bitwiseOR(place(at))
+    every, repeated, starts, counted, likely, numbers, least = (
+        f"{name} {part}" for part in ("every", "repeated", "starts", "counted", "likely", "numbers", "least"))
+
+    # Sorted by k-mer, then place, the occurrences of a k-mer stand together. A first one keeps the k-mer's hash.
+    e, r, s = F.col(every), F.col(repeated), F.col(starts)
+    found = df.withColumn(every, F.sort_array(F.transform(runs, lambda run, i: number(F.xxhash64(run), i.cast("long")))))
+    same = lambda array, x, i: F.coalesce(content(F.get(array, i)) == content(x), F.lit(False))
+    found = found.withColumn(repeated, F.filter(e, lambda x, i: same(e, x, i - 1) | same(e, x, i + 1)))
+    found = found.withColumn(starts, F.filter(F.transform(r, lambda x, i: F.when(~same(r, x, i - 1), i)), lambda i: i.isNotNull()))
+
+    def later(start: Column, i: Column) -> Column:
+        others = F.slice(r, start + 2, F.coalesce(F.get(s, i + 1), F.size(r)) - start - 1)
+        return F.transform(others, lambda x, before: number(F.xxhash64(content(x), before + 1), x))
+
+    found = found.withColumn(counted, F.concat(F.filter(e, lambda x, i: ~same(e, x, i - 1)), F.flatten(F.transform(s, later))))
     bound = (F.lit(float(CANDIDATES * BINS << RANK_BITS)) / F.greatest(length, F.lit(1))).cast("long")
-    numbers, least = f"{name} numbers", f"{name} least"
     # The bound is handed in as a variable: as an expression it would be computed anew for each k-mer.
-    below = lambda b: F.filter(F.transform(runs, number), lambda n: rank(n) < b)
-    found = df.withColumn(numbers, F.sort_array(F.get(F.transform(F.array(bound), below), F.lit(0))))
-    n = F.col(numbers)
-    found = found.withColumn(least, F.filter(n, lambda x, i: (i < 2) | (bin_of(F.get(n, i - 2)) != bin_of(x))))
+    below = lambda b: F.filter(F.col(counted), lambda n: rank(n) < b)
+    two_least = lambda n: F.filter(n, lambda x, i: (i < 2) | (bin_of(F.get(n, i - 2)) != bin_of(x)))
+    found = found.withColumn(likely, F.sort_array(F.get(F.transform(F.array(bound), below), F.lit(0))))
+    found = found.withColumn(numbers, F.when(F.size(two_least(F.col(likely))) == 2 * BINS, F.col(likely)).otherwise(F.sort_array(counted)))
+    found = found.withColumn(least, two_least(F.col(numbers)))
     pair = F.col(least)
 
     def both(x: Column, i: Column) -> Column:
@@ -56,7 +67,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
                  .otherwise(F.xxhash64(content(x))))
         return F.shiftleft(bin_of(x), 32).bitwiseOR(mixed.bitwiseAND(F.lit((1 << 32) - 1)))
 
-    return found.withColumn(name, F.coalesce(F.array_compact(F.transform(pair, both)), F.array().cast("array<long>"))).drop(numbers, least)
+    return found.withColumn(name, F.coalesce(F.array_compact(F.transform(pair, both)), F.array().cast("array<long>"))).drop(every, repeated, starts, counted, likely, numbers, least)
 
 
 def likeness(a: Column, b: Column) -> Column:
