@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, made_up
 from tidewater.llm import fertility, line_dedup, mixing, near_duplicates, order_fingerprints, packing, personal_data, repeated_passages, token_files
@@ -86,7 +87,6 @@ def test_redaction_keeps_other_text(spark):
 
 
 def test_fertility_base_measures(docs):
-    from pyspark.sql import functions as F
     path = vocabulary_path("piece_bpe_32k.model")
     for row in docs.select("doc_id", fertility.text_measures(F.col("text"), path).alias("m")).collect():
         text, m = TEXTS[row.doc_id], row.m
@@ -101,6 +101,21 @@ def test_fertility_base_measures(docs):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
 
 
+def test_random_letters_are_not_fluent(spark):
+    rnd = random.Random(5)
+    words = "the of and to in was that for house river water people small great morning under never build letter answer".split()
+    # Made-up texts: every tenth is of random letters.
+    rows = [(i, " ".join(rnd.choice(words) if i % 10 else "".join(rnd.choices("bcdfghjkqxz", k=6)) for _ in range(100)), "s") for i in range(100)]
+    kept = fertility.keep_fluent(documents(spark, rows), vocabulary_path("piece_bpe_32k.model"))
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(100) if i % 10}
+
+
+def test_fluency_agrees_with_labels(spark, sf_dir):
+    report = fertility.fertility_report(spark, sf_dir).where("not base_failed").join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id")
+    share = {r.quality: r.share for r in report.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert share[0] < 0.5 and share[1] > 0.95
+
+
 def test_packing_places_every_token_once(docs, bpe):
     rows = packing.pack_documents(docs, vocabulary_path("word_bpe_49k.json"), 128).collect()
     left = {(r.doc_id, r.start): (r.length, r.ids_crc32) for r in rows}

@@ -13,22 +13,17 @@ from pyspark.sql import functions as F
 from tidewater.llm.documents import read_texts
 from tidewater.llm.tokens import WordIds, vocabulary_path
 from tidewater.llm.words import gather_runs, in_batches, split_words, sum_by_text
+from tidewater.session import keep
 
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 WINDOW = 8
 
-# By script: fewest and most characters a token, largest share of bytes written as single-byte
-# tokens, and least entropy of the tokens in bits. Text outside them is noise to the vocabulary.
-BANDS = {
-    "Latin": (1.3, 8.0, 0.10, 3.0),
-    "Greek": (0.5, 6.0, 0.60, 3.0),
-    "Cyrillic": (0.9, 8.0, 0.30, 3.0),
-    "Arabic": (0.4, 6.0, 0.80, 3.0),
-    "Han": (0.2, 6.0, 0.95, 3.0),
-    "other": (0.1, 8.0, 1.00, 2.0),
-}
-SCRIPTS = list(BANDS)
+# A text is noise to the vocabulary if a measure lies further outside the quartiles of its language than
+# REACH times their distance. That counts as no less than given here, or one rare character would be too much.
+REACH = 2.5
+LEAST_DISTANCE = {"per_token": 0.02, "byte_share": 0.02, "token_entropy": 0.1}
+SCRIPTS = ["Latin", "Greek", "Cyrillic", "Arabic", "Han", "other"]
 
 RESULT = pa.struct([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
                     ("n_repeat_words", pa.int64()), ("n_tokens", pa.int64()), ("byte_share", pa.float64()),
@@ -128,25 +123,35 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < FEWEST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED_PERCENT * m["n_words"])
 
 
-def in_band(m: Column) -> Column:
-    """Whether characters a token, byte share and token entropy lie in the bands of the text's script."""
+def with_verdict(measured: DataFrame) -> DataFrame:
+    """``measured`` (``lang`` and measures ``m``) with ``base_failed`` and ``kept``, whether the text passes all rules.
+
+    Characters a token, byte share and token entropy must lie in the bands of the text's language, or of
+    its script if that is null. The bands follow from all texts of the language that pass the base rules.
+    """
+    m = F.col("m")
+    measures = {"per_token": m["word_chars"] / F.greatest(m["n_tokens"], F.lit(1)), "byte_share": m["byte_share"], "token_entropy": m["token_entropy"]}
+    judged = measured.withColumns({"group": F.coalesce("lang", m["script"]), "base_failed": base_failed(m)})
+    bands = judged.where("not base_failed").groupBy("group").agg(*[F.percentile_approx(x, [0.25, 0.75]).alias(name) for name, x in measures.items()])
     fits = F.lit(True)
-    for script, (fewest, most, share, entropy) in BANDS.items():
-        per_token = m["word_chars"] / F.greatest(m["n_tokens"], F.lit(1))
-        fits = F.when(m["script"] == script, per_token.between(fewest, most) & (m["byte_share"] <= share)
-                      & (m["token_entropy"] >= entropy)).otherwise(fits)
-    return fits
+    for name, x in measures.items():
+        low, high = F.col(name)[0], F.col(name)[1]
+        reach = REACH * F.greatest(high - low, F.lit(LEAST_DISTANCE[name]))
+        fits = fits & (x <= high + reach if name != "token_entropy" else F.lit(True)) & (x >= low - reach if name != "byte_share" else F.lit(True))
+    return judged.join(F.broadcast(bands), "group", "left").withColumn("kept", ~F.col("base_failed") & fits).drop("group", *measures)
 
 
 def keep_fluent(docs: DataFrame, path: str) -> DataFrame:
     """The rows of ``docs`` whose text passes the rules, with the same columns. Null and empty texts go."""
-    measures = text_measures(F.col("text"), path)
-    return docs.where(~base_failed(measures) & in_band(measures))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    mark = F.md5(F.concat_ws("\n", F.coalesce(lang, F.lit("")), F.coalesce("text", F.lit(""))))
+    measured = keep(docs.select(mark.alias("mark"), lang.alias("lang"), text_measures(F.col("text"), path).alias("m")))
+    kept = with_verdict(measured).where("kept").select("mark").distinct()
+    return docs.join(kept, mark == kept["mark"], "left_semi")
 
 
 def fertility_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of every document and the verdict on it."""
     path = vocabulary_path("piece_bpe_32k.model")
-    m = F.col("m")
-    measured = read_texts(spark, data_dir).select("doc_id", text_measures(F.col("text"), path).alias("m"))
-    return measured.select("doc_id", "m.*", base_failed(m).alias("base_failed"), (~base_failed(m) & in_band(m)).alias("kept"))
+    measured = keep(read_texts(spark, data_dir, "lang").select("doc_id", "lang", text_measures(F.col("text"), path).alias("m")))
+    return with_verdict(measured).select("doc_id", "m.*", "base_failed", "kept")
