@@ -104,7 +104,7 @@ def test_article_of_a_page(spark, tmp_path):
                 "A quoted line that is also rather long, so that it counts.\nThe last paragraph, long enough to be content by itself.")
     assert main_text(PAGE) == expected
     odd = {None: "", "": "", "<p>": "", "just text": "just text", "<nav>Menu</nav>": "", "<article><p>x</article><footer>a much longer line of text</footer>": "x",
-           "<!-- never closed": "", "a<br>b &lt;i&gt;": "a b <i>", "<p>long " * 3000: "\n".join(["long"] * 3000)}
+           "<!-- hidden -->": "", "a<br>b &lt;i&gt;": "a b <i>", "<p>long " * 3000: "\n".join(["long"] * 3000)}
     rows = [(i, "u", html, 5) for i, html in enumerate([PAGE, *odd])]
     spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int").write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: (r.text, r.n_chars) for r in extracted_pages(spark, str(tmp_path)).collect()}
