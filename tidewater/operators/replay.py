@@ -38,27 +38,39 @@ def effective_changes(changes: DataFrame, key: str = "order_id") -> tuple[DataFr
     return appends, merges
 
 
-def replay_order_changes(snapshot: DataFrame, changes: DataFrame, key: str = "order_id",
-                         value_columns=VALUE_COLUMNS, copies_per_task: int = 1_000_000) -> DataFrame:
-    """Final table rows with ``last_batch``, the batch that last wrote each row (0 = snapshot).
+def batch_events(snapshot: DataFrame, appends: DataFrame, merges: DataFrame, key: str = "order_id") -> DataFrame:
+    """One row per id and batch: whether the snapshot has the id (batch 0), rows appended, whether it was merged."""
+    none, one = F.lit(0), F.lit(1)
+    return (
+        snapshot.select(key, none.alias("batch_no"), one.alias("snap"), none.alias("n_app"), none.alias("merge"))
+        .unionByName(appends.groupBy(key, "batch_no").agg(F.count(one).alias("n_app"))
+                     .select(key, "batch_no", none.alias("snap"), "n_app", none.alias("merge")))
+        .unionByName(merges.select(key, "batch_no", none.alias("snap"), none.alias("n_app"), one.alias("merge")))
+        .groupBy(key, "batch_no")
+        .agg(F.max("snap").alias("snap"), F.sum("n_app").alias("n_app"), F.max("merge").alias("merge"))
+    )
 
-    A merge repeated ``N`` times is first split into chunks of at most
-    ``copies_per_task`` copies, and the chunks are spread over tasks before
-    they are expanded, so one id with very many rows is written by many tasks.
+
+def repeated(rows: DataFrame, key: str, copies_per_task: int = 1_000_000) -> DataFrame:
+    """Each row as often as its column ``copies`` says.
+
+    The copies are split into chunks and these are spread over tasks before they are
+    expanded, so one row repeated very often is written by many tasks.
     """
+    chunk = F.lit(int(copies_per_task))
+    return (rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), ((F.col("copies") - 1) / chunk).cast("long"))))
+            .repartition(key, "chunk")
+            .withColumn("n", F.least(chunk, F.col("copies") - F.col("chunk") * chunk))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+            .drop("chunk", "n", "copy", "copies"))
+
+
+def replay_order_changes(snapshot: DataFrame, changes: DataFrame, key: str = "order_id",
+                         value_columns=VALUE_COLUMNS, copies_per_task: int = 1_000_000) -> DataFrame:
+    """Final table rows with ``last_batch``, the batch that last wrote each row (0 = snapshot)."""
     cols = [key, *value_columns]
     appends, merges = effective_changes(changes, key)
-
-    events = (
-        snapshot.select(key, F.lit(0).alias("batch_no"), F.lit(1).alias("snap"),
-                        F.lit(0).alias("n_app"), F.lit(0).alias("merge"))
-        .unionByName(appends.groupBy(key, "batch_no").agg(F.count(F.lit(1)).alias("n_app"))
-                     .select(key, "batch_no", F.lit(0).alias("snap"), "n_app", F.lit(0).alias("merge")))
-        .unionByName(merges.select(key, "batch_no", F.lit(0).alias("snap"), F.lit(0).alias("n_app"),
-                                   F.lit(1).alias("merge")))
-        .groupBy(key, "batch_no")
-        .agg(F.max("snap").alias("snap"), F.sum("n_app").alias("n_app"), F.max("merge").alias("merge"))
-    )
+    events = batch_events(snapshot, appends, merges, key)
     per_id = Window.partitionBy(key)
     marked = events.withColumns({
         "m": F.max(F.when(F.col("merge") == 1, F.col("batch_no"))).over(per_id),
@@ -75,16 +87,8 @@ def replay_order_changes(snapshot: DataFrame, changes: DataFrame, key: str = "or
         + F.when((F.col("snap") == 0) & (F.col("before_f") == 0), 1).otherwise(0),
     )
 
-    chunk = F.lit(int(copies_per_task))
-    merged = (
-        merges.join(per_key.where(F.col("m").isNotNull()), on=key)
-        .where(F.col("batch_no") == F.col("m"))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), ((F.col("copies") - 1) / chunk).cast("long"))))
-        .repartition(key, "chunk")
-        .withColumn("n", F.least(chunk, F.col("copies") - F.col("chunk") * chunk))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-        .select(*cols, F.col("batch_no").alias("last_batch"))
-    )
+    last_merges = merges.join(per_key.where(F.col("m").isNotNull()), on=key).where(F.col("batch_no") == F.col("m"))
+    merged = repeated(last_merges.select(*cols, F.col("batch_no").alias("last_batch"), "copies"), key, copies_per_task)
     later_appends = (
         appends.join(per_key.select(key, "m"), on=key, how="left")
         .where(F.col("m").isNull() | (F.col("batch_no") > F.col("m")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.stamping import stamp_load_time
 from tidewater.session import new_workspace
-from tidewater.sinks.tables import write_external, write_managed
+from tidewater.sinks.tables import NO_VALUE, sync_partitions, write_external, write_managed
 from tidewater.sources.tables import read_source, table_scan
 
 ORDER_COLUMNS = ["order_id", "customer_name", "product", "quantity", "price"]
@@ -43,6 +43,14 @@ def registered_table_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_scan(spark, ws.table("device_registry"))
 
 
+def synced_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Mend the registrations of a partitioned table and report on each partition, with the rows that the table now has there."""
+    found = sync_partitions(spark, table)
+    parts = [name for name in found.columns if name != "status"]
+    counts = spark.table(table).groupBy(*[F.coalesce(F.col(p).cast("string"), F.lit(NO_VALUE)).alias(p) for p in parts]).agg(F.count(F.lit(1)).alias("n_rows"))
+    return found.join(counts, parts, "left").select(*found.columns, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
 def describe(spark: SparkSession, table: str) -> dict:
     """Type, provider and location of a table from ``DESCRIBE TABLE EXTENDED`` (catalog metadata)."""
     info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}

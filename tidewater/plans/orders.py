@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
+from tidewater.operators.change_feed import change_feed
 from tidewater.operators.dedup import deduplicate_by_key
 from tidewater.operators.ingest import typed_ingest
 from tidewater.operators.replay import effective_changes, replay_order_changes
@@ -178,6 +179,11 @@ def final_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_order_changes(snapshot, changes)
 
 
+def orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row change that the batches make to the orders table, with old and new values."""
+    return change_feed(*_sources(spark, data_dir))
+
+
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, quantity and revenue per product in the final orders table."""
     orders = final_orders(spark, data_dir)

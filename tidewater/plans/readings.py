@@ -25,8 +25,8 @@ from tidewater.operators.json_lookup import json_key_lookup
 from tidewater.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tidewater.operators.spine import date_spine
 from tidewater.operators.stamping import add_run_metadata
-from tidewater.session import new_workspace
-from tidewater.sinks.tables import clustered, overwrite_partitions, table_append, write_managed
+from tidewater.session import Workspace, new_workspace
+from tidewater.sinks.tables import clustered, overwrite_partitions, staging_path, table_append, write_managed
 from tidewater.sources.tables import read_source
 
 READING_COLUMNS = ["reading_id", "device_id", "event_date", "metric", "recorded_at",
@@ -428,23 +428,30 @@ def incremental_load(source: DataFrame, table: str, marks: str, cutoff, staging:
     if mark is not None:
         window = window & (F.col("ingested_at") > F.lit(mark))
     batch = stage(drop_redelivered(source.where(window), "reading_id"), staging)
-    loaded = existing_keys(spark.table(table), batch, ["reading_id"])
+    # Copies of a reading arrive at one time, so only what a stopped run loaded after the mark can be there.
+    loaded = existing_keys(spark.table(table).where(window), batch, ["reading_id"])
     added = table_append(batch.join(loaded, "reading_id", "left_anti"), table)
     spark.createDataFrame([(cutoff, added)], "high_water_mark timestamp, rows_loaded long").write.insertInto(marks)
     return added
 
 
 def incremental_readings_load(spark: SparkSession, data_dir: str,
-                              cutoffs=("2024-01-15", "2024-02-01", "2024-03-01", "2024-04-30")) -> DataFrame:
-    """Load readings by arrival time in several runs, resuming from the stored high-water mark."""
-    ws = new_workspace(spark, "incremental_readings_load")
+                              cutoffs=("2024-01-15", "2024-02-01", "2024-03-01", "2024-04-30"),
+                              workspace: Workspace | None = None) -> DataFrame:
+    """Load readings by arrival time in several runs, resuming from the stored high-water mark.
+
+    Given the workspace of a stopped call, it goes on from the mark stored there.
+    """
+    ws = workspace or new_workspace(spark, "incremental_readings_load")
     readings = _readings(spark, data_dir)
     table, marks = ws.table("device_readings"), ws.table("load_marks")
-    readings.limit(0).write.format("parquet").saveAsTable(table)
-    spark.createDataFrame([], "high_water_mark timestamp, rows_loaded long").write.format("parquet").saveAsTable(marks)
-    for i, cutoff in enumerate(cutoffs):
+    readings.limit(0).write.format("parquet").mode("ignore").saveAsTable(table)
+    spark.createDataFrame([], "high_water_mark timestamp, rows_loaded long").write.format("parquet").mode("ignore").saveAsTable(marks)
+    done = spark.table(marks).agg(F.unix_seconds(F.max("high_water_mark"))).first()[0]
+    for cutoff in cutoffs:
         instant = dt.datetime.combine(parse_day_param(cutoff, "cutoff"), dt.time(), tzinfo=dt.timezone.utc)
-        incremental_load(readings, table, marks, instant, ws.path("staging", f"run{i}"))
+        if done is None or instant.timestamp() > done:
+            incremental_load(readings, table, marks, instant, staging_path(spark, "load"))
     return spark.table(table).select(*READING_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import day_sql, iso_day, parse_day, parse_day_param
 from tidewater.functions.text import strip_blanks
+from tidewater.operators.totals import window_totals
 from tidewater.plans.amounts import request_date_lists
 from tidewater.session import new_workspace
 from tidewater.sinks.tables import write_managed
@@ -47,17 +48,16 @@ def run_window_params(spark: SparkSession, data_dir: str, today: str = "2024-03-
 def lookback_reports_job(spark: SparkSession, data_dir: str, today: str = "2024-03-01") -> DataFrame:
     """Category totals over the window of every lookback report request, stamped with its run metadata.
 
-    Entries are summed per day and category once for all requests. Rejected requests are
-    listed with a reason in a table of their own.
+    Entries are summed once for all requests. Rejected requests are listed with a reason in a
+    table of their own.
     """
     windows = run_windows(read_source(spark, data_dir, "run_requests").where(F.col("job_name") == "lookback_report"), today)
     reason = F.when(F.col("lookback_days") < 0, "lookback_days is negative").otherwise("run_date is not a date")
     write_managed(windows.where(~F.col("valid")).select("request_id", reason.alias("reason")), new_workspace(spark, "lookback_reports").table("rejected_requests"))
     entries = read_source(spark, data_dir, "amount_entries").withColumn("day", parse_day("event_date"))
-    daily = entries.groupBy("day", "category").agg(F.sum(F.col("amount").cast("decimal(18,2)")).alias("total"), F.count(F.lit(1)).alias("n"))
-    days = windows.where("valid").select("request_id", "run_date", "env", F.explode(F.sequence("start_date", "end_date")).alias("day"))
-    return days.join(daily, "day").groupBy("request_id", "category", "run_date", "env").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).select(
-        "request_id", "category", F.col("total").cast("double").alias("total_amount"), F.col("n").alias("record_count"), iso_day("run_date").alias("run_date"),
+    totals = window_totals(entries, windows.where("valid").select("request_id", "run_date", "env", "start_date", "end_date"), "category")
+    return totals.select(
+        "request_id", "category", "total_amount", "record_count", iso_day("run_date").alias("run_date"),
         F.col("env").alias("environment"), F.lit(dt.datetime.now(dt.timezone.utc)).alias("processed_at"))
 
 

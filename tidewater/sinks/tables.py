@@ -112,6 +112,19 @@ def existing_partitions(spark: SparkSession, table: str) -> set[tuple]:
     return found
 
 
+def sync_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Register the folders of ``table`` that have no partition and drop partitions without a folder; no file changes.
+
+    Returns each partition that had a folder or a registration, with its ``status``: added, removed or kept.
+    """
+    before = existing_partitions(spark, table)
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    after = existing_partitions(spark, table)
+    status = lambda values: "kept" if values in before & after else "added" if values in after else "removed"
+    ddl = ", ".join(f"`{name}` string" for name in partition_columns(spark, table))
+    return spark.createDataFrame([(*values, status(values)) for values in sorted(before | after)], f"{ddl}, status string")
+
+
 def _unescape(value: str) -> str:
     from urllib.parse import unquote
     return unquote(value)
