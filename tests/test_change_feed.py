@@ -4,10 +4,13 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators.change_feed import apply_change_feed, change_feed
 from tidewater.operators.replay import replay_order_changes
-from tidewater.plans.orders import ORDER_COLUMNS
+from tidewater.plans.orders import ORDER_COLUMNS, run_lifecycle
+from tidewater.session import new_workspace
+from tidewater.sinks.history import write_history
 from tidewater.sources.tables import read_source
 
 
@@ -45,6 +48,21 @@ def test_feed_equals_applying_row_by_row(spark, data_root, data):
     assert Counter(map(tuple, replay_order_changes(snapshot, changes).select(*ORDER_COLUMNS).collect())) == final
 
 
+def test_stored_changes_give_the_same_table(spark, data_root):
+    """Batches applied in three calls, with compactions between them."""
+    folder = os.path.join(data_root, "odd")
+    snapshot, changes = read_source(spark, folder, "shop_orders").select(*ORDER_COLUMNS), read_source(spark, folder, "order_batches")
+    feed, final = row_by_row(snapshot.collect(), changes.collect())
+    table = new_workspace(spark, "stored_changes").table("orders")
+    for until in (3, 25, 40):
+        orders = run_lifecycle(spark, snapshot, changes.where(F.col("batch_no") <= until), table, compact_after=10)
+    assert Counter(map(tuple, orders.content().select(*ORDER_COLUMNS).collect())) == final
+    assert orders.as_of() == 40 and spark.table(table).count() == final.total()
+    counted = {(r.batch_no, r.rows_inserted, r.rows_updated) for r in write_history(spark, table).where("version > 0").collect()}
+    per_batch = lambda kind, batch: sum(n for (b, k, *_), n in feed.items() if (b, k) == (batch, kind))
+    assert counted == {(b, per_batch("insert", b), per_batch("update_after", b)) for b in range(1, 41)}
+
+
 def test_repeated_ids_have_an_image_for_each_row(spark):
     schema = "change_seq long, batch_no int, batch_kind string, order_id long, customer_name string, product string, quantity int, price double"
     change = lambda seq, batch, kind, name, key=1: (seq, batch, kind, key, name, None, None, None)

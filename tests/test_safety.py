@@ -7,36 +7,57 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.json import json_entries, json_is_object, json_keys_of_kind, json_lookup
 from tidewater.operators.percentiles import nearest_rank_percentiles
-from tidewater.plans import orders
 from tidewater.session import new_workspace
 from tidewater.sinks import tables
 from tidewater.sinks.history import write_history
 from tidewater.streaming import jobs
 
-ORDER_DDL = "order_id long, customer_name string, product string, quantity int, price double"
-
-
-@pytest.mark.parametrize("step", ["overwrite_partitions", "record_write"])
-def test_stopped_merge_is_finished_once(spark, monkeypatch, step):
-    ws = new_workspace(spark, "stopped_merge")
-    table = orders.OrdersTable(spark, ws.table("orders"))
-    table.create(spark.createDataFrame([(1, "p", "x", 1, 1.0), (2, "q", "x", 1, 1.0)], ORDER_DDL))
-    batch = spark.createDataFrame([(2, "q", "y", 2, 2.0), (3, "r", "y", 2, 2.0)], ORDER_DDL)
-    real = getattr(tables, step)
-
-    def stop(*args, **kwargs):
-        if step == "overwrite_partitions":
-            real(*args, **kwargs | {"expected": None})  # rows are moved, emptied partitions not yet cleared
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(tables, step, stop)
-    with pytest.raises(RuntimeError):
-        table.merge(batch, 1, 1)
-    monkeypatch.setattr(tables, step, real)
-    table.merge(batch, 1, 1)
-    assert sorted((r.order_id, r["product"]) for r in table.content().collect()) == [(1, "x"), (2, "y"), (3, "y")]
-    last = write_history(spark, ws.table("orders")).collect()[-1]
-    assert (last.rows_inserted, last.rows_updated) == (1, 1)
+ROWS = "k int, v string, day string"
+WRITES = {
+    "create": lambda df, table, **how: tables.write_managed(df, table, "day", **how),
+    "append": tables.table_append,
+    "overwrite": lambda df, table, **how: tables.overwrite_partitions(df, table, ["d2", "d3"], **how),
+    "replace": lambda df, table, **how: tables.replace_where(df, table, F.col("day").isin("d1", "d3"), **how),
+    "merge": lambda df, table, **how: tables.merge_upsert(df, table, ["k"], **how),
+}
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("operation", WRITES)
+def test_write_stopped_at_any_step_happens_once(spark, monkeypatch, operation):
+    """A write is stopped before, and after, each thing it does to storage or catalog, then repeated."""
+    ws = new_workspace(spark, f"stopped_{operation}")
+    rows = spark.createDataFrame([(2, "new", "d3"), (9, "new", "d3")], ROWS)
+    content = lambda table: sorted(tuple(r) for r in spark.table(table).select("k", "v", "day").collect())
+    facts = lambda table: [(r.version, r.operation, r.rows_inserted, r.rows_updated, r.rows_removed) for r in write_history(spark, table).collect()]
+
+    def start(name):
+        tables.write_managed(spark.createDataFrame([(1, "a", "d1"), (2, "b", "d2"), (3, "c", "d3")], ROWS), ws.table(name), "day", history=True)
+        return ws.table(name)
+
+    whole = start("whole")
+    WRITES[operation](rows, whole, write_id="w", history=True)
+    steps = {"append": ["_take_in"], "create": ["write_managed"]}.get(operation, ["overwrite_partitions"]) + ["record_write", "remove_staged"]
+    for step in steps:
+        for after in (False, True):
+            table, real, calls = start(f"{step.strip('_')}_{after}".lower()), getattr(tables, step), []
+
+            def stop(*args, **kwargs):
+                if kwargs.get("write_id"):
+                    return real(*args, **kwargs)  # the write itself, not what it does
+                calls.append(real(*args, **kwargs) if after else None)
+                raise Stopped
+
+            monkeypatch.setattr(tables, step, stop)
+            with pytest.raises(Stopped):
+                WRITES[operation](rows, table, write_id="w", history=True)
+            monkeypatch.setattr(tables, step, real)
+            for _ in range(2):
+                WRITES[operation](rows, table, write_id="w", history=True)
+            assert calls and (content(table), facts(table)) == (content(whole), facts(whole)), (step, after)
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])

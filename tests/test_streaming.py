@@ -62,6 +62,23 @@ def test_daily_counts_accept_two_days_late_and_side_table_the_rest(spark):
     assert sorted(r.reading_id for r in spark.table(ws.table("late")).collect()) == [7, 10]
 
 
+def test_each_day_is_emitted_once_when_it_closes(spark):
+    ws = new_workspace(spark, "stream_closing_test")
+    emitted = lambda: {(str(r.event_day), r.device_id): (r.n_readings, r.metric_sum, r.file) for r in spark.table(ws.table("closed")).selectExpr("*", "_metadata.file_path file").collect()}
+    seen = []
+    for files in (FILES[:2], FILES[2:3], FILES[3:]):
+        land(spark, ws.path("landing"), files)
+        for q in jobs.start_device_daily_counts(spark, ws.path("landing"), schema(spark), ws.table("counts"), ws.table("late"), ws.path("ck"), closed_table=ws.table("closed")):
+            jobs.drain(q)
+        spark.catalog.refreshTable(ws.table("closed"))
+        seen.append(emitted())
+    # The first day closes at the start of the fourth, which a reading of that day arrives too late for.
+    assert [sorted({day for day, _ in s}) for s in seen] == [[], ["2024-01-01", "2024-01-02"], ["2024-01-01", "2024-01-02", "2024-01-03"]]
+    assert seen[1].items() <= seen[2].items()  # not written again
+    assert {k: v[:2] for k, v in seen[2].items()} == {("2024-01-01", "a"): (2, 12), ("2024-01-01", None): (1, None), ("2024-01-02", "a"): (1, 2),
+                                                      ("2024-01-02", "b"): (1, 1), ("2024-01-03", "b"): (1, 4)}
+
+
 def test_latest_per_device_ignores_older_late_readings(spark):
     ws = new_workspace(spark, "stream_latest_test")
     land(spark, ws.path("landing"), FILES)

@@ -10,26 +10,41 @@ from tidewater.operators.replay import VALUE_COLUMNS, batch_events, effective_ch
 INSERT, OLD, NEW = "insert", "update_before", "update_after"
 
 
-def change_feed(snapshot: DataFrame, changes: DataFrame, key: str = "order_id", value_columns=VALUE_COLUMNS) -> DataFrame:
-    """Every row that the batches insert, and the old and new image of every row that they update.
+def merge_matches(snapshot: DataFrame, appends: DataFrame, merges: DataFrame, key: str) -> DataFrame:
+    """One row per id and batch with the number of rows that the batch ``found`` and the ``next_merge`` of the id.
 
-    All batches are read in one pass. A row keeps its values until the next merge of its id,
-    which then has as many old and new images as the table had rows of that id. Their number
-    follows from the counts per id and batch, so a window holds at most one row per batch.
+    Counts per id and batch suffice, so a window holds at most one row per batch.
     """
-    cols = [key, *value_columns]
-    appends, merges = effective_changes(changes, key)
     in_order = Window.partitionBy(key).orderBy("batch_no")
     earlier, later = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
     is_merge, zero = F.col("merge") == 1, F.lit(0)
-    timeline = batch_events(snapshot, appends, merges, key).withColumns({
+    counted = batch_events(snapshot, appends, merges, key).withColumns({
         "given": F.coalesce(F.sum(F.col("snap") + F.col("n_app")).over(earlier), zero),
         "next_merge": F.first(F.when(is_merge, F.col("batch_no")), ignorenulls=True).over(later),
     })
     # A merge that finds no row inserts one, which the later merges find.
     made = F.coalesce(F.max(F.when(is_merge & (F.col("given") == 0), 1).otherwise(0)).over(earlier), zero)
-    timeline = timeline.withColumn("found", F.col("given") + made).select(key, "batch_no", "merge", "found", "next_merge")
+    return counted.withColumn("found", F.col("given") + made).select(key, "batch_no", "n_app", "merge", "found", "next_merge")
+
+
+def batch_counts(snapshot: DataFrame, changes: DataFrame, key: str = "order_id") -> DataFrame:
+    """``batch_no``, ``inserted`` and ``updated``: the rows that each batch adds to the table and those that it matches."""
+    updated = F.col("merge") * F.col("found")
+    inserted = F.col("n_app") + F.when((F.col("merge") == 1) & (F.col("found") == 0), 1).otherwise(0)
+    matches = merge_matches(snapshot, *effective_changes(changes, key), key)
+    return matches.where("batch_no > 0").groupBy("batch_no").agg(F.sum(inserted).alias("inserted"), F.sum(updated).alias("updated"))
+
 
+def change_feed(snapshot: DataFrame, changes: DataFrame, key: str = "order_id", value_columns=VALUE_COLUMNS) -> DataFrame:
+    """Every row that the batches insert, and the old and new image of every row that they update.
+
+    All batches are read in one pass. A row keeps its values until the next merge of its id,
+    which then has as many old and new images as the table had rows of that id.
+    """
+    cols = [key, *value_columns]
+    appends, merges = effective_changes(changes, key)
+    timeline = merge_matches(snapshot, appends, merges, key).drop("n_app")
+    is_merge, zero = F.col("merge") == 1, F.lit(0)
     written = snapshot.select(F.lit(0).alias("batch_no"), *cols).unionByName(appends.select("batch_no", *cols)).unionByName(merges.select("batch_no", *cols))
     found_some = is_merge & (F.col("found") > 0)
     images = F.array(

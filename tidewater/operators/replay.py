@@ -39,7 +39,7 @@ def effective_changes(changes: DataFrame, key: str = "order_id") -> tuple[DataFr
 
 
 def batch_events(snapshot: DataFrame, appends: DataFrame, merges: DataFrame, key: str = "order_id") -> DataFrame:
-    """One row per id and batch: whether the snapshot has the id (batch 0), rows appended, whether it was merged."""
+    """One row per id and batch: rows of the snapshot (batch 0), rows appended, whether it was merged."""
     none, one = F.lit(0), F.lit(1)
     return (
         snapshot.select(key, none.alias("batch_no"), one.alias("snap"), none.alias("n_app"), none.alias("merge"))
@@ -47,7 +47,7 @@ def batch_events(snapshot: DataFrame, appends: DataFrame, merges: DataFrame, key
                      .select(key, "batch_no", none.alias("snap"), "n_app", none.alias("merge")))
         .unionByName(merges.select(key, "batch_no", none.alias("snap"), none.alias("n_app"), one.alias("merge")))
         .groupBy(key, "batch_no")
-        .agg(F.max("snap").alias("snap"), F.sum("n_app").alias("n_app"), F.max("merge").alias("merge"))
+        .agg(F.sum("snap").alias("snap"), F.sum("n_app").alias("n_app"), F.max("merge").alias("merge"))
     )
 
 

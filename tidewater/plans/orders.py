@@ -1,18 +1,11 @@
 """The orders table: create from a snapshot, then apply append and merge batches.
 
-The table is Parquet, partitioned by ``write_version`` - the write that last
-stored each row. That makes every write idempotent and every rewrite narrow:
-
-* create writes partition 0;
-* an append batch writes partition ``v`` (re-running it replaces the same rows);
-* a merge batch rewrites only the partitions holding matched rows plus the new
-  partition ``v``, staging the result first so the table is never read while
-  it is overwritten.
-
-Each write is followed by one row in the write history. A job that stops is
-resumed by reading the history and continuing with the first batch whose
-version was not recorded; a write that committed without its history row is
-simply repeated, which leaves the same content.
+The table is stored as its rows after some batch and the changes of the batches since.
+A batch thus writes its own rows only, however large the table is. Readers get both
+resolved; from time to time the result becomes the new stored rows.
+
+The writes of a call are recorded in the write history at once, after the changes are
+stored. A call that stops before that is simply repeated, which stores the same changes.
 """
 
 from __future__ import annotations
@@ -21,19 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
-from tidewater.operators.change_feed import change_feed
+from tidewater.operators.change_feed import batch_counts, change_feed
 from tidewater.operators.dedup import deduplicate_by_key
 from tidewater.operators.ingest import typed_ingest
+from tidewater.operators.joins import existing_keys
 from tidewater.operators.replay import effective_changes, replay_order_changes
 from tidewater.operators.stamping import stamp_load_time
-from tidewater.session import new_workspace
-from tidewater.sinks.history import last_version, record_write, write_history
-from tidewater.sinks.tables import merge_upsert, overwrite_partitions, table_append, write_managed
+from tidewater.session import Workspace, new_workspace
+from tidewater.sinks.history import last_version, record_writes, write_history
+from tidewater.sinks.tables import clear_partitions, existing_partitions, merge_upsert, overwrite_partitions, table_append, write_managed
 from tidewater.sources.tables import ordered_scan, read_source
 
 ORDER_COLUMNS = ["order_id", "customer_name", "product", "quantity", "price"]
 KEY = "order_id"
-VERSION = "write_version"
+LOADED_AT = "order_date"
+AS_OF = "as_of_batch"
 
 ORDER_SCHEMA = StructType([
     StructField("order_id", LongType(), False),
@@ -45,62 +40,69 @@ ORDER_SCHEMA = StructType([
 
 
 class OrdersTable:
-    """Writes to one orders table, each recorded in its write history."""
+    """An orders table in the catalog; ``table`` holds its rows as of one batch, ``changes`` those of later ones."""
 
-    def __init__(self, spark: SparkSession, table: str):
-        self.spark = spark
-        self.table = table
+    def __init__(self, spark: SparkSession, table: str, compact_after: int = 20):
+        self.spark, self.table, self.changes, self.compact_after = spark, table, f"{table}_changes", compact_after
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.table)
 
     def create(self, snapshot: DataFrame) -> None:
-        write_managed(self._stamped(snapshot, 0), self.table, partition_by=VERSION, history={"version": 0})
-
-    def append(self, rows: DataFrame, version: int, batch_no: int | None) -> None:
-        result = overwrite_partitions(self._stamped(rows, version), self.table, expected=[str(version)], cluster=False)
-        record_write(self.spark, self.table, version, "APPEND", batch_no, result["rows"], 0)
+        rows = stamp_load_time(snapshot.select(*ORDER_COLUMNS), LOADED_AT).withColumn(AS_OF, F.lit(0))
+        write_managed(rows.select(*rows.columns[:-1]).limit(0).select(
+            F.lit(0).cast("long").alias("change_seq"), F.lit("").alias("batch_kind"), "*", F.lit(0).alias("batch_no")), self.changes, partition_by="batch_no")
+        write_managed(rows, self.table, partition_by=AS_OF, history={"version": 0})
 
-    def merge(self, source: DataFrame, version: int, batch_no: int | None, check: bool = True) -> None:
-        """Upsert ``source``. A merge that was stopped is finished from its staged result, not merged again."""
-        merge_upsert(self._stamped(source, version), self.table, [KEY], check, write_id=f"version {version}",
-                     history={"version": version, "batch_no": batch_no})
+    def as_of(self) -> int:
+        return max(int(value) for value, in existing_partitions(self.spark, self.table))
 
-    @staticmethod
-    def _stamped(rows: DataFrame, version: int) -> DataFrame:
-        return stamp_load_time(rows.select(*ORDER_COLUMNS)).withColumn(VERSION, F.lit(version).cast("bigint"))
+    def stored(self) -> tuple[DataFrame, DataFrame]:
+        """The rows as of the last compaction, and the changes since."""
+        as_of = self.as_of()
+        return self.spark.table(self.table).where(F.col(AS_OF) == as_of).drop(AS_OF), self.spark.table(self.changes).where(F.col("batch_no") > as_of)
 
     def content(self) -> DataFrame:
-        return self.spark.table(self.table).select(*ORDER_COLUMNS, "order_date")
+        return replay_order_changes(*self.stored(), value_columns=[*ORDER_COLUMNS[1:], LOADED_AT]).drop("last_batch")
+
+    def apply(self, changes: DataFrame, batches: dict[int, str]) -> None:
+        """Store the changes of ``batches`` (number to kind) and record one write for each, in order."""
+        appends, merges = effective_changes(changes.select("change_seq", "batch_no", "batch_kind", *ORDER_COLUMNS).where(F.col("batch_no").isin(list(batches))), KEY)
+        overwrite_partitions(stamp_load_time(appends.unionByName(merges), LOADED_AT), self.changes, expected=[str(b) for b in batches])
+        rows, since = self.stored()
+        met = existing_keys(rows, since.where(F.col("batch_no").isin(list(batches))), [KEY])
+        counts = {r.batch_no: (r.inserted, r.updated) for r in batch_counts(rows.join(met, KEY, "left_semi"), since, KEY).collect()}
+        version = last_version(self.spark, self.table) + 1
+        record_writes(self.spark, self.table, [(version + n, kind.upper(), batch, *counts.get(batch, (0, 0)), 0) for n, (batch, kind) in enumerate(sorted(batches.items()))])
+        if len([value for value, in existing_partitions(self.spark, self.changes) if int(value) > self.as_of()]) >= self.compact_after:
+            self.compact(max(batches))
+
+    def compact(self, batch: int) -> None:
+        """Store the table's rows as of ``batch``, its last one. They count from when their partition is registered."""
+        old = self.as_of()
+        overwrite_partitions(self.content().withColumn(AS_OF, F.lit(batch)), self.table, cluster=False)
+        clear_partitions(self.spark, self.table, [{AS_OF: old}], self.spark.table(self.table))
 
 
 def run_lifecycle(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, table: str,
-                  kinds=("append", "merge"), quarantine: str | None = None) -> OrdersTable:
+                  kinds=("append", "merge"), quarantine: str | None = None, compact_after: int = 20) -> OrdersTable:
     """Create ``table`` from ``snapshot`` and apply every change batch in ``batch_no`` order.
 
     Rows with a null ``order_id`` are written to ``quarantine`` (when given) and
     skipped; each ``change_seq`` applies once; a merge keeps the greatest
-    ``change_seq`` per order id. Batch ``i`` (1-based, in batch order) is
-    written as version ``i``; versions already in the history are skipped, so
-    calling this again after a stop resumes where it stopped.
+    ``change_seq`` per order id. Batches already in the history are skipped, so
+    calling this again after a stop, or when new batches have come, goes on from there.
     """
-    orders = OrdersTable(spark, table)
+    orders = OrdersTable(spark, table, compact_after)
     if quarantine is not None:
         write_managed(changes.where(F.col(KEY).isNull()), quarantine)
-    done = last_version(spark, table)
-    if done is None or not orders.exists():
+    if last_version(spark, table) is None or not orders.exists():
         orders.create(snapshot)
-        done = 0
-    appends, merges = effective_changes(changes, KEY)
-    batches = changes.select("batch_no", "batch_kind").distinct().orderBy("batch_no").collect()
-    for version, row in enumerate(batches, start=1):
-        if version <= done or row["batch_kind"] not in kinds:
-            continue
-        batch_no = row["batch_no"]
-        if row["batch_kind"] == "append":
-            orders.append(appends.where(F.col("batch_no") == batch_no), version, batch_no)
-        else:
-            orders.merge(merges.where(F.col("batch_no") == batch_no), version, batch_no, check=False)
+    done = write_history(spark, table).agg(F.max("batch_no")).first()[0]
+    pending = {r["batch_no"]: r["batch_kind"] for r in changes.select("batch_no", "batch_kind").distinct().collect()
+               if r["batch_kind"] in kinds and (done is None or r["batch_no"] > done)}
+    if pending:
+        orders.apply(changes, pending)
     return orders
 
 
@@ -108,9 +110,12 @@ def _sources(spark, data_dir):
     return read_source(spark, data_dir, "shop_orders"), read_source(spark, data_dir, "order_batches")
 
 
-def orders_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the orders table, apply all change batches in order, return the final rows."""
-    ws = new_workspace(spark, "orders_lifecycle_job")
+def orders_lifecycle_job(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Create the orders table, apply all change batches in order, return the final rows.
+
+    Given the workspace of an earlier call, it applies the batches that are not in the table yet.
+    """
+    ws = workspace or new_workspace(spark, "orders_lifecycle_job")
     snapshot, changes = _sources(spark, data_dir)
     orders = run_lifecycle(spark, snapshot, changes, ws.table("orders"),
                            quarantine=ws.table("order_changes_quarantine"))
@@ -140,15 +145,6 @@ def batch_source(changes: DataFrame, batch_no: int) -> DataFrame:
     return keyed.unionByName(batch.where(F.col(KEY).isNull()))
 
 
-def upserted_orders(spark: SparkSession, data_dir: str, batch_no: int = 2) -> DataFrame:
-    """Merge one batch into a plain catalog table of the snapshot, which keeps no versions."""
-    table = new_workspace(spark, "upserted_orders").table("orders")
-    snapshot, changes = _sources(spark, data_dir)
-    write_managed(snapshot.select(*ORDER_COLUMNS), table)
-    merge_upsert(batch_source(changes, batch_no), table, [KEY])
-    return spark.table(table)
-
-
 def appended_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the rows of all append batches at once to a plain catalog table of the snapshot."""
     table = new_workspace(spark, "appended_orders").table("orders")
@@ -165,12 +161,11 @@ def merge_order_changes(spark: SparkSession, data_dir: str, batch_no: int = 2) -
     null order id stay in the source and are inserted. The ambiguity check runs
     before anything is written.
     """
-    ws = new_workspace(spark, "merge_order_changes")
+    table = new_workspace(spark, "merge_order_changes").table("orders")
     snapshot, changes = _sources(spark, data_dir)
-    orders = OrdersTable(spark, ws.table("orders"))
-    orders.create(snapshot)
-    orders.merge(batch_source(changes, batch_no), 1, batch_no, check=True)
-    return orders.content().select(*ORDER_COLUMNS)
+    write_managed(snapshot.select(*ORDER_COLUMNS), table)
+    merge_upsert(batch_source(changes, batch_no), table, [KEY])
+    return spark.table(table)
 
 
 def final_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,20 @@ def _ensure(spark: SparkSession, table: str) -> str:
     return name
 
 
+def record_writes(spark: SparkSession, table: str, writes: list[tuple]) -> None:
+    """Append the audit rows of committed writes of ``table`` at once.
+
+    Each is ``(version, operation, batch_no, rows_inserted, rows_updated, rows_removed)``.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(version, operation, batch_no, inserted, updated, now, removed) for version, operation, batch_no, inserted, updated, removed in writes]
+    spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.insertInto(_ensure(spark, table))
+
+
 def record_write(spark: SparkSession, table: str, version: int, operation: str, batch_no: int | None,
                  rows_inserted: int, rows_updated: int = 0, rows_removed: int = 0) -> None:
     """Append the audit row of one committed write of ``table``."""
-    name = _ensure(spark, table)
-    row = (int(version), operation, batch_no, int(rows_inserted), int(rows_updated),
-           dt.datetime.now(dt.timezone.utc), int(rows_removed))
-    spark.createDataFrame([row], HISTORY_SCHEMA).write.insertInto(name)
+    record_writes(spark, table, [(int(version), operation, batch_no, int(rows_inserted), int(rows_updated), int(rows_removed))])
 
 
 def write_history(spark: SparkSession, table: str) -> DataFrame:

@@ -7,7 +7,10 @@ to retry from; a reader may see a partial result while a replace runs, and only
 one writer per table is assumed.
 
 Every write takes ``history``: True adds a row to the table's write history, and a
-dict does so with the given ``version`` or ``batch_no``.
+dict does so with the given ``version`` or ``batch_no``. Every write also takes a
+``write_id``. Callers that must go on after a stop pass one that names the write: repeated
+with it, a stopped write is finished from its staged rows, a finished one changes nothing,
+and either way it is in the history once.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.merge import ACTION, matched_partitions, upsert_rows
 from tidewater.session import shared_root
-from tidewater.sinks.history import last_version, record_write
+from tidewater.sinks.history import last_version, record_write, write_history
 
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how folders and the catalog name a null partition value
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -72,12 +75,16 @@ def _create(df: DataFrame, writer_of: Callable, table: str, partition_by, histor
     return spark.table(table)
 
 
-def write_managed(df: DataFrame, table: str, partition_by=(), history=False) -> DataFrame:
+def write_managed(df: DataFrame, table: str, partition_by=(), history=False, write_id: str | None = None) -> DataFrame:
     """Create the database if absent, then create or replace a managed Parquet table."""
     spark = df.sparkSession
     db = _db_of(table)
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    if write_id:
+        _once(spark, table, "CREATE", write_id, history, lambda: _staged(df, staging_path(spark, "create")),
+              lambda folder, _: write_managed(spark.read.schema(df.schema).parquet(folder), table, partition_by))
+        return spark.table(table)
     return _create(df, lambda rows: rows.write.format("parquet").mode("overwrite"), table, partition_by, history)
 
 
@@ -91,11 +98,18 @@ def write_external(df: DataFrame, table: str, path: str, format: str = "parquet"
     return _create(df, lambda rows: rows.write.format(format).mode("overwrite").option("path", path), table, partition_by, history)
 
 
-def table_append(df: DataFrame, table: str, history=False) -> int:
+def table_append(df: DataFrame, table: str, history=False, write_id: str | None = None) -> int:
     """Append rows, matching columns by name (a missing column is an error); no key check.
 
     Returns the number of rows appended, observed during the write itself.
     """
+    if write_id:
+        spark, target = df.sparkSession, df.sparkSession.table(table)
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in target.schema])
+        # In a hidden folder of the table itself, so that the files need only be renamed.
+        beside = f"{_location(spark, table)}/_append-{uuid.uuid4().hex[:12]}"
+        return _once(spark, table, "APPEND", write_id, history, lambda: _staged(typed, beside, partition_columns(spark, table)),
+                     lambda folder, _: _take_in(spark, table, folder))["inserted"]
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode("append").saveAsTable(table)
     _log(df.sparkSession, table, "APPEND", history, int(obs.get["rows"]))
@@ -163,7 +177,7 @@ def clear_partitions(spark: SparkSession, table: str, specs, target: DataFrame)
         spark.catalog.dropTempView(view)
 
 
-def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool = True, history=False) -> dict:
+def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool = True, history=False, write_id: str | None = None) -> dict:
     """Replace the partitions present in ``df`` and keep every other partition.
 
     ``expected`` lists partition values (a value, or a dict for several partition
@@ -175,7 +189,8 @@ def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool
     ``cluster=False`` when the write targets a single partition value, where
     there is no fan-out of small files to prevent.
 
-    Returns ``{"rows": n, "partitions": [...]}`` observed during the write.
+    Returns ``{"rows": n, "partitions": [...]}`` observed during the write; of a write that
+    was finished before, ``partitions`` is empty.
     """
     spark = df.sparkSession
     parts = partition_columns(spark, table)
@@ -183,6 +198,19 @@ def overwrite_partitions(df: DataFrame, table: str, expected=None, cluster: bool
         raise ValueError(f"{table} is not partitioned; refusing a partition overwrite")
     target = spark.table(table)
     ordered = df.select(*target.columns)
+    if write_id:
+        written = []
+
+        def stage() -> tuple:
+            folder, _, counts = _staged(ordered, staging_path(spark, "overwrite"))
+            specs = [value if isinstance(value, dict) else {parts[0]: value} for value in expected or ()]
+            touched = [r.asDict() for r in spark.read.schema(target.schema).parquet(folder).select(*parts).distinct().collect()] + specs
+            return folder, specs, counts | {"removed": target.where(_in_partitions(touched)).count() if history else 0}
+
+        def put(folder: str, specs: list) -> None:
+            written.extend(overwrite_partitions(spark.read.schema(target.schema).parquet(folder), table, specs, cluster)["partitions"])
+
+        return {"rows": _once(spark, table, "OVERWRITE", write_id, history, stage, put)["inserted"], "partitions": written}
     if cluster:
         ordered = clustered(ordered, parts)
     as_text = [F.col(p).cast("string") for p in parts]
@@ -238,47 +266,95 @@ def _in_partitions(specs: list[dict]) -> Column:
     return reduce(Column.__or__, map(one, specs), F.lit(False))
 
 
-def _swap(spark: SparkSession, table: str, operation: str, write_id: str | None, history, plan: Callable) -> dict:
-    """Stage new rows, then put them in place of the partitions they come from.
+def _location(spark: SparkSession, table: str) -> str:
+    return next(r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r["col_name"] == "Location")
 
-    ``plan`` gives the rows with an ACTION, and the partitions to replace; rows of
-    action ``remove`` are counted only. With a ``write_id`` the staged result is noted
-    before the table changes, so that a write which was stopped is finished from it
-    when repeated, and one which was finished changes nothing.
+
+def _staged(rows: DataFrame, folder: str, partition_by=()) -> tuple[str, list, dict]:
+    """Write ``rows`` to a new folder; returns it, no partitions to clear, and the number of rows."""
+    obs = Observation()
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(folder)
+    return folder, [], {"inserted": int(obs.get["rows"]), "updated": 0, "removed": 0}
+
+
+def _take_in(spark: SparkSession, table: str, folder: str) -> None:
+    """Move staged files into the table. Those that a stopped call has moved are no longer in ``folder``."""
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    source, target = path_of(folder), _location(spark, table)
+    system = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = system.listFiles(source, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith("part-"):
+            inside = file.toString().split(f"/{source.getName()}/", 1)[1]
+            moved = path_of(f"{target}/{inside}")
+            system.mkdirs(moved.getParent())
+            if not system.rename(file, moved):
+                raise OSError(f"could not move {file} to {moved}")
+    if partition_columns(spark, table):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
+def _once(spark: SparkSession, table: str, operation: str, write_id: str | None, history, stage: Callable, put: Callable) -> dict:
+    """Stage the rows of a write, then ``put`` them into the table, in a way that can be repeated, and record it.
+
+    ``stage`` returns the folder, the partitions to clear and the counts. With a ``write_id``
+    these are noted before the table changes, together with the version in the history, so
+    that a repeated call does what is left and records no version twice.
     """
     notes, made = f"{table}__swaps", None
     found = spark.table(notes).where(F.col("write_id") == write_id).collect() if write_id and spark.catalog.tableExists(notes) else []
-    note = lambda values: spark.createDataFrame([values], "write_id string, result string, partitions string, counts string").coalesce(1) \
+    note = lambda *values: spark.createDataFrame([(write_id, *values)], "write_id string, result string, partitions string, counts string, history string").coalesce(1) \
         .write.format("parquet").mode("append").saveAsTable(notes)
     if found:
-        result, partitions, counts = next((n.result, json.loads(n.partitions), json.loads(n.counts)) for n in found if n.result)
+        folder, partitions, counts, history = next((n.result, json.loads(n.partitions), json.loads(n.counts), json.loads(n.history)) for n in found if n.result)
         if len(found) > 1:
             return counts
     else:
+        folder, partitions, counts = stage()
+        made = folder
+        if history:
+            last = last_version(spark, table)
+            history = {"version": 0 if last is None else last + 1} | (history if isinstance(history, dict) else {})
+        if write_id:
+            note(folder, json.dumps(partitions, default=str), json.dumps(counts), json.dumps(history))
+    put(folder, partitions)
+    if history and (made or write_history(spark, table).where(F.col("version") == history["version"]).isEmpty()):
+        _log(spark, table, operation, history, **counts)
+    if write_id:
+        note(None, None, None, None)
+    if made:
+        remove_staged(spark, made)
+    return counts
+
+
+def _swap(spark: SparkSession, table: str, operation: str, write_id: str | None, history, plan: Callable) -> dict:
+    """Replace rows by new ones in the partitions that hold any of either.
+
+    ``plan`` gives the rows with an ACTION, and the partitions to replace; rows of
+    action ``remove`` are counted only.
+    """
+    def stage() -> tuple:
         rows, partitions = plan()
-        result = made = staging_path(spark, operation.lower())
-        obs = Observation()
+        folder, obs = staging_path(spark, operation.lower()), Observation()
         observed = rows.observe(obs, *[F.count_if(F.col(ACTION) == a).alias(n) for n, a in (("inserted", "insert"), ("updated", "update"), ("removed", "remove"))])
-        observed.where(F.col(ACTION) != "remove").drop(ACTION).write.parquet(result)
-        counts = {name: int(obs.get[name]) for name in ("inserted", "updated", "removed")}
-        if write_id:
-            note((write_id, result, json.dumps(partitions, default=str), json.dumps(counts)))
-    staged = spark.read.schema(spark.table(table).schema).parquet(result)
-    if partition_columns(spark, table):
-        overwrite_partitions(staged, table, expected=partitions)
-    else:
+        observed.where(F.col(ACTION) != "remove").drop(ACTION).write.parquet(folder)
+        return folder, partitions, {name: int(obs.get[name]) for name in ("inserted", "updated", "removed")}
+
+    def put(folder: str, partitions: list) -> None:
+        staged = spark.read.schema(spark.table(table).schema).parquet(folder)
+        if partition_columns(spark, table):
+            overwrite_partitions(staged, table, expected=partitions)
+            return
         previous = spark.conf.get(_OVERWRITE_MODE)
         spark.conf.set(_OVERWRITE_MODE, "static")
         try:
             staged.write.insertInto(table, overwrite=True)
         finally:
             spark.conf.set(_OVERWRITE_MODE, previous)
-    _log(spark, table, operation, history, **counts)
-    if write_id:
-        note((write_id, None, None, None))
-    if made:
-        remove_staged(spark, made)
-    return counts
+
+    return _once(spark, table, operation, write_id, history, stage, put)
 
 
 def replace_where(df: DataFrame, table: str, predicate: Column, write_id: str | None = None, history=False) -> dict:

@@ -9,6 +9,8 @@ micro-batch takes, and ``buckets`` into how many parts a keyed table is divided.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.functions.dates import day_start, iso_day, parse_day
 from tidewater.functions.json import json_entries, json_map
-from tidewater.sinks.tables import overwrite_partitions
+from tidewater.sinks.tables import existing_partitions, overwrite_partitions
 from tidewater.streaming.keyed import BUCKETS, create_keyed_table, upsert_latest
 
 DRAIN = {"availableNow": True}
@@ -90,7 +92,8 @@ def _dated_readings(stream: DataFrame, allowed_days: int) -> DataFrame:
 
 def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: StructType, counts_table: str,
                               late_table: str, checkpoint: str, allowed_days: int = 2,
-                              trigger=DRAIN, files_per_batch: int = 1, buckets: int = BUCKETS) -> tuple[StreamingQuery, StreamingQuery]:
+                              trigger=DRAIN, files_per_batch: int = 1, buckets: int = BUCKETS,
+                              closed_table: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Count readings per device and event day, accepting rows that arrive within ``allowed_days``.
 
     A reading counts when it arrives before the start (UTC) of the day
@@ -98,23 +101,33 @@ def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: Stru
     Each reading_id counts once (copies arrive together). The aggregation runs
     in update mode: every micro-batch upserts the groups it changed, so the
     counts table always holds the current count of every day, and a day's row
-    is final once arrivals pass its closing time. The watermark (event day
-    start, clamped to the arrival day) only evicts state of closed days; an
-    on-time reading can never fall behind it in an arrival-ordered stream.
+    is final once arrivals pass its closing time. Its counts then go to
+    ``closed_table`` (when given), once, as a partition of their own. The
+    watermark (event day start, clamped to the arrival day) only evicts state of
+    closed days; an on-time reading can never fall behind it in an
+    arrival-ordered stream.
     """
     dated = _dated_readings(landing_stream(spark, source_dir, schema, files_per_batch), allowed_days)
     on_time = F.col("ingested_at") < F.col("closes_at")
-    counts = (dated.where(on_time)
-              .withWatermark("event_time", f"{allowed_days + 1} days")
+    # Late readings count nowhere, but their arrival moves the clock. They form a group without a day.
+    clocked = dated.withColumns({"event_time": F.when(on_time, F.col("event_time")).otherwise(F.date_trunc("day", "ingested_at")),
+                                 "device_id": F.when(on_time, F.col("device_id")), "event_day": F.when(on_time, F.col("event_day"))})
+    counts = (clocked.withWatermark("event_time", f"{allowed_days + 1} days")
               .dropDuplicatesWithinWatermark(["reading_id"])
               .groupBy("device_id", "event_day", "event_time")
-              .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum")))
+              .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum"), F.max("ingested_at").alias("last_arrival")))
     create_keyed_table(spark, counts_table, "device_id STRING, event_day DATE, event_time TIMESTAMP, "
                                             "n_readings BIGINT, metric_sum BIGINT", buckets)
     _create_batch_table(spark, late_table, schema)
 
+    if closed_table:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {closed_table} (device_id STRING, n_readings BIGINT, metric_sum BIGINT, event_day DATE) "
+                  "USING parquet PARTITIONED BY (event_day)")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, counts_table, ["device_id", "event_day", "event_time"], None)
+        upsert_latest(batch.where("event_day is not null"), counts_table, ["device_id", "event_day", "event_time"], None)
+        if closed_table:
+            close_days(batch.sparkSession, counts_table, closed_table, batch.agg(F.max("last_arrival").cast("date")).first()[0], allowed_days)
 
     q1 = (counts.writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start())
@@ -125,6 +138,16 @@ def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: Stru
     return q1, q2
 
 
+def close_days(spark: SparkSession, counts_table: str, closed_table: str, clock: dt.date | None, allowed_days: int) -> None:
+    """Emit the counts of the days that closed before the day ``clock``, but for those emitted earlier."""
+    closed = [dt.date.fromisoformat(day) for day, in existing_partitions(spark, closed_table)]
+    last = clock and clock - dt.timedelta(days=allowed_days + 1)
+    if last and (not closed or max(closed) < last):
+        due = F.col("event_day") <= F.lit(last)
+        due = due & (F.col("event_day") > F.lit(max(closed))) if closed else due
+        overwrite_partitions(device_daily_counts(spark, counts_table).where(due), closed_table)
+
+
 def device_daily_counts(spark: SparkSession, counts_table: str) -> DataFrame:
     """Final counts per device and day (a day split by the watermark clamp is summed)."""
     return spark.table(counts_table).groupBy("device_id", "event_day").agg(
