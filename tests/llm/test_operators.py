@@ -246,7 +246,7 @@ def test_near_duplicates_in_a_family_of_like_texts(spark, monkeypatch):
         rows.append((i, " ".join([f"w{k}" for k in range(90)] + own + [f"w{k}" for k in range(90, 179)]), "s"))
     alike = lambda a, b: (weights(rows[a][1]) & weights(rows[b][1])).total() / (weights(rows[a][1]) | weights(rows[b][1])).total()
     assert alike(0, 1) > 0.8 > alike(1, 2) > 0.75
-    for block in (4000, 30):
+    for block in (20_000_000, 20_000):
         monkeypatch.setattr(near_duplicates, "BLOCK", block)
         found = near_duplicates.near_duplicate_classes(documents(spark, rows)).collect()
         assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(80)}

@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import read_texts
-from tidewater.llm.words import split_words, text_slices
+from tidewater.llm.words import slices_of, split_words, text_slices
 from tidewater.session import keep
 
 SHINGLE = 5
@@ -29,8 +30,8 @@ COORDINATES = 128
 BAND_ROWS = 5
 # Signatures that agree in fewer coordinates don't belong to texts of similarity 0.8, but once in 10,000 times.
 LIKELY = 0.65
-# Most texts of a band that are compared with one another in one go; larger bands are cut into blocks that meet in pairs.
-BLOCK = 4000
+# Most characters of the texts of a band that are compared with one another in one go; larger bands are cut into blocks that meet in pairs.
+BLOCK = 20_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -146,16 +147,45 @@ def agreeing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return counts
 
 
-def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``a`` and ``b``, the texts of different classes in one ``meeting`` whose short signatures agree as those of similar texts do.
+def text_units(texts: pa.Array) -> list[np.ndarray]:
+    """The sorted shingles of each text as hashes; the second and later occurrences of one have hashes of their own."""
+    text, shingle = shingles(texts)
+    keys = mix(shingle + occurrences(text, shingle).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    keys = keys[np.lexsort((keys, text))]
+    return np.split(keys, np.searchsorted(text, np.arange(1, len(texts))))
+
+
+def units_similarity(x: np.ndarray, y: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two texts by their units; 1 for two without any."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared / (len(both) - shared) if len(both) else 1.0
+
+
+def similarity(a: Column, b: Column) -> Column:
+    """Weighted Jaccard similarity of the shingles of two texts."""
+
+    @F.arrow_udf("double")
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        a, b, found = pc.fill_null(a, ""), pc.fill_null(b, ""), []
+        for first, last in slices_of(pc.add(pc.binary_length(a), pc.binary_length(b)).to_numpy()):
+            found += map(units_similarity, *(text_units(side.slice(first, last - first)) for side in (a, b)))
+        return pa.array(found, pa.float64())
+
+    return compare(a, b)
+
 
-    Rows come in order of ``meeting``. Those of side 0 meet those of side 1, and those of side 2 one another.
+def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a`` and ``b``, the similar texts of different classes in one ``meeting``.
+
+    Rows come in order of ``meeting``. Those of side 0 meet those of side 1, and those of side 2 one
+    another. Short signatures sort out most pairs, and the units of the texts decide on the rest.
     """
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         doc, group, side, meeting = (rows[c].to_numpy() for c in ("doc_id", "class_id", "side", "meeting"))
         marks = np.frombuffer(b"".join(rows["short"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        units = [np.frombuffer(u.as_buffer(), np.uint64) for u in rows["units"]]
         edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
-        found = []
         for first, last in zip(edges[:-1], edges[1:]):
             here = np.arange(first, last)
             left, right = here[side[here] != 1], here[side[here] != 0]
@@ -164,9 +194,9 @@ def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 x = left[at:at + step]
                 y = right[right > x[0]] if side[x[0]] == 2 else right
                 i, j = np.nonzero((agreeing(marks[x], marks[y]) >= LIKELY * COORDINATES) & (group[x][:, None] != group[y]))
-                found.append(np.sort(np.stack([doc[x[i]], doc[y[j]]]), axis=0))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-        yield from pa.table({"a": pairs[0], "b": pairs[1]}).to_batches(10_000)
+                links = [sorted((doc[m], doc[n])) for m, n in zip(x[i], y[j]) if units_similarity(units[m], units[n]) >= SIMILAR]
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
     held = None
     for batch in batches:
@@ -181,25 +211,6 @@ def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compare(held)
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of the shingles of two texts."""
-
-    def units(texts: pa.Array) -> list[np.ndarray]:
-        found = []
-        for part in text_slices(texts):
-            text, shingle = shingles(part)
-            keys = mix(shingle + occurrences(text, shingle).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            found += np.split(keys, np.searchsorted(text, np.arange(1, len(part))))
-        return found
-
-    @F.arrow_udf("double")
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        shared = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in zip(units(a), units(b))]
-        return pa.array([s / (n - s) if n else 1.0 for s, n in shared], pa.float64())
-
-    return compare(a, b)
-
-
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``class_id``, the smallest id that ``links`` (``a``, ``b``) join it to, for every id in them.
 
@@ -223,8 +234,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     meet in the bands they share. There each is first compared with two members,
     the one of smallest id and one drawn by a hash, which joins most of a class
     with few pairs. Members of a band that are then still in different classes
-    are all compared with one another. Signatures sort out most pairs, and the
-    texts decide on the rest. Texts without words are copies of one another. Rows
+    are all compared with one another, by their shingles' hashes. Texts without words are copies of one another. Rows
     with one ``doc_id`` count as one.
     """
     signed = keep(docs.select("doc_id", text_signature(F.col("text")).alias("s")).select("doc_id", "s.*"))
@@ -249,14 +259,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = components(links)
     others = (shared.where("n > 3 or least = drawn").where("doc_id != least and doc_id != drawn").select("doc_id", "band")
               .join(classes, F.col("doc_id") == F.col("id"), "left").select("doc_id", "band", F.coalesce("class_id", "doc_id").alias("class_id")))
-    open_bands = (others.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-                  .where("low < high").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    unlinked = others.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("band")
+    open_members = keep(others.join(unlinked, "band"))
+
+    @F.arrow_udf("binary")
+    def units(texts: pa.Array) -> pa.Array:
+        return pa.array([u.tobytes() for part in text_slices(texts) for u in text_units(part)], pa.binary())
+
+    compared = keep(docs.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                    .select("doc_id", units("text").alias("units"), F.coalesce(F.char_length("text"), F.lit(0)).alias("size"))
+                    .join(singles.select("doc_id", "short"), "doc_id"))
+    blocks = (open_members.join(compared.select("doc_id", "size"), "doc_id").groupBy("band")
+              .agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("n")).select("band", F.greatest("n", F.lit(1)).alias("blocks")))
     block, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
-    meetings = (others.join(open_bands, "band").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meetings = (open_members.join(blocks, "band").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("doc_id", "class_id", F.xxhash64("band", F.least(block, other), F.greatest(block, other)).alias("meeting"),
                         F.when(block == other, 2).when(block < other, 0).otherwise(1).alias("side"))
-                .join(singles.select("doc_id", "short"), "doc_id").repartition("meeting").sortWithinPartitions("meeting"))
-    more = similar(keep(meetings.mapInArrow(likely_pairs, "a long, b long").distinct()))
+                .join(compared.drop("size"), "doc_id").repartition("meeting").sortWithinPartitions("meeting"))
+    more = keep(meetings.mapInArrow(similar_pairs, "a long, b long").distinct())
     if not more.isEmpty():
         classes = components(links.union(more))
     return (members.join(classes, F.col("first") == F.col("id"), "left")

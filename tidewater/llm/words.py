@@ -17,12 +17,17 @@ SLICE_BYTES = 4_000_000
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``most`` bytes (a longer text is a slice of its own); nulls become empty."""
     texts = pc.fill_null(texts, "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    first = 0
-    while first < len(texts):
+    for first, last in slices_of(pc.binary_length(texts).to_numpy(zero_copy_only=False), most):
+        yield texts.slice(first, last - first)
+
+
+def slices_of(sizes: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """``(first, last)`` of consecutive slices of at most ``most`` in sum; a larger one is a slice of its own."""
+    ends, first = np.cumsum(sizes, dtype=np.int64), 0
+    while first < len(ends):
         before = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield texts.slice(first, last - first)
+        yield first, last
         first = last
 
 
