@@ -1,8 +1,8 @@
 """Order-sensitive fingerprints of texts, built from Spark SQL functions alone.
 
 A text's k-mers are its runs of K code points, each numbered by its occurrence.
-A hash of both deals them over BINS bins and orders them within each. A bin keeps its two smallest k-mers and hashes them in the order in
-which they stand in the text. Two texts agree in a bin only if they share both
+A hash of both deals them over BINS bins and orders them within each. A bin keeps
+its two smallest k-mers and hashes them in the order in which they stand in the text. Two texts agree in a bin only if they share both
 k-mers and their order, so moved passages count as differences.
 """
 
@@ -35,27 +35,31 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     content = lambda n: F.shiftright(n, PLACE_BITS)
     place = lambda n: n.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
     number = lambda value, at: value.bitwiseAND(F.lit((1 << 63) - (1 << PLACE_BITS))).bitwiseOR(place(at))
-    every, repeated, starts, counted, likely, numbers, least = (
-        f"{name} {part}" for part in ("every", "repeated", "starts", "counted", "likely", "numbers", "least"))
+    every, repeated, starts, again, low, likely, numbers, least = (
+        f"{name} {part}" for part in ("every", "repeated", "starts", "again", "low", "likely", "numbers", "least"))
 
-    # Sorted by k-mer, then place, the occurrences of a k-mer stand together. A first one keeps the k-mer's hash.
+    # Sorted by k-mer, then place, the occurrences of a k-mer stand together. The first one keeps the k-mer's hash.
     e, r, s = F.col(every), F.col(repeated), F.col(starts)
     found = df.withColumn(every, F.sort_array(F.transform(runs, lambda run, i: number(F.xxhash64(run), i.cast("long")))))
-    same = lambda array, x, i: F.coalesce(content(F.get(array, i)) == content(x), F.lit(False))
-    found = found.withColumn(repeated, F.filter(e, lambda x, i: same(e, x, i - 1) | same(e, x, i + 1)))
-    found = found.withColumn(starts, F.filter(F.transform(r, lambda x, i: F.when(~same(r, x, i - 1), i)), lambda i: i.isNotNull()))
+    same = lambda array, x, i: F.get(array, i).bitwiseXOR(x) < F.lit(1 << PLACE_BITS)
+    is_first = lambda array, x, i: ~F.coalesce(same(array, x, i - 1), F.lit(False))
+    found = found.withColumn(repeated, F.filter(e, lambda x, i: same(e, x, i - 1)))
+    found = found.withColumn(starts, F.filter(F.transform(r, lambda x, i: F.when(is_first(r, x, i), i)), lambda i: i.isNotNull()))
 
     def later(start: Column, i: Column) -> Column:
-        others = F.slice(r, start + 2, F.coalesce(F.get(s, i + 1), F.size(r)) - start - 1)
-        return F.transform(others, lambda x, before: number(F.xxhash64(content(x), before + 1), x))
+        # By place, as a slice would copy the whole array for each k-mer.
+        end = F.coalesce(F.get(s, i + 1), F.size(r))
+        return F.transform(F.sequence(start, end - 1), lambda at: number(F.xxhash64(content(F.get(r, at)), at - start + 1), F.get(r, at)))
 
-    found = found.withColumn(counted, F.concat(F.filter(e, lambda x, i: ~same(e, x, i - 1)), F.flatten(F.transform(s, later))))
+    found = found.withColumn(again, F.flatten(F.transform(s, later)))
     bound = (F.lit(float(CANDIDATES * BINS << RANK_BITS)) / F.greatest(length, F.lit(1))).cast("long")
     # The bound is handed in as a variable: as an expression it would be computed anew for each k-mer.
-    below = lambda b: F.filter(F.col(counted), lambda n: rank(n) < b)
+    below = lambda numbers: F.get(F.transform(F.array(bound), lambda b: F.filter(numbers, lambda n: rank(n) < b)), F.lit(0))
+    firsts = lambda numbers: F.filter(numbers, lambda x, i: is_first(numbers, x, i))
     two_least = lambda n: F.filter(n, lambda x, i: (i < 2) | (bin_of(F.get(n, i - 2)) != bin_of(x)))
-    found = found.withColumn(likely, F.sort_array(F.get(F.transform(F.array(bound), below), F.lit(0))))
-    found = found.withColumn(numbers, F.when(F.size(two_least(F.col(likely))) == 2 * BINS, F.col(likely)).otherwise(F.sort_array(counted)))
+    found = found.withColumn(low, below(e))
+    found = found.withColumn(likely, F.sort_array(F.concat(firsts(F.col(low)), below(F.col(again)))))
+    found = found.withColumn(numbers, F.when(F.size(two_least(F.col(likely))) == 2 * BINS, F.col(likely)).otherwise(F.sort_array(F.concat(firsts(e), again))))
     found = found.withColumn(least, two_least(F.col(numbers)))
     pair = F.col(least)
 
@@ -67,7 +71,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
                  .otherwise(F.xxhash64(content(x))))
         return F.shiftleft(bin_of(x), 32).bitwiseOR(mixed.bitwiseAND(F.lit((1 << 32) - 1)))
 
-    return found.withColumn(name, F.coalesce(F.array_compact(F.transform(pair, both)), F.array().cast("array<long>"))).drop(every, repeated, starts, counted, likely, numbers, least)
+    return found.withColumn(name, F.coalesce(F.array_compact(F.transform(pair, both)), F.array().cast("array<long>"))).drop(every, repeated, starts, again, low, likely, numbers, least)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -83,12 +87,11 @@ def fingerprint_text(numbers: Column) -> Column:
 def with_next(docs: DataFrame, columns: list[str], sections: int) -> DataFrame:
     """``docs`` with ``next_<column>`` of the document whose ``doc_id`` follows; after the last comes the first.
 
-    The ids are cut into ``sections`` equal ranges. The first document of each
+    The ids are cut into ``sections`` of about as many documents. The first document of each
     section is also sent to the section before it, so each finds all it needs.
     """
-    ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).head()
-    low, width = ends.low or 0, ((ends.high or 0) - (ends.low or 0)) // sections + 1
-    section = F.floor((F.col("doc_id") - low) / width).cast("int")
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / sections for i in range(1, sections)], 100 * sections)).head()[0] or []
+    section = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))).cast("array<long>"), lambda cut: cut < F.col("doc_id")))
     firsts = sorted((r.section, r.first) for r in docs.groupBy(section.alias("section")).agg(F.min("doc_id").alias("first")).collect())
     guests = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]
     heads = docs.sparkSession.createDataFrame(guests, "head long, host int")
