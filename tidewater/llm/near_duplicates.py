@@ -176,27 +176,39 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``a`` and ``b``, the similar texts of different classes in one ``meeting``.
+    """``a`` and ``b``, classes that similar texts in one ``meeting`` join, each linked to the smallest of those it is joined to.
 
     Rows come in order of ``meeting``. Those of side 0 meet those of side 1, and those of side 2 one
     another. Short signatures sort out most pairs, and the units of the texts decide on the rest.
     """
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        doc, group, side, meeting = (rows[c].to_numpy() for c in ("doc_id", "class_id", "side", "meeting"))
+        group, side, meeting = (rows[c].to_numpy() for c in ("class_id", "side", "meeting"))
         marks = np.frombuffer(b"".join(rows["short"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
         units = [np.frombuffer(u.as_buffer(), np.uint64) for u in rows["units"]]
         edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
         for first, last in zip(edges[:-1], edges[1:]):
-            here = np.arange(first, last)
+            here, joined = np.arange(first, last), {}
+
+            def class_of(text: int) -> int:
+                known = int(group[text])
+                while known in joined:
+                    known = joined[known]
+                return known
+
             left, right = here[side[here] != 1], here[side[here] != 0]
             step = max(1, 200_000 // max(1, len(right)))
             for at in range(0, len(left), step):
                 x = left[at:at + step]
                 y = right[right > x[0]] if side[x[0]] == 2 else right
                 i, j = np.nonzero((agreeing(marks[x], marks[y]) >= LIKELY * COORDINATES) & (group[x][:, None] != group[y]))
-                links = [sorted((doc[m], doc[n])) for m, n in zip(x[i], y[j]) if units_similarity(units[m], units[n]) >= SIMILAR]
-                if links:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
+                for m, n in zip(x[i], y[j]):
+                    low, high = sorted((class_of(m), class_of(n)))
+                    if low != high and units_similarity(units[m], units[n]) >= SIMILAR:
+                        joined[high] = low
+            if joined:
+                texts = {int(group[t]): t for t in here}
+                links = [(class_of(texts[c]), c) for c in joined]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
     held = None
     for batch in batches:
