@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tidewater.functions.json import json_keys_of_kind
 from tidewater.plans import configs, readings
 from tidewater.sources.tables import read_source
 
@@ -61,6 +62,17 @@ def test_config_document_scan(spark, folder):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_kinds_of_odd_values(spark):
+    bodies = ['{"a": {"x": 1, "x": 2}}', '{"a": "{}"}', '{"a": [1, {"b": 1, "b": "]"}], "c": null}', '{"a": {}, "a": 7}', '{"a\\"b": "x\\\\", "c": "[\\"d\\"]"}',
+              '{}', '[1]', None, '{"a": "' + '\\n' * 100_000 + '"}']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, b string")
+    got = {r.i: (r.nested, r.texts) for r in df.select("i", json_keys_of_kind("b", "OBJECT|ARRAY").alias("nested"), json_keys_of_kind("b", "STRING").alias("texts")).collect()}
+    for i, body in enumerate(bodies):
+        obj = _obj(body)
+        keys = lambda *kinds: None if obj is None else [k for k, v in obj.items() if isinstance(v, kinds)]
+        assert got[i] == (keys(dict, list), keys(str)), body
+
+
 def test_config_handoff(spark, folder):
     raw = read_source(spark, folder, "config_docs").toPandas()
     latest = raw.sort_values(["uploaded_at", "doc_id"]).groupby("path").tail(1)
