@@ -12,9 +12,11 @@ PASSAGE bytes, the passage repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,25 +63,48 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return data, ends, place, run[place]
 
 
-def document_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor of each document once."""
+def document_anchors(batches: Iterator[pa.RecordBatch], mask: int) -> Iterator[pa.RecordBatch]:
+    """Each anchor of each document once, as those bits of its hash that are in ``mask``.
+
+    Of the documents in one slice that have an anchor, two are enough to show others that it is shared.
+    The rest have a ``spread`` above 0: theirs is known to be shared, and needn't meet the others.
+    """
     for batch in batches:
         at = 0
         for part in text_slices(batch.column("text"), SLICE):
             _, ends, place, run = anchors(part)
             doc = batch.column("doc_id").slice(at, len(part))
             at += len(part)
-            order = np.lexsort((run, owner := np.searchsorted(ends, place, side="right")))
+            run &= np.uint64(mask)
+            owner = np.searchsorted(ends, place, side="right")
+            order = np.lexsort((owner, run))
             owner, run = owner[order], run[order]
-            new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (run[1:] != run[:-1])])[:len(run)]
-            yield pa.RecordBatch.from_arrays([doc.take(pa.array(owner[new])), pa.array(run[new].view(np.int64))], names=["doc_id", "anchor"])
+            new = changes(owner) | changes(run)
+            owner, run = owner[new], run[new]
+            spread = np.maximum(rank_in_runs(changes(run)) - 1, 0)
+            order = np.argsort(owner, kind="stable")
+            yield pa.RecordBatch.from_arrays([doc.take(pa.array(owner[order])), pa.array(run[order].view(np.int64)), pa.array(spread[order])],
+                                             names=["doc_id", "anchor", "spread"])
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]
+
+
+def rank_in_runs(new: np.ndarray) -> np.ndarray:
+    """Each element's place, from 0, in a run that begins wherever ``new`` is true."""
+    at = np.arange(len(new))
+    return at - np.maximum.accumulate(np.where(new, at, 0))
 
 
-def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def surroundings(batches: Iterator[pa.RecordBatch], mask: int, groups: int) -> Iterator[pa.RecordBatch]:
     """AROUND bytes round each anchor that is among the document's ``shared`` ones.
 
     ``first`` is the place of those bytes in the document, which may begin before it; ``low`` and
-    ``high`` are the first and last start of a passage that lies inside it.
+    ``high`` are the first and last start of a passage that lies inside it. Equal surroundings in
+    one slice are reduced to one row, that of the smallest ``doc_id``, with its further places in
+    ``more``. Other documents that have them get a row without bytes: all their passages repeat.
     """
     for batch in batches:
         at = 0
@@ -90,19 +115,36 @@ def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.searchsorted(ends, place, side="right")
             counts = np.diff(shared.offsets.to_numpy())
             known = mix(shared.flatten().to_numpy().view(np.uint64)) + np.repeat(np.arange(len(part), dtype=np.uint64), counts)
-            kept = np.isin(mix(run) + owner.astype(np.uint64), known)
+            kept = np.isin(mix(run & np.uint64(mask)) + owner.astype(np.uint64), known)
             place, run, owner = place[kept], run[kept], owner[kept]
             begin = np.concatenate([[0], ends[:-1]])[owner]
             first = place - (STARTS - 1)
             low = np.maximum(begin - first, 0)
             high = np.minimum(ends[owner] - PASSAGE - first, STARTS - 1)
             padded = np.concatenate([np.zeros(STARTS, np.uint8), data, np.zeros(PASSAGE, np.uint8)])
-            around = np.lib.stride_tricks.sliding_window_view(padded, AROUND)[first + STARTS]
-            size = np.arange(0, AROUND * len(place) + 1, AROUND, dtype=np.int32)
+            around = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, AROUND)[first + STARTS])
+
+            # Equal surroundings next to each other, by document.
+            ids = doc.to_numpy()[owner]
+            _, text = np.unique(around.view(f"V{AROUND}").ravel(), return_inverse=True)
+            same = (text * STARTS + low) * STARTS + high
+            order = np.lexsort((first, ids, same))
+            new = changes(same[order])
+            new_doc = new | changes(ids[order])
+            rows = order[new_doc]
+            sizes = np.diff(np.append(np.flatnonzero(new_doc), len(order)))
+            places = (first - begin)[order][~new_doc]
+            more = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes - 1)]).astype(np.int32)), pa.array(places))
+            smallest = new[new_doc]
+            back = np.argsort(owner[rows], kind="stable")
+            rows, smallest = rows[back], smallest[back]
+            size = np.concatenate([[0], np.cumsum(np.where(smallest, AROUND, 0))]).astype(np.int32)
+            valid = pa.py_buffer(np.packbits(smallest, bitorder="little"))
             yield pa.RecordBatch.from_arrays(
-                [doc.take(pa.array(owner)), pa.array(run.view(np.int64)), pa.array(first - begin), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
-                 pa.Array.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(size), pa.py_buffer(np.ascontiguousarray(around))])],
-                names=["doc_id", "anchor", "first", "low", "high", "around"])
+                [pa.array(ids[rows]), pa.array((run[rows] % np.uint64(groups)).astype(np.int64)), pa.array((first - begin)[rows]), more.take(pa.array(back)),
+                 pa.array(low[rows].astype(np.int32)), pa.array(high[rows].astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), len(rows), [valid, pa.py_buffer(size), pa.py_buffer(around[rows[smallest]])])],
+                names=["doc_id", "bucket", "first", "more", "low", "high", "around"])
 
 
 def repeated_starts(strings: np.ndarray, doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -123,9 +165,14 @@ def repeated_starts(strings: np.ndarray, doc: np.ndarray, low: np.ndarray, high:
 
 def compare_group(table: pa.Table) -> pa.Table:
     table = table.combine_chunks()
-    strings = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, AROUND)
     doc, first, low, high = (table[c].to_numpy() for c in ("doc_id", "first", "low", "high"))
-    starts = repeated_starts(strings, doc, low, high)
+    starts = (np.int64(2) << high.astype(np.int64)) - (np.int64(1) << low.astype(np.int64))
+    compared = table["around"].is_valid().to_numpy()
+    strings = np.frombuffer(b"".join(table["around"].drop_null().to_pylist()), np.uint8).reshape(-1, AROUND)
+    starts[compared] = repeated_starts(strings, doc[compared], low[compared], high[compared])
+    more = pc.fill_null(pc.list_value_length(table["more"]), 0).to_numpy()
+    doc, starts = (np.concatenate([c, np.repeat(c, more)]) for c in (doc, starts))
+    first = np.concatenate([first, pc.list_flatten(table["more"]).to_numpy()])
     some = starts > 0
     return pa.table({"doc_id": doc[some], "first": first[some], "starts": starts[some]})
 
@@ -164,14 +211,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = marked.groupBy("mark").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = marked.join(firsts, "mark").where("doc_id != first").select("doc_id", F.lit(True).alias("copy"))
     by_doc = by_document(docs).join(copies, "doc_id", "left")
-    same = Window.partitionBy("anchor")
-    shared = (by_doc.where("copy is null").select("doc_id", "text").mapInArrow(document_anchors, "doc_id long, anchor long")
-              .select("doc_id", "anchor", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared")).where("shared")
+    # Hashes as long as the corpus needs: about one anchor in 200 is taken for another's, and found out when bytes are compared.
+    mask = (1 << min(size.bit_length() + 4, 63)) - 1
+    same = Window.partitionBy("anchor", "spread")
+    shared = (by_doc.where("copy is null").select("doc_id", "text").mapInArrow(partial(document_anchors, mask=mask), "doc_id long, anchor long, spread long")
+              .select("doc_id", "anchor", ((F.col("spread") > 0) | (F.min("doc_id").over(same) < F.max("doc_id").over(same))).alias("shared")).where("shared")
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
-    groups = size // GROUP_BYTES + 1
     found = (by_doc.join(shared, "doc_id")
-             .mapInArrow(surroundings, "doc_id long, anchor long, first long, low int, high int, around binary")
-             .groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(compare_group, "doc_id long, first long, starts long")
+             .mapInArrow(partial(surroundings, mask=mask, groups=size // GROUP_BYTES + 1),
+                         "doc_id long, bucket long, first long, more array<long>, low int, high int, around binary")
+             .groupBy("bucket").applyInArrow(compare_group, "doc_id long, first long, starts long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts")).alias("found")))
     left = by_doc.join(found, "doc_id", "left").mapInArrow(repeats_removed, "doc_id long, kept binary, n_removed long, n_spans long")
     return left.withColumn("doc_id", original_id())
