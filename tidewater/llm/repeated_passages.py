@@ -25,7 +25,7 @@ from tidewater.llm.near_duplicates import mix
 from tidewater.llm.words import text_slices
 
 PASSAGE = 50
-ANCHOR = 24
+ANCHOR = 20
 STARTS = PASSAGE - ANCHOR + 1  # passages around one anchor, by their start
 AROUND = STARTS - 1 + PASSAGE
 SLICE = 1_000_000
@@ -51,9 +51,9 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     eight = data.astype(np.uint64)
     for step in (1, 2, 4):
         eight = eight[:-step] | eight[step:] << np.uint64(8 * step)
-    run = mix(eight[:-16])
-    run = mix(run + eight[8:-8])
-    run = mix(run + eight[16:]) >> np.uint64(1)
+    run = mix(eight[:-12])
+    run = mix(run + eight[8:-4])
+    run = mix(run + eight[12:]) >> np.uint64(1)
     for end in ends[:-1]:  # no run reaches into the next text
         run[max(0, end - ANCHOR + 1):end] = np.iinfo(np.uint64).max
     least = slide(run, STARTS, np.minimum)
@@ -67,7 +67,7 @@ def document_anchors(batches: Iterator[pa.RecordBatch], mask: int) -> Iterator[p
     """Each anchor of each document once, as those bits of its hash that are in ``mask``.
 
     Of the documents in one slice that have an anchor, two are enough to show others that it is shared.
-    The rest have a ``spread`` above 0: theirs is known to be shared, and needn't meet the others.
+    The rest have a number in the bits above ``mask``: theirs is known to be shared, and needn't meet the others.
     """
     for batch in batches:
         at = 0
@@ -81,10 +81,11 @@ def document_anchors(batches: Iterator[pa.RecordBatch], mask: int) -> Iterator[p
             owner, run = owner[order], run[order]
             new = changes(owner) | changes(run)
             owner, run = owner[new], run[new]
-            spread = np.maximum(rank_in_runs(changes(run)) - 1, 0)
+            rank = rank_in_runs(changes(run))
+            spread = np.where(rank > 1, rank % 1000 + 1, 0)
+            key = run.view(np.int64) + spread * (mask + 1)
             order = np.argsort(owner, kind="stable")
-            yield pa.RecordBatch.from_arrays([doc.take(pa.array(owner[order])), pa.array(run[order].view(np.int64)), pa.array(spread[order])],
-                                             names=["doc_id", "anchor", "spread"])
+            yield pa.RecordBatch.from_arrays([doc.take(pa.array(owner[order])), pa.array(key[order])], names=["doc_id", "key"])
 
 
 def changes(values: np.ndarray) -> np.ndarray:
@@ -101,8 +102,8 @@ def rank_in_runs(new: np.ndarray) -> np.ndarray:
 def surroundings(batches: Iterator[pa.RecordBatch], mask: int, groups: int) -> Iterator[pa.RecordBatch]:
     """AROUND bytes round each anchor that is among the document's ``shared`` ones.
 
-    ``first`` is the place of those bytes in the document, which may begin before it; ``low`` and
-    ``high`` are the first and last start of a passage that lies inside it. Equal surroundings in
+    ``at`` holds the place of those bytes in the document, which may begin before it, and five bits each
+    for the first and last start of a passage that lies inside it. Equal surroundings in
     one slice are reduced to one row, that of the smallest ``doc_id``, with its further places in
     ``more``. Other documents that have them get a row without bytes: all their passages repeat.
     """
@@ -134,17 +135,18 @@ def surroundings(batches: Iterator[pa.RecordBatch], mask: int, groups: int) -> I
             rows = order[new_doc]
             sizes = np.diff(np.append(np.flatnonzero(new_doc), len(order)))
             places = (first - begin)[order][~new_doc]
-            more = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes - 1)]).astype(np.int32)), pa.array(places))
+            ends_of_more = np.concatenate([[0], np.cumsum(sizes - 1)]).astype(np.int32)
+            more = pa.ListArray.from_arrays(pa.array(ends_of_more), pa.array(places), mask=pa.array(sizes == 1))
             smallest = new[new_doc]
             back = np.argsort(owner[rows], kind="stable")
             rows, smallest = rows[back], smallest[back]
             size = np.concatenate([[0], np.cumsum(np.where(smallest, AROUND, 0))]).astype(np.int32)
+            packed = (first - begin)[rows] << 10 | low[rows] << 5 | high[rows]
             valid = pa.py_buffer(np.packbits(smallest, bitorder="little"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows]), pa.array((run[rows] % np.uint64(groups)).astype(np.int64)), pa.array((first - begin)[rows]), more.take(pa.array(back)),
-                 pa.array(low[rows].astype(np.int32)), pa.array(high[rows].astype(np.int32)),
+                [pa.array(ids[rows]), pa.array((run[rows] % np.uint64(groups)).astype(np.int64)), pa.array(packed), more.take(pa.array(back)),
                  pa.Array.from_buffers(pa.binary(), len(rows), [valid, pa.py_buffer(size), pa.py_buffer(around[rows[smallest]])])],
-                names=["doc_id", "bucket", "first", "more", "low", "high", "around"])
+                names=["doc_id", "bucket", "at", "more", "around"])
 
 
 def repeated_starts(strings: np.ndarray, doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -165,8 +167,9 @@ def repeated_starts(strings: np.ndarray, doc: np.ndarray, low: np.ndarray, high:
 
 def compare_group(table: pa.Table) -> pa.Table:
     table = table.combine_chunks()
-    doc, first, low, high = (table[c].to_numpy() for c in ("doc_id", "first", "low", "high"))
-    starts = (np.int64(2) << high.astype(np.int64)) - (np.int64(1) << low.astype(np.int64))
+    doc, at = table["doc_id"].to_numpy(), table["at"].to_numpy()
+    first, low, high = at >> 10, at >> 5 & 31, at & 31
+    starts = (np.int64(2) << high) - (np.int64(1) << low)
     compared = table["around"].is_valid().to_numpy()
     strings = np.frombuffer(b"".join(table["around"].drop_null().to_pylist()), np.uint8).reshape(-1, AROUND)
     starts[compared] = repeated_starts(strings, doc[compared], low[compared], high[compared])
@@ -212,14 +215,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     copies = marked.join(firsts, "mark").where("doc_id != first").select("doc_id", F.lit(True).alias("copy"))
     by_doc = by_document(docs).join(copies, "doc_id", "left")
     # Hashes as long as the corpus needs: about one anchor in 200 is taken for another's, and found out when bytes are compared.
-    mask = (1 << min(size.bit_length() + 4, 63)) - 1
-    same = Window.partitionBy("anchor", "spread")
-    shared = (by_doc.where("copy is null").select("doc_id", "text").mapInArrow(partial(document_anchors, mask=mask), "doc_id long, anchor long, spread long")
-              .select("doc_id", "anchor", ((F.col("spread") > 0) | (F.min("doc_id").over(same) < F.max("doc_id").over(same))).alias("shared")).where("shared")
+    mask = (1 << min(size.bit_length() + 4, 53)) - 1
+    same = Window.partitionBy("key")
+    shared = (by_doc.where("copy is null").select("doc_id", "text").mapInArrow(partial(document_anchors, mask=mask), "doc_id long, key long")
+              .select("doc_id", F.col("key").bitwiseAND(F.lit(mask)).alias("anchor"),
+                      ((F.col("key") > mask) | (F.min("doc_id").over(same) < F.max("doc_id").over(same))).alias("shared")).where("shared")
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")))
     found = (by_doc.join(shared, "doc_id")
              .mapInArrow(partial(surroundings, mask=mask, groups=size // GROUP_BYTES + 1),
-                         "doc_id long, bucket long, first long, more array<long>, low int, high int, around binary")
+                         "doc_id long, bucket long, at long, more array<long>, around binary")
              .groupBy("bucket").applyInArrow(compare_group, "doc_id long, first long, starts long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts")).alias("found")))
     left = by_doc.join(found, "doc_id", "left").mapInArrow(repeats_removed, "doc_id long, kept binary, n_removed long, n_spans long")
