@@ -72,6 +72,31 @@ def test_personal_data_equals_plain_patterns():
                                     ("phone", "+1 (555) 010-9999"), ("email", "5@e.f-g.h"), ("iban", "GB82 WEST 1234 5698 7654 32")])
 
 
+def plain_spans(text):
+    """E-mail and IP addresses, card and phone numbers, each by its pattern alone."""
+    digits = lambda found: [int(c) for c in found if "0" <= c <= "9"]
+    luhn = lambda d: sum(sum(divmod(2 * x, 10)) if i % 2 else x for i, x in enumerate(reversed(d))) % 10 == 0
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(part) <= 255 for part in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 14 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 10 <= len(digits(t)) <= 15),
+    }
+    return {(kind, m.start(), m.end()) for kind, (pattern, valid) in patterns.items() for m in re.finditer(pattern, text) if valid(m.group())}
+
+
+def test_personal_data_in_random_texts():
+    rnd, kinds = random.Random(2), Counter()
+    # Made-up pieces of addresses and numbers in any order.
+    pieces = ["a", "é", "@", "@b.c", ".", "-", " ", "+", "+1", "(", ")", "7", "10", "255", "256", "1.2.3", "4111 1111", "1111-1111", "555 0100", "\n", "٣"]
+    for _ in range(4000):
+        text = "".join(rnd.choices(pieces, k=rnd.randint(0, 25)))
+        expected = plain_spans(text)
+        assert {span for span in personal_data.find_spans(text) if span[0] in personal_data.BASE_KINDS} == expected, text
+        kinds.update(kind for kind, _, _ in expected)
+    assert all(kinds[kind] > 20 for kind in personal_data.BASE_KINDS)
+
+
 @pytest.mark.parametrize("account, after", [
     # Published sample account numbers and made-up words after them; ZZ is no country.
     ("DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"), ("GB82 WEST 1234 5698 7654 32", " USD 500"), ("DE89370400440532013000", " 12 A"),
