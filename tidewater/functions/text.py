@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def strip_blanks(c) -> Column:
-    """Remove surrounding white space (any Unicode space class, not only ' ')."""
+    """Remove surrounding white space: blanks, tabs and line breaks, not the wider Unicode spaces."""
     c = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 

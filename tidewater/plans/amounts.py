@@ -179,24 +179,22 @@ def backfill_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*TOTALS_COLUMNS)
 
 
-def backfill_missing_days(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
-    """Add totals for every day that has entries but no partition, until none is missing."""
+def backfill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add totals for every day that has entries but no partition.
+
+    One pass fills them all, as each such day has at least one entry to write.
+    """
     ws = new_workspace(spark, "backfill_missing_days")
     table = ws.table("category_daily")
     _load_totals(spark, data_dir, table)
     entries = _entries(spark, data_dir)
     entry_days = entries.select(parse_day("event_date").alias("day")).where(F.col("day").isNotNull()).distinct()
-    for _ in range(max_rounds):
-        present = spark.table(table).select(F.try_to_date("run_date").alias("day")).distinct()
-        # The missing days are a calendar-bounded list; materialise it so the
-        # partition write below does not read the table it replaces.
-        missing = [r["day"] for r in entry_days.join(present, on="day", how="left_anti").collect()]
-        if not missing:
-            break
-        days = spark.createDataFrame([(d,) for d in missing], "day date")
-        overwrite_partitions(daily_totals(entries, days=days), table)
-    else:
-        raise RuntimeError("days still missing after the maximum number of rounds")
+    present = spark.table(table).select(F.try_to_date("run_date").alias("day")).distinct()
+    # The missing days are a calendar-bounded list; materialise it so the
+    # partition write below does not read the table it replaces.
+    missing = [(r["day"],) for r in entry_days.join(present, on="day", how="left_anti").collect()]
+    if missing:
+        overwrite_partitions(daily_totals(entries, days=spark.createDataFrame(missing, "day date")), table)
     return spark.table(table).select(*TOTALS_COLUMNS)
 
 
