@@ -49,6 +49,14 @@ def test_ingest_appends_each_reading_once_across_restarts(spark):
     assert sorted(r.reading_id for r in out.collect()) == list(range(1, 11))
 
 
+def test_ingest_takes_several_files_a_batch(spark):
+    ws = new_workspace(spark, "stream_files_test")
+    land(spark, ws.path("landing"), FILES)
+    out = jobs.run_readings_ingest(spark, ws.path("landing"), schema(spark), ws.table("t"), ws.path("ck"), files_per_batch=2)
+    assert sorted(r.reading_id for r in out.collect()) == list(range(1, 11))
+    assert sorted(r.stream_batch for r in spark.table(ws.table("t")).select("stream_batch").distinct().collect()) == [0, 1]
+
+
 def test_daily_counts_accept_two_days_late_and_side_table_the_rest(spark):
     ws = new_workspace(spark, "stream_counts_test")
     land(spark, ws.path("landing"), FILES)

@@ -69,8 +69,8 @@ def start_readings_ingest(spark: SparkSession, source_dir: str, schema: StructTy
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def run_readings_ingest(spark, source_dir, schema, table, checkpoint) -> DataFrame:
-    _drain(start_readings_ingest(spark, source_dir, schema, table, checkpoint))
+def run_readings_ingest(spark, source_dir, schema, table, checkpoint, files_per_batch: int = 1) -> DataFrame:
+    _drain(start_readings_ingest(spark, source_dir, schema, table, checkpoint, files_per_batch=files_per_batch))
     return spark.table(table).drop("stream_batch")
 
 
