@@ -4,6 +4,7 @@ import datetime as dt
 
 from tidewater.session import new_workspace
 from tidewater.streaming import jobs
+from tidewater.streaming.keyed import create_keyed_table, upsert_latest
 from tidewater.streaming.orders import seed_orders_table
 
 UTC = dt.timezone.utc
@@ -87,6 +88,19 @@ def test_each_day_is_emitted_once_when_it_closes(spark):
                                                       ("2024-01-02", "b"): (1, 1), ("2024-01-03", "b"): (1, 4)}
 
 
+def test_upsert_rewrites_only_the_days_of_the_batch(spark):
+    ws = new_workspace(spark, "keyed_days_test")
+    create_keyed_table(spark, ws.table("t"), "device_id STRING, day STRING, n BIGINT", 128, bucket_by=["day"])
+    upsert = lambda day, n: upsert_latest(spark.range(50).selectExpr("string(id) device_id", f"'{day}' day", f"{n}L n"), ws.table("t"), ["device_id", "day"])
+    files = lambda day: {r[0] for r in spark.table(ws.table("t")).where(f"day = '{day}'").select("_metadata.file_path").collect()}
+    upsert("2024-01-01", 1)
+    first = files("2024-01-01")
+    upsert("2024-01-02", 1)
+    upsert("2024-01-02", 2)
+    assert files("2024-01-01") == first
+    assert sorted((r.day, r.n, r["count"]) for r in spark.table(ws.table("t")).groupBy("day", "n").count().collect()) == [("2024-01-01", 1, 50), ("2024-01-02", 2, 50)]
+
+
 def test_latest_per_device_ignores_older_late_readings(spark):
     ws = new_workspace(spark, "stream_latest_test")
     land(spark, ws.path("landing"), FILES)

@@ -22,6 +22,8 @@ from tidewater.sinks.tables import existing_partitions, overwrite_partitions
 from tidewater.streaming.keyed import BUCKETS, create_keyed_table, upsert_latest
 
 DRAIN = {"availableNow": True}
+# Enough that the few days still open share a bucket with few of the closed ones.
+DAY_BUCKETS = 128
 
 
 def landing_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -92,7 +94,7 @@ def _dated_readings(stream: DataFrame, allowed_days: int) -> DataFrame:
 
 def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: StructType, counts_table: str,
                               late_table: str, checkpoint: str, allowed_days: int = 2,
-                              trigger=DRAIN, files_per_batch: int = 1, buckets: int = BUCKETS,
+                              trigger=DRAIN, files_per_batch: int = 1, buckets: int = DAY_BUCKETS,
                               closed_table: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Count readings per device and event day, accepting rows that arrive within ``allowed_days``.
 
@@ -117,7 +119,7 @@ def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: Stru
               .groupBy("device_id", "event_day", "event_time")
               .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("metric").alias("metric_sum"), F.max("ingested_at").alias("last_arrival")))
     create_keyed_table(spark, counts_table, "device_id STRING, event_day DATE, event_time TIMESTAMP, "
-                                            "n_readings BIGINT, metric_sum BIGINT", buckets)
+                                            "n_readings BIGINT, metric_sum BIGINT", buckets, bucket_by=["event_day"])
     _create_batch_table(spark, late_table, schema)
 
     if closed_table:
@@ -125,9 +127,13 @@ def start_device_daily_counts(spark: SparkSession, source_dir: str, schema: Stru
                   "USING parquet PARTITIONED BY (event_day)")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.where("event_day is not null"), counts_table, ["device_id", "event_day", "event_time"], None)
-        if closed_table:
-            close_days(batch.sparkSession, counts_table, closed_table, batch.agg(F.max("last_arrival").cast("date")).first()[0], allowed_days)
+        batch.persist()  # each use would count the micro-batch anew
+        try:
+            upsert_latest(batch.where("event_day is not null"), counts_table, ["device_id", "event_day", "event_time"], None)
+            if closed_table:
+                close_days(batch.sparkSession, counts_table, closed_table, batch.agg(F.max("last_arrival").cast("date")).first()[0], allowed_days)
+        finally:
+            batch.unpersist()
 
     q1 = (counts.writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start())
@@ -228,8 +234,11 @@ def start_category_running_totals(spark: SparkSession, source_dir: str, schema:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("run_date", "category", F.col("total").cast("double").alias("total_amount"),
-                            "record_count")
-        upsert_latest(rows, table, ["run_date", "category"], None)
+                            "record_count").persist()
+        try:
+            upsert_latest(rows, table, ["run_date", "category"], None)
+        finally:
+            rows.unpersist()
 
     return (totals.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())

@@ -1,7 +1,7 @@
 """Keyed tables maintained from micro-batches.
 
-A keyed table is Parquet, partitioned by ``key_bucket`` (a hash of the key), so a
-micro-batch rewrites only the buckets its keys fall in. Each bucket rewrite is
+A keyed table is Parquet, partitioned by ``key_bucket`` (a hash of the key or of a
+part of it), so a micro-batch rewrites only the buckets its keys fall in. Each bucket rewrite is
 computed from the old bucket plus the batch, staged, then swapped in with a
 dynamic partition overwrite; replaying a batch gives the same buckets.
 """
@@ -17,19 +17,23 @@ from tidewater.sinks.tables import overwrite_partitions, remove_staged, staging_
 BUCKET = "key_bucket"
 BUCKETS = 16
 _COUNT = "tidewater.buckets"
+_BY = "tidewater.bucket_by"
 
 
 def bucket_of(keys, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def create_keyed_table(spark: SparkSession, table: str, schema_ddl: str, buckets: int = BUCKETS) -> None:
+def create_keyed_table(spark: SparkSession, table: str, schema_ddl: str, buckets: int = BUCKETS, bucket_by=()) -> None:
     """Create an empty keyed table with the given columns plus ``key_bucket``.
 
     Choose ``buckets`` by the table's expected size: a micro-batch rewrites those that its keys fall in.
+    Where a batch changes few values of some key columns, such as the latest days, name these in
+    ``bucket_by``, and it rewrites few buckets.
     """
+    by = f", '{_BY}' = '{','.join(bucket_by)}'" if bucket_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}, {BUCKET} INT) USING parquet "
-              f"PARTITIONED BY ({BUCKET}) TBLPROPERTIES ('{_COUNT}' = '{buckets}')")
+              f"PARTITIONED BY ({BUCKET}) TBLPROPERTIES ('{_COUNT}' = '{buckets}'{by})")
 
 
 def upsert_latest(batch: DataFrame, table: str, keys, order=None) -> None:
@@ -43,8 +47,9 @@ def upsert_latest(batch: DataFrame, table: str, keys, order=None) -> None:
     spark = batch.sparkSession
     keys = [keys] if isinstance(keys, str) else list(keys)
     target = spark.table(table)
-    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{_COUNT}')").first()["value"])
-    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets)).select(*target.columns)
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+    by = properties[_BY].split(",") if _BY in properties else keys
+    incoming = batch.withColumn(BUCKET, bucket_of(by, int(properties[_COUNT]))).select(*target.columns)
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
