@@ -245,6 +245,20 @@ def test_crowded_line_dedup_equals_brute_force(spark):
     assert [line for r in found for line in r.text.split("\n") if line] == kept
 
 
+def test_lines_alike_in_half_need_few_keys(spark):
+    """The number of keys tried follows neither the length of a line nor its square."""
+    # Made-up lines of 400 characters that share their first half and differ widely in the other.
+    rnd = random.Random(4)
+    lines = ["".join(rnd.choices("abcdefgh ", k=200)) for _ in range(60)]
+    lines = ["x" * 200 + line for line in [*lines, lines[7][:90] + "!" + lines[7][91:], lines[8][:50] + lines[8][51:]]]
+    crowded = spark.createDataFrame([((i, 0), part, line) for i, line in enumerate(lines) for part in (1, 3)],
+                                    "place struct<doc_id: long, number: int>, part int, line string")
+    keys = crowded.select(F.size(line_dedup.stretches(F.col("line"), F.col("part"))).alias("n")).agg(F.max("n")).first()[0]
+    assert keys <= 15
+    found = line_dedup.pairs_in_groups(crowded).select("earlier.doc_id", F.col("later.doc_id").alias("later")).distinct().collect()
+    assert sorted(map(tuple, found)) == [(7, 60), (8, 61)]
+
+
 def weights(text):
     words = text.split()
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()

@@ -17,44 +17,65 @@ SHORTEST = 20
 
 
 def half_keys(line: Column) -> Column:
-    """Keys of halves as (key, own): those of ``line``, and those that a line without one of its characters may share with it."""
+    """Keys of what surrounds each half, by part: 0 and 1 are the line's first and second half, and 2 and 3 those it has without one of its characters.
+
+    Lines one edit apart share the key of the half with the edit, in parts 0 or 1 if they are equally
+    long. Otherwise the longer line has it in part 2 or 3.
+    """
     keys = []
-    for shorter in (0, 1):
-        length = F.char_length(line) - shorter
+    for longer in (0, 1):
+        length = F.char_length(line) - longer
         half = F.floor(length / 2).cast("int")
-        for last, segment in enumerate((F.substring(line, F.lit(1), half), F.substring(line, half + 1 + shorter, length))):
-            keys.append(F.struct(F.xxhash64(segment, length, F.lit(last)).alias("key"), F.lit(not shorter).alias("own")))
+        for last, rest in enumerate((F.substring(line, half + 1 + longer, length), F.substring(line, F.lit(1), half))):
+            keys.append(F.xxhash64(rest, length, F.lit(last)))
     return F.array(*keys)
 
 
-def edit_keys(line: Column) -> Column:
-    """Keys as (key, role) that two lines share if, and but for equal hashes only if, they are one edit apart.
+def stretches(line: Column, part: Column) -> Column:
+    """The half that ``part`` names in stretches, as ``around``, a hash of all that surrounds one, and its characters ``inside``."""
+    longer, last = F.floor(part / 2).cast("int"), part % 2
+    length = F.char_length(line) - longer
+    half = F.floor(length / 2).cast("int")
+    first, end = last * half, F.when(last == 1, length).otherwise(half)
+    size = F.ceil(F.sqrt(end - first)).cast("int")
+
+    def stretch(start: Column) -> Column:
+        width = F.least(size, end - start) + longer
+        around = F.xxhash64(length, start, F.substring(line, F.lit(1), start), F.substring(line, start + width + 1, length))
+        return F.struct(around.alias("around"), F.substring(line, start + 1, width).alias("inside"))
+
+    return F.transform(F.sequence(first, end - 1, size), stretch)
 
-    Lines that differ in one character share a key in role 0. A line has a key in
-    role 1 for each string that is left without one of its characters, and one of
-    these is that string's in role 2. A key joins the hash of what surrounds a
-    stretch of the line, found once a stretch, with that of the changed stretch.
+
+def edit_keys(around: Column, inside: Column, longer: Column) -> Column:
+    """Keys as (key, role) that two stretches share if, and but for equal hashes only if, their lines are one edit apart.
+
+    Lines that differ in one character share a key in role 0. A longer line has a key in role 1 for
+    each string that is left without one of its characters, and one of these is the shorter line's in role 2.
     """
-    def stretches(shorter: int) -> Column:
-        length = F.char_length(line) - shorter
-        size = F.ceil(F.sqrt(length)).cast("int")
+    def without(i: Column) -> Column:
+        left = F.concat(F.substring(inside, F.lit(1), i - 1), F.substring(inside, i + 1, F.char_length(inside)))
+        return F.struct(F.xxhash64(around, left, F.when(longer, 0).otherwise(i)).alias("key"), longer.cast("int").alias("role"))
 
-        def stretch(start: Column) -> Column:
-            width = F.least(size, length - start) + shorter
-            around = F.xxhash64(length, start, F.substring(line, F.lit(1), start), F.substring(line, start + width + 1, length))
-            return F.struct(around.alias("around"), F.substring(line, start + 1, width).alias("inside"))
+    whole = F.struct(F.xxhash64(around, inside, F.lit(0)).alias("key"), F.lit(2).alias("role"))
+    edits = F.transform(F.sequence(F.lit(1), F.char_length(inside)), without)
+    return F.when(longer, edits).otherwise(F.concat(edits, F.array(whole)))
 
-        return F.transform(F.sequence(F.lit(0), length - 1, size), stretch)
 
-    def without_one(s: Column, role: int) -> Column:
-        def key(i: Column) -> Column:
-            left = F.concat(F.substring(s["inside"], F.lit(1), i - 1), F.substring(s["inside"], i + 1, F.char_length(s["inside"])))
-            return F.struct(F.xxhash64(s["around"], left, F.lit(0) if role else i).alias("key"), F.lit(role).alias("role"))
-        return F.transform(F.sequence(F.lit(1), F.char_length(s["inside"])), key)
+def pairs_in_groups(crowded: DataFrame) -> DataFrame:
+    """``earlier`` and ``later`` for each line of ``crowded`` (``place``, ``part``, ``line``) that is one edit from an earlier one of them.
 
-    whole = F.transform(stretches(0), lambda s: F.struct(F.xxhash64(s["around"], s["inside"], F.lit(0)).alias("key"), F.lit(2).alias("role")))
-    return F.concat(F.flatten(F.transform(stretches(0), lambda s: without_one(s, 0))),
-                    F.flatten(F.transform(stretches(1), lambda s: without_one(s, 1))), whole)
+    All single edits are tried only in stretches outside which a line equals another.
+    """
+    cut = crowded.select("place", (F.col("part") > 1).alias("longer"), F.inline(stretches(F.col("line"), F.col("part"))))
+    alike = Window.partitionBy("around")
+    cut = (cut.withColumns({"n": F.count(F.lit(1)).over(alike), "owners": F.count_if(~F.col("longer")).over(alike)})
+           .where("n > 1 and owners > 0"))
+    edits = cut.select("place", F.inline(edit_keys(F.col("around"), F.col("inside"), F.col("longer"))))
+    same = Window.partitionBy("key")
+    first_in = lambda role: F.min(F.when(F.col("role") == role, F.col("place"))).over(same)
+    partner = F.when(F.col("role") == 0, first_in(0)).when(F.col("role") == 1, first_in(2)).otherwise(first_in(1))
+    return edits.select(partner.alias("earlier"), F.col("place").alias("later")).where("earlier < later")
 
 
 def lines_at(places: DataFrame, docs: DataFrame) -> DataFrame:
@@ -68,7 +89,7 @@ def repeated_line_numbers(docs: DataFrame) -> DataFrame:
 
     A line repeats another if they are equal or, from SHORTEST characters on, at most one edit
     apart. Lines that share a half are compared with the first of them. Where there are more,
-    the others find each other by all edits that a line allows, so no group is compared in pairs.
+    the others find each other by the edits that the other half allows, so no group is compared in pairs.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     lines = lines.select(F.struct("doc_id", "number").alias("place"), F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash2"),
@@ -77,17 +98,17 @@ def repeated_line_numbers(docs: DataFrame) -> DataFrame:
     lines = lines.join(first, ["hash", "hash2"])
     equal = lines.where("place != first").select("place")
 
-    filed = lines.where("place = first").select("place", F.inline("keys"))
-    groups = (filed.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("place"))).alias("head"), F.count_if("own").alias("owners"), F.count(F.lit(1)).alias("n"))
+    # Number and part are one column, so that both uses of the members below read the same columns and Spark deals them once.
+    filed = (lines.where("place = first").select("place", F.posexplode("keys").alias("part", "key"))
+             .select("key", "place.doc_id", (F.col("place.number").cast("long") * 4 + F.col("part")).alias("spot")))
+    place = F.struct("doc_id", F.shiftright("spot", 2).cast("int").alias("number"))
+    own = F.col("spot") % 4 < 2
+    groups = (filed.groupBy("key").agg(F.min(F.when(own, place)).alias("head"), F.count_if(own).alias("owners"), F.count(F.lit(1)).alias("n"))
               .where("owners > 0 and n > 1"))
-    met = filed.join(groups, "key").select("place", "head", F.expr("owners > 1 and n > 2").alias("crowded"))
-    with_head = met.where("place != head").select(F.least("place", "head").alias("earlier"), F.greatest("place", "head").alias("later"))
-
-    same = Window.partitionBy("key")
-    first_in = lambda role: F.min(F.when(F.col("role") == role, F.col("place"))).over(same)
-    partner = F.when(F.col("role") == 0, first_in(0)).when(F.col("role") == 1, first_in(2)).otherwise(first_in(1))
-    crowded = lines_at(met.where("crowded").select("place").distinct(), docs).select("place", F.inline(edit_keys(F.col("line"))))
-    with_others = crowded.select(partner.alias("earlier"), F.col("place").alias("later")).where("earlier < later")
+    met = (filed.join(groups, "key").select(place.alias("place"), (F.col("spot") % 4).cast("int").alias("part"), "head", F.expr("owners > 1 and n > 2").alias("crowded"))
+           .where("place != head"))
+    with_head = met.select(F.least("place", "head").alias("earlier"), F.greatest("place", "head").alias("later"))
+    with_others = pairs_in_groups(lines_at(met.where("crowded").select("place", "part"), docs))
 
     pairs = with_head.union(with_others).distinct().select(F.struct("earlier", "later").alias("pair"))
     sides = lines_at(pairs.select("pair", F.explode(F.array("pair.earlier", "pair.later")).alias("place")), docs)
