@@ -17,6 +17,7 @@ from tidewater.llm import fertility, line_dedup, mixing, near_duplicates, order_
 from tidewater.llm.entropy_coding import Table, decode, encode, share_slots
 from tidewater.llm.quality_model import FEATURES, AdditiveModel, slice_features
 from tidewater.llm.tokens import bpe_words, vocabulary_path
+from tidewater.session import keep
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = {i: t or "" for i, t, _ in made_up()}
@@ -259,6 +260,17 @@ def test_lines_alike_in_half_need_few_keys(spark):
     assert sorted(map(tuple, found)) == [(7, 60), (8, 61)]
 
 
+def test_kept_steps_take_long_texts_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts))
+
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("long text "), 40_000).alias("text"))
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert keep(texts.select(batch_rows("text").alias("n"))).agg(F.max("n"), F.count("n")).first()[:] == (10, 60)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
+
+
 def weights(text):
     words = text.split()
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
