@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -41,6 +42,19 @@ def test_word_ids_equal_whole_text_ids(bpe):
         assert ids[first:last].tolist() == bpe.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_words_take_little_memory():
+    words = bpe_words.__wrapped__(vocabulary_path("word_bpe_49k.json"))
+    letters = np.array(list("abcdefghijklmnop"))
+    tracemalloc.start()
+    try:
+        for first in range(0, 200_000, 50_000):  # made-up words, all different
+            digits = np.arange(first, first + 50_000)[:, None] >> np.arange(0, 20, 4) & 15
+            words.of(["".join(w) for w in letters[digits]])
+        assert tracemalloc.get_traced_memory()[0] < 56_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_mix_reaches_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     sizes = {i: len(WORD.findall(t)) for i, t in TEXTS.items()}

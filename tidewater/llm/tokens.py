@@ -2,7 +2,7 @@
 
 No token of the supported vocabularies spans white space, so a text's ids are
 those of its words in order. Words repeat, so each worker process remembers the
-ids of those it has met.
+ids of those it has met last.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ import pyarrow.compute as pc
 
 from tidewater.llm.words import gather_runs, split_words
 
-REMEMBERED_WORDS = 500_000
+# Python workers stay alive between jobs, so what they remember adds to the memory of every later step.
+REMEMBERED_WORDS = 300_000
+# Parts of words that hold several; most words are one part, and remembered as a whole.
+REMEMBERED_PARTS = 30_000
 
 # The pre-tokeniser pattern for which `_short_cut` holds, and the same for lower-case Latin text.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -47,16 +50,12 @@ class WordIds:
     """
 
     def __init__(self, encode: Callable[[str], list[int]], prepare: Callable[[pa.Array], pa.Array] | None = None):
-        self.encode, self.prepare, self.known = encode, prepare or (lambda texts: texts), {}
+        self.prepare = prepare or (lambda texts: texts)
+        self.ids_of = lru_cache(REMEMBERED_WORDS)(lambda word: array("I", encode(word)).tobytes())
 
     def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)``: the ids of all ``words`` one after another, and how many each has."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        found = list(map(self.known.get, words))
-        for i, ids in enumerate(found):
-            if ids is None:
-                found[i] = self.known[words[i]] = array("I", self.encode(words[i])).tobytes()
+        found = list(map(self.ids_of, words))
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), np.uint32), lengths
 
@@ -80,19 +79,16 @@ def bpe_words(path: str) -> WordIds:
     settings.pop("model")
     if PATTERN not in json.dumps(settings, ensure_ascii=False).replace("\\\\", "\\"):
         return WordIds(lambda word: encode(word, add_special_tokens=False).ids)
-    model, pieces = tokenizer.model, {}
+    model = tokenizer.model
     # A byte-level vocabulary writes printable bytes as themselves, the others from U+0100 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     symbols = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
+    @lru_cache(REMEMBERED_PARTS)
     def piece_ids(piece: str) -> list[int]:
-        if piece not in pieces:
-            if len(pieces) > REMEMBERED_WORDS:
-                pieces.clear()
-            text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(symbols)
-            pieces[piece] = [t.id for t in model.tokenize(text)]
-        return pieces[piece]
+        text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(symbols)
+        return [t.id for t in model.tokenize(text)]
 
     def word_ids(word: str) -> list[int]:
         if not LATIN_WORD.fullmatch(word) or "<|" in word:
