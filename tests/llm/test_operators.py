@@ -17,7 +17,7 @@ from tests.llm.rows import documents, made_up
 from tidewater.llm import fertility, line_dedup, mixing, near_duplicates, order_fingerprints, packing, personal_data, repeated_passages, token_files
 from tidewater.llm.entropy_coding import Table, decode, encode, share_slots
 from tidewater.llm.quality_model import FEATURES, AdditiveModel, slice_features
-from tidewater.llm.tokens import bpe_words, vocabulary_path
+from tidewater.llm.tokens import WordIds, bpe_words, vocabulary_path
 from tidewater.session import keep
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,6 +42,28 @@ def test_word_ids_equal_whole_text_ids(bpe):
         assert ids[first:last].tolist() == bpe.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_words_met_together(bpe):
+    # Made-up texts: Latin words of one and of several pieces beside words that only the whole vocabulary file can take.
+    texts = ["plain Ünïted don't x2,y </w> a</w>b", "", None, " 漢字 plain ǅ <|endoftext|> a<|b İstanbul ", "ÿ\xa0ÿ ×÷ ſtill \x01 e\u0301", "   ", "\x85"]
+    words = bpe_words.__wrapped__(vocabulary_path("word_bpe_49k.json"))
+    for _ in range(2):
+        found = [ids[a:b].tolist() for ids, starts in words.of_slices(pa.array(texts)) for a, b in zip(starts[:-1], starts[1:])]
+        assert found == [bpe.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_words_of_several_slices_are_encoded_once_and_together():
+    calls = []
+
+    def encode(words):
+        calls.append(words)
+        return [len(word).to_bytes(4, "little") for word in words]
+
+    texts = [("a bb ccc " * 150_000)[:-1], "ccc dddd", ("bb dddd " * 150_000)[:-1]]  # more than one slice
+    slices = list(WordIds(encode).of_slices(pa.array(texts)))
+    assert len(slices) > 1 and [len(words) for words in calls] == [4]
+    assert np.concatenate([ids for ids, _ in slices]).tolist() == [len(word) for text in texts for word in text.split()]
+
+
 def test_remembered_words_take_little_memory():
     words = bpe_words.__wrapped__(vocabulary_path("word_bpe_49k.json"))
     letters = np.array(list("abcdefghijklmnop"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import read_texts
-from tidewater.llm.tokens import WordIds, vocabulary_path
+from tidewater.llm.tokens import WordIds, one_by_one, vocabulary_path
 from tidewater.llm.words import gather_runs, in_batches, split_words, sum_by_text
 from tidewater.session import keep
 
@@ -38,7 +38,7 @@ def pieces(path: str) -> tuple[WordIds, np.ndarray]:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    return WordIds(model.encode), np.array([model.is_byte(i) for i in range(model.vocab_size())])
+    return WordIds(one_by_one(model.encode)), np.array([model.is_byte(i) for i in range(model.vocab_size())])
 
 
 def repeated_lines(texts: pa.Array) -> np.ndarray:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.documents import read_texts
 from tidewater.llm.tokens import bpe_words, vocabulary_path
-from tidewater.llm.words import text_slices
 from tidewater.session import keep
 
 SEQUENCE_TOKENS = 2048
@@ -26,8 +25,7 @@ def token_pieces(text: Column, path: str, size: int = SEQUENCE_TOKENS, end_id: i
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def pieces(texts: pa.Array) -> pa.Array:
         encoder, end, rows = bpe_words(path), np.array([end_id], np.uint32), []
-        for part in text_slices(texts):
-            ids, starts = encoder.of_texts(part)
+        for ids, starts in encoder.of_slices(texts):
             for first, last in zip(starts[:-1], starts[1:]):
                 own = np.concatenate([ids[first:last], end])
                 rows.append([{"piece": i, "start": at, "length": min(size, len(own) - at), "ids_crc32": zlib.crc32(own[at:at + size])}

@@ -15,13 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import read_texts
 from tidewater.llm.entropy_coding import Table, decode, encode, share_slots
 from tidewater.llm.tokens import bpe_words, vocabulary_path
-from tidewater.llm.words import text_slices
 from tidewater.session import shared_root
 
 END_ID = 1
@@ -29,30 +28,23 @@ BLOCK_TOKENS = 1 << 20
 BLOCK = ("file int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, states binary, words binary, crc32 long")
 
 
-def token_ids(text: Column, path: str, end_id: int = END_ID) -> Column:
-    """Ids of ``text`` and the end id, as unsigned 32-bit little-endian integers. Null is empty text."""
-
-    @F.arrow_udf("binary")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        encoder, end, found = bpe_words(path), np.array([end_id], "<u4").tobytes(), []
-        for part in text_slices(texts):
-            ids, starts = encoder.of_texts(part)
-            found += [ids[a:b].tobytes() + end for a, b in zip(starts[:-1], starts[1:])]
-        return pa.array(found, pa.binary())
-
-    return ids_of(text)
-
-
-def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
+def encode_texts(batches: Iterator[pa.RecordBatch], path: str, end_id: int = END_ID) -> Iterator[pa.RecordBatch]:
+    """Ids of each text and the end id, as unsigned 32-bit little-endian integers; then rows that count each id."""
+    encoder, end, counts = bpe_words(path), np.array([end_id], "<u4"), np.zeros(end_id + 1, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            more = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32))
-            if len(more) > len(counts):
-                more, counts = counts, more
-            counts[:len(more)] += more
+        docs, first = batch.column(0).cast(pa.int64()), 0
+        for ids, starts in encoder.of_slices(batch.column(1)):
+            more = np.bincount(ids, minlength=len(counts))
+            more[:len(counts)] += counts
+            counts = more
+            counts[end_id] += len(starts) - 1
+            coded = pa.array([ids[a:b].tobytes() + end.tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
+            none = pa.nulls(len(coded), pa.int64())
+            yield pa.RecordBatch.from_arrays([docs.slice(first, len(coded)), coded, none, none], names=["doc_id", "ids", "id", "n"])
+            first += len(coded)
     seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["id", "n"])
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.nulls(len(seen), pa.binary()), pa.array(seen), pa.array(counts[seen])],
+                                     names=["doc_id", "ids", "id", "n"])
 
 
 def code_blocks(table: Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,14 +80,16 @@ def code_blocks(table: Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = END_ID, files: int | None = None) -> None:
     """Write the ids of ``docs`` (``doc_id``, ``text``) to ``folder``, in ``files`` files at most.
 
-    The ids are found once and staged beside the files, as the table needs the
-    counts of all of them; that copy is deleted at the end.
+    The ids are found and counted once and staged beside the files, as the table
+    needs the counts of all of them; that copy is deleted at the end.
     """
     spark = docs.sparkSession
     staged = f"{folder}/staged-{uuid.uuid4().hex}"
-    docs.select("doc_id", token_ids(F.col("text"), path, end_id).alias("ids")).write.option("compression", "zstd").parquet(staged)
-    ids = spark.read.schema("doc_id long, ids binary").parquet(staged)
-    counts = ids.select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = "doc_id long, ids binary, id long, n long"
+    docs.select("doc_id", "text").mapInArrow(lambda batches: encode_texts(batches, path, end_id), rows).write.option("compression", "zstd").parquet(staged)
+    found = spark.read.schema(rows).parquet(staged)
+    counts = found.where("id is not null").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    ids = found.where("ids is not null").select("doc_id", "ids")
     slots = share_slots(np.bincount(counts["id"].astype(int), counts["n"].astype(float)) if len(counts) else np.zeros(1))
     spark.createDataFrame([(slots.astype("<u4").tobytes(),)], "slots binary").coalesce(1).write.parquet(f"{folder}/table")
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
